@@ -80,20 +80,23 @@ def clean_tokens(clean: Column | str) -> Column:
 def ngrams_1_3(tokens: Column | str) -> Column:
     """Every contiguous run of 1, 2 or 3 tokens joined by one blank, in order.
 
-    One array per row built with ``transform`` over token positions; a single
-    ``explode`` later turns it into rows. Positions past the end give NULL
-    (``get`` does not raise) and are filtered out.
+    The token array is zipped with itself shifted by one and by two
+    positions, so the lambda only reads its own element (a lambda that read
+    the outer array would re-evaluate it for every position). Pass a column
+    reference: the array is used three times. Positions past the end are
+    NULL in the zip and are filtered out.
     """
     t = _col(tokens)
+    rest = F.greatest(F.size(t) - F.lit(1), F.lit(0))
+    zipped = F.arrays_zip(t.alias("w0"), F.slice(t, 2, rest).alias("w1"), F.slice(t, 3, rest).alias("w2"))
 
-    def grams(w: Column, i: Column) -> Column:
-        w1 = F.get(t, i + 1)
-        w2 = F.get(t, i + 2)
-        bigram = F.when(w1.isNotNull(), F.concat(w, F.lit(" "), w1))
-        trigram = F.when(w2.isNotNull(), F.concat(w, F.lit(" "), w1, F.lit(" "), w2))
-        return F.array(w, bigram, trigram)
+    def grams(z: Column) -> Column:
+        w0, w1, w2 = z["w0"], z["w1"], z["w2"]
+        bigram = F.when(w1.isNotNull(), F.concat(w0, F.lit(" "), w1))
+        trigram = F.when(w2.isNotNull(), F.concat(w0, F.lit(" "), w1, F.lit(" "), w2))
+        return F.array(w0, bigram, trigram)
 
-    return F.filter(F.flatten(F.transform(t, grams)), lambda g: g.isNotNull())
+    return F.filter(F.flatten(F.transform(zipped, grams)), lambda g: g.isNotNull())
 
 
 def remove_stopwords(words: Column | str, stop_words: Iterable[str] = ENGLISH_STOP_WORDS) -> Column:

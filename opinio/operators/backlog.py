@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinio.functions.text import clean_text, scale_score
-from opinio.operators.features import features_against_vocabulary
-from opinio.operators.scoring import best_label, decision_scores
-from opinio.sources.catalog import load_sentiment_catalog
+from opinio.operators.model import LinearModel
+from opinio.operators.scoring import best_label
+from opinio.sources.catalog import sentiment_table
 
 
 def scan_backlog(article: DataFrame) -> DataFrame:
@@ -71,34 +71,38 @@ def backlog_by_media(article: DataFrame, media: DataFrame) -> DataFrame:
     return agg.join(names, "media_id", "left").select("media_id", "name", "n", "oldest", "newest")
 
 
-def predict_best(articles: DataFrame, idf: DataFrame, weights: DataFrame, catalog: DataFrame,
-                 intercepts: DataFrame | None = None, clean: bool = True) -> DataFrame:
-    """``(id, label, confident_score)`` for articles with content, scored by a linear model."""
+def predict_best(articles: DataFrame, model: LinearModel, catalog: DataFrame, clean: bool = True) -> DataFrame:
+    """``(id, label, confident_score)`` for articles with content, scored by a linear model.
+
+    With ``clean`` (the default) articles are cleaned exactly like training
+    posts before scoring; ``clean=False`` scores the raw text.
+    """
     docs = articles.where(F.col("content").isNotNull()).select(
         "id", (clean_text("content") if clean else F.col("content")).alias("clean"))
-    feats = features_against_vocabulary(docs, idf, "id")
-    scores = decision_scores(docs, feats, weights, "id", intercepts)
-    return best_label(docs, scores, catalog, "id")
+    return best_label(docs, model, catalog, "id")
 
 
 def label_to_sentiment(pred: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Map label names to sentiment ids: ``(matched (id, label, sentiment_id), quarantine (id, label, reason))``."""
-    sent = F.broadcast(load_sentiment_catalog(catalog).select(F.col("name").alias("label"), F.col("id").alias("sentiment_id")))
-    matched = pred.join(sent, "label").select("id", "label", "sentiment_id")
+    """Map label names to sentiment ids: ``(matched, quarantine)``.
+
+    matched: the prediction rows plus ``sentiment_id`` (exact name match);
+    quarantine: ``(id, label, reason)`` for labels without a sentiment.
+    """
+    sent = F.broadcast(sentiment_table(catalog).select(F.col("name").alias("label"), F.col("id").alias("sentiment_id")))
+    matched = pred.join(sent, "label")
     bad = pred.join(sent, "label", "left_anti").select("id", "label", F.lit("unknown label").alias("reason"))
     return matched, bad
 
 
-def score_batch(backlog: DataFrame, idf: DataFrame, weights: DataFrame, catalog: DataFrame,
-                intercepts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def score_batch(backlog: DataFrame, model: LinearModel, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Score backlog rows: ``(scores, not_scored)``.
 
     scores: ``(article_id, sentiment_id, confident_score_raw, confident_score_scaled)``;
     not_scored: ``(article_id, reason)`` for NULL content and unknown labels.
     """
-    best = predict_best(backlog, idf, weights, catalog, intercepts)
+    best = predict_best(backlog, model, catalog)
     matched, bad = label_to_sentiment(best, catalog)
-    scores = matched.join(best.select("id", "confident_score"), "id").select(
+    scores = matched.select(
         F.col("id").alias("article_id"), "sentiment_id",
         F.col("confident_score").alias("confident_score_raw"),
         scale_score("confident_score").alias("confident_score_scaled"),

@@ -20,12 +20,14 @@ otherwise uses a shuffle join (adaptive execution splits hot terms).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opinio.functions.text import clean_text, clean_tokens, ngrams_1_3
 from opinio.operators.indexing import dense_index
-from opinio.sources.catalog import label_routes, load_sentiment_catalog
+from opinio.operators.model import LinearModel, document_term_counts
+from opinio.sources.catalog import label_routes, sentiment_table
+from opinio.session import materialize
 
 MIN_DF = 3
 
@@ -43,7 +45,7 @@ def training_corpus(labelled: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
         clean_text(F.coalesce(F.col("content"), F.lit(""))).alias("clean"),
     )
     routes = F.broadcast(label_routes(catalog))
-    known = F.broadcast(load_sentiment_catalog(catalog).select(F.col("name").alias("label")))
+    known = F.broadcast(sentiment_table(catalog).select(F.col("name").alias("label")))
     non_empty = posts.where(F.col("clean") != "")
     corpus = non_empty.join(routes, "label").select("classifier", "post_id", "split", "label", "clean")
     dropped = posts.where(F.col("clean") == "").select("post_id", F.lit("empty text").alias("reason")).unionByName(
@@ -54,7 +56,8 @@ def training_corpus(labelled: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
 
 def document_terms(docs: DataFrame, id_col: str, text_col: str = "clean") -> DataFrame:
     """``(id_col, term, tf)`` for the 1-3-word phrases of each document's clean text."""
-    exploded = docs.select(id_col, F.explode(ngrams_1_3(clean_tokens(F.col(text_col)))).alias("term"))
+    tokens = docs.select(id_col, clean_tokens(F.col(text_col)).alias("_tokens"))
+    exploded = tokens.select(id_col, F.explode(ngrams_1_3("_tokens")).alias("term"))
     return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -89,12 +92,8 @@ def idf_table(df: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def normalise(raw: DataFrame, doc_cols: list[str]) -> DataFrame:
     """Divide ``raw`` by the L2 norm of the document's raw values; keep weight > 0."""
-    norms = raw.groupBy(*doc_cols).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    return (
-        raw.join(norms, doc_cols)
-        .select(*doc_cols, "term", (F.col("raw") / F.col("norm")).alias("weight"))
-        .where(F.col("weight") > 0)
-    )
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*doc_cols)))
+    return raw.select(*doc_cols, "term", (F.col("raw") / norm).alias("weight")).where(F.col("weight") > 0)
 
 
 def tfidf_features(tf: DataFrame, idf: DataFrame) -> DataFrame:
@@ -118,16 +117,13 @@ def features_against_vocabulary(docs: DataFrame, idf: DataFrame, id_col: str = "
     ``classifier`` column restricting each document to that classifier;
     otherwise every document is scored against every classifier. Output
     ``(classifier, id_col, term, weight)``; documents without vocabulary
-    terms give no row for that classifier.
+    terms give no row for that classifier. The vocabulary is broadcast (it
+    grows with the labelled set only), and the per-document norm is a window
+    over the partitioning the term count already produced.
     """
-    vocab = idf.select("classifier", "term", "idf")
-    if routed:
-        terms = document_terms(docs.select(id_col, text_col).dropDuplicates([id_col]), id_col, text_col)
-        raw = docs.select("classifier", id_col).join(terms, id_col).join(vocab, ["classifier", "term"])
-    else:
-        terms = document_terms(docs.select(id_col, text_col), id_col, text_col)
-        raw = terms.join(vocab, "term")
-    raw = raw.select("classifier", id_col, "term", (F.col("tf") * F.col("idf")).alias("raw"))
+    model = LinearModel(idf, idf.limit(0), idf.limit(0))
+    raw = document_term_counts(docs, model, id_col, text_col, routed).where(F.col("term").isNotNull())
+    raw = raw.select(F.col("model_classifier").alias("classifier"), id_col, "term", "raw")
     return normalise(raw, ["classifier", id_col])
 
 
@@ -171,12 +167,30 @@ class FeatureModel:
 
     def __init__(self, labelled: DataFrame, catalog: DataFrame, min_df: int = MIN_DF):
         self.catalog = catalog
-        self.corpus, self.dropped = training_corpus(labelled, catalog)
-        self.tf = term_frequency(self.corpus)
+        corpus, self.dropped = training_corpus(labelled, catalog)
+        # The corpus, term counts and idf are each used by several later
+        # steps; writing them once to the shared work folder cuts the lineage
+        # and keeps every later plan small.
+        self.corpus = materialize(corpus, "corpus")
+        self.tf = materialize(term_frequency(self.corpus), "term-frequency")
         self.df = document_frequency(self.tf, min_df)
         self.sizes = corpus_sizes(self.corpus)
-        self.idf = idf_table(self.df, self.sizes)
+        self.idf = materialize(idf_table(self.df, self.sizes), "idf")
         self.tfidf = tfidf_features(self.tf, self.idf)
 
     def centroids(self) -> DataFrame:
         return centroid_weights(self.corpus, self.tfidf, self.df)
+
+    def labels(self) -> DataFrame:
+        """``(classifier, label)`` of the training documents."""
+        return self.corpus.where(F.col("split") == "train").select("classifier", "label").distinct()
+
+    def centroid_model(self) -> LinearModel:
+        """The fixed centroid model, written once to the shared work folder."""
+        spark = self.corpus.sparkSession
+        model = LinearModel(
+            self.idf.select("classifier", "term", "idf"),
+            self.centroids(),
+            self.labels().withColumn("intercept", F.lit(0.0)),
+        )
+        return model.materialized(spark, "centroid-model")

@@ -1,97 +1,56 @@
-"""Linear scoring of documents and choice of the best label.
+"""Scoring documents with a fitted linear model and choosing labels.
 
-A linear model is a weight table ``(classifier, label, term, weight)`` plus
-an intercept per ``(classifier, label)``. The score of a document for a label
-is ``sum(feature weight * model weight) + intercept``. Scoring is one join of
-the document's features with the model on ``(classifier, term)`` followed by
-a grouped sum whose partial aggregation runs before the shuffle; documents
-without vocabulary terms score the intercept alone.
+All functions take the per-document score arrays of
+:func:`opinio.operators.model.document_scores` (one row per document), so
+picking the best label, ranking candidates or listing every score needs no
+further shuffle: each is an expression over the document's own row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opinio.sources.catalog import product_names
+from opinio.operators.model import LinearModel, best_of, document_scores, long_scores, ranked
+from opinio.sources.catalog import catalog_order
 
 
-def model_labels(weights: DataFrame, intercepts: DataFrame | None = None) -> DataFrame:
-    """``(classifier, label, intercept)`` for every label of the model."""
-    labels = weights.select("classifier", "label").distinct()
-    if intercepts is None:
-        return labels.withColumn("intercept", F.lit(0.0))
-    return labels.join(intercepts, ["classifier", "label"], "left").select(
-        "classifier", "label", F.coalesce(F.col("intercept"), F.lit(0.0)).alias("intercept"))
+def decision_scores(docs: DataFrame, model: LinearModel, id_col: str = "id", text_col: str = "clean") -> DataFrame:
+    """``(id_col, classifier, label, score)`` for every document and every label of every classifier."""
+    return long_scores(document_scores(docs, model, id_col, text_col), id_col)
 
 
-def decision_scores(docs: DataFrame, features: DataFrame, weights: DataFrame, id_col: str = "id",
-                    intercepts: DataFrame | None = None, routed: bool = False) -> DataFrame:
-    """``(id_col, classifier, label, score)`` for every document and label.
-
-    ``docs`` lists the documents to score (``id_col``, plus ``classifier``
-    when ``routed`` restricts a document to that classifier); ``features``
-    is ``(classifier, id_col, term, weight)``. The label set per classifier
-    holds a handful of rows and is broadcast; each document fans out to those
-    labels only.
-    """
-    model = weights.select("classifier", "label", "term", F.col("weight").alias("w"))
-    sums = (
-        features.join(model, ["classifier", "term"])
-        .groupBy(id_col, "classifier", "label")
-        .agg(F.sum(F.col("weight") * F.col("w")).alias("s"))
-    )
-    labels = F.broadcast(model_labels(weights, intercepts))
-    if routed:
-        grid = docs.select(id_col, "classifier").join(labels, "classifier")
-    else:
-        grid = docs.select(id_col, F.lit(1).alias("_k")).join(labels.withColumn("_k", F.lit(1)), "_k").drop("_k")
-    return grid.join(sums, [id_col, "classifier", "label"], "left").select(
-        id_col, "classifier", "label",
-        (F.coalesce(F.col("s"), F.lit(0.0)) + F.col("intercept")).alias("score"),
-    )
-
-
-def _with_classifier_pos(scores: DataFrame, catalog: DataFrame) -> DataFrame:
-    pos = F.broadcast(product_names(catalog).select("classifier", F.col("product_id").alias("classifier_pos")))
-    return scores.join(pos, "classifier", "left")
-
-
-def best_label(docs: DataFrame, scores: DataFrame, catalog: DataFrame, id_col: str = "id") -> DataFrame:
+def best_label(docs: DataFrame, model: LinearModel, catalog: DataFrame, id_col: str = "id",
+               text_col: str = "clean") -> DataFrame:
     """``(id_col, label, confident_score)``: the highest non-NaN score over all classifiers.
 
     Ties go to the classifier first in catalog order, then the smaller label.
-    A document without any usable score gets 'oot' with -infinity. One hash
-    aggregate (``min_by`` over a composite key) per document, no sort.
+    A document without any usable score gets 'oot' with -infinity.
     """
-    usable = _with_classifier_pos(scores.where(~F.isnan("score")), catalog)
-    key = F.struct((-F.col("score")).alias("neg"), F.col("classifier_pos"), F.col("label"))
-    best = usable.groupBy(id_col).agg(F.min_by(F.struct("label", "score"), key).alias("b"))
-    return docs.select(id_col).join(best, id_col, "left").select(
+    per_doc = document_scores(docs, model, id_col, text_col)
+    best = best_of(F.col("scores"), catalog_order(catalog))
+    return per_doc.select(
         id_col,
-        F.coalesce(F.col("b.label"), F.lit("oot")).alias("label"),
-        F.coalesce(F.col("b.score"), F.lit(float("-inf"))).alias("confident_score"),
+        F.coalesce(best["label"], F.lit("oot")).alias("label"),
+        F.coalesce(best["score"], F.lit(float("-inf"))).alias("confident_score"),
     )
 
 
-def top_prediction_rank(scores: DataFrame, catalog: DataFrame, k: int = 3, id_col: str = "id") -> DataFrame:
-    """``(id_col, rank, classifier, label, score)``: the k best candidates per document.
+def top_prediction_rank(docs: DataFrame, model: LinearModel, catalog: DataFrame, k: int = 3,
+                        id_col: str = "id", text_col: str = "clean") -> DataFrame:
+    """``(id_col, rank, classifier, label, score)``: the k best candidates of each document."""
+    per_doc = document_scores(docs, model, id_col, text_col)
+    top = F.slice(ranked(F.col("scores"), catalog_order(catalog)), 1, k)
+    return per_doc.select(id_col, F.posexplode(top).alias("p", "c")).select(
+        id_col, (F.col("p") + 1).cast("int").alias("rank"),
+        F.col("c.classifier").alias("classifier"), F.col("c.label").alias("label"), F.col("c.score").alias("score"))
 
-    ``row_number() <= k`` lets Spark insert a partial window group limit
-    before the shuffle, so each task keeps only k rows per document.
-    """
-    usable = _with_classifier_pos(scores.where(~F.isnan("score")), catalog)
-    w = Window.partitionBy(id_col).orderBy(F.col("score").desc(), F.col("classifier_pos"), F.col("label"))
-    return (
-        usable.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select(id_col, F.col("rank").cast("int").alias("rank"), "classifier", "label", "score")
-    )
 
+def own_prediction(docs: DataFrame, model: LinearModel, id_col: str = "post_id", text_col: str = "clean") -> DataFrame:
+    """``(classifier, id_col, pred_label, score)`` for documents routed to one classifier each.
 
-def own_prediction(scores: DataFrame, id_col: str = "post_id") -> DataFrame:
-    """Per (classifier, document): label with the highest score, ties to the smaller label."""
-    key = F.struct((-F.col("score")).alias("neg"), F.col("label"))
-    return scores.where(~F.isnan("score")).groupBy("classifier", id_col).agg(
-        F.min_by(F.struct("label", "score"), key).alias("b")
-    ).select("classifier", id_col, F.col("b.label").alias("pred_label"), F.col("b.score").alias("score"))
+    The label with the highest score wins, ties to the smaller label.
+    """
+    per_doc = document_scores(docs, model, id_col, text_col, routed=True)
+    best = best_of(F.col("scores"))
+    return per_doc.select("classifier", id_col, best["label"].alias("pred_label"), best["score"].alias("score"))

@@ -140,39 +140,48 @@ def centroid_weights(spark, folder):
 
 # ------------------------------------------------------------------ scoring
 
-def _article_scores(t: Tables):
-    fm = _features(t)
-    docs = t.article.where(F.col("content").isNotNull()).select("id", clean_text("content").alias("clean"))
-    feats = FT.features_against_vocabulary(docs, fm.idf, "id")
-    return docs, S.decision_scores(docs, feats, fm.centroids(), "id")
+# Fitted models of this process, by session and table folder: a model is
+# fitted once and every later job of the session scores with the stored copy.
+_MODELS: dict = {}
+
+
+def _centroid_model(t: Tables):
+    key = (id(t.spark), t.folder, "centroid")
+    if key not in _MODELS:
+        _MODELS[key] = _features(t).centroid_model()
+    return _MODELS[key]
+
+
+def _article_docs(t: Tables) -> DataFrame:
+    return t.article.where(F.col("content").isNotNull()).select("id", clean_text("content").alias("clean"))
 
 
 def decision_scores(spark, folder):
-    return _article_scores(_t(spark, folder))[1]
+    t = _t(spark, folder)
+    return S.decision_scores(_article_docs(t), _centroid_model(t))
 
 
 def best_label(spark, folder):
     t = _t(spark, folder)
-    docs, scores = _article_scores(t)
-    return S.best_label(docs, scores, t.product_catalog, "id")
+    return S.best_label(_article_docs(t), _centroid_model(t), t.product_catalog)
 
 
 def top_prediction_rank(spark, folder, k=3):
     t = _t(spark, folder)
-    return S.top_prediction_rank(_article_scores(t)[1], t.product_catalog, k, "id")
+    return S.top_prediction_rank(_article_docs(t), _centroid_model(t), t.product_catalog, k)
 
 
 def label_to_sentiment(spark, folder):
     t = _t(spark, folder)
-    return B.label_to_sentiment(best_label(spark, folder), t.product_catalog)[0]
+    return B.label_to_sentiment(best_label(spark, folder), t.product_catalog)[0].select("id", "label", "sentiment_id")
 
 
 def test_predictions(spark, folder):
-    fm = _features(_t(spark, folder))
+    t = _t(spark, folder)
+    fm = _features(t)
+    model = _centroid_model(t)
     test = fm.corpus.where(F.col("split") == "test")
-    feats = FT.features_against_vocabulary(test, fm.idf, "post_id", routed=True)
-    scores = S.decision_scores(test, feats, fm.centroids(), "post_id", routed=True)
-    pred = S.own_prediction(scores, "post_id")
+    pred = S.own_prediction(test.select("classifier", "post_id", "clean"), model, "post_id")
     return test.select("classifier", "post_id", F.col("label").alias("true_label")).join(
         pred, ["classifier", "post_id"]).select("classifier", "post_id", "true_label", "pred_label", "score")
 
@@ -210,9 +219,8 @@ def backlog_by_media(spark, folder):
 
 
 def _centroid_run(t: Tables, exclude="", only="", max_articles=None):
-    fm = _features(t)
     rows = B.backlog_limit(B.backlog_filtered(t.article, t.media, exclude, only), max_articles)
-    return B.score_batch(rows, fm.idf, fm.centroids(), t.product_catalog)
+    return B.score_batch(rows, _centroid_model(t), t.product_catalog)
 
 
 def score_backlog_centroid(spark, folder, exclude="", only="", max_articles=None):

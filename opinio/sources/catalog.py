@@ -96,6 +96,49 @@ def load_media_catalog(media: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _first_per_name(rows, "id")
 
 
+def local_dimension(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """A small dimension computed once and held as a local relation.
+
+    Catalog-derived tables (products, sentiment labels, routes) have a few
+    rows. Reading them once to the driver, with a bound check, keeps their
+    derivation (ordering windows, unions) out of every plan that joins them,
+    and Spark broadcasts a local relation without running a job.
+    """
+    spark = df.sparkSession
+    key = (id(spark), df.semanticHash())
+    if key not in _LOCAL_DIMENSIONS:
+        rows = df.limit(max_rows + 1).collect()
+        if len(rows) > max_rows:
+            raise ValueError(f"dimension has more than {max_rows} rows")
+        _LOCAL_DIMENSIONS[key] = (rows, df.schema)
+    rows, schema = _LOCAL_DIMENSIONS[key]
+    return spark.createDataFrame(rows, schema)
+
+
+# Local dimensions already read in this process, by session and plan.
+_LOCAL_DIMENSIONS: dict = {}
+
+
+def sentiment_table(catalog: DataFrame) -> DataFrame:
+    """:func:`load_sentiment_catalog` held as a local dimension."""
+    return local_dimension(load_sentiment_catalog(catalog))
+
+
+def catalog_order(catalog: DataFrame, max_rows: int = 10_000) -> dict[str, int]:
+    """``{classifier: catalog position}`` of every product.
+
+    The catalog is a dimension of a few rows; it is read to the driver (with
+    a bound check) to build ordering expressions.
+    """
+    rows = catalog.select(F.lower("name").alias("c"), F.col("pos").cast("bigint").alias("p")).limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"product catalog has more than {max_rows} rows")
+    order: dict[str, int] = {}
+    for r in sorted(rows, key=lambda r: r["p"]):
+        order.setdefault(r["c"], r["p"])
+    return order
+
+
 def product_names(catalog: DataFrame) -> DataFrame:
     """``(product_id, product, classifier)``: classifier = lower-cased product name."""
     return catalog.select(
@@ -109,7 +152,7 @@ def sentiment_dimension(catalog: DataFrame) -> DataFrame:
     """Sentiments with their product: ``(sentiment_id, sentiment, product_id, product, classifier, polarity)``."""
     sent = load_sentiment_catalog(catalog)
     prod = product_names(catalog)
-    return sent.join(prod, "product_id", "left").select(
+    return local_dimension(sent.join(prod, "product_id", "left").select(
         F.col("id").alias("sentiment_id"),
         F.col("name").alias("sentiment"),
         "product_id",
@@ -118,7 +161,7 @@ def sentiment_dimension(catalog: DataFrame) -> DataFrame:
         F.when(F.col("name").startswith("pos_"), F.lit("pos"))
         .when(F.col("name").startswith("neg_"), F.lit("neg"))
         .alias("polarity"),
-    )
+    ))
 
 
 def label_routes(catalog: DataFrame) -> DataFrame:
@@ -132,4 +175,4 @@ def label_routes(catalog: DataFrame) -> DataFrame:
     own = sent.where(F.col("product_id").isNotNull()).join(prod, "product_id").select(
         F.col("name").alias("label"), "classifier", "classifier_pos")
     oot = prod.select(F.lit("oot").alias("label"), "classifier", "classifier_pos")
-    return own.unionByName(oot)
+    return local_dimension(own.unionByName(oot))
