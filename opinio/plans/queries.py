@@ -23,6 +23,15 @@ from opinio.operators import scoring as S
 from opinio.sources import catalog as C
 from opinio.sources import html as H
 from opinio.sources.tables import Tables
+from opinio.operators import ingest as G
+from opinio.operators import integrity as I
+from opinio.operators import synth as SY
+from opinio.operators import training as TR
+from opinio.operators.model import LinearModel
+from opinio.session import fresh_path
+from opinio.sources import export as X
+from opinio.sources import tweets as TW
+from opinio.streaming import jobs as ST
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -335,3 +344,200 @@ def strip_non_ascii_replies(spark, folder):
         F.count_if(removed > 0).alias("n_touched"),
         F.coalesce(F.sum(removed), F.lit(0)).cast("bigint").alias("chars_removed"),
     )
+
+
+# ------------------------------------------------------------------ integrity
+
+def fk_orphans(spark, folder):
+    t = _t(spark, folder)
+    return I.fk_orphans(t.article, t.media, t.article_sentiment, t.product_catalog)
+
+
+def unique_violations(spark, folder):
+    t = _t(spark, folder)
+    return I.unique_violations(t.media, t.article_sentiment, t.product_catalog)
+
+
+def not_null_violations(spark, folder):
+    t = _t(spark, folder)
+    return I.not_null_violations({"media": t.media, "article": t.article, "article_sentiment": t.article_sentiment})
+
+
+def length_violations(spark, folder):
+    t = _t(spark, folder)
+    return I.length_violations({"media": t.media, "article": t.article})
+
+
+def cascade_delete(spark, folder, media_ids=None):
+    t = _t(spark, folder)
+    if media_ids is None:
+        media_ids = [t.media.agg(F.max("id")).first()[0]]
+    return I.survivors(*I.cascade_delete(t.media, t.article, t.article_sentiment, media_ids))
+
+
+def first_wins_dedupe(spark, folder):
+    return I.first_wins_dedupe(_t(spark, folder).article)[0]
+
+
+def apply_defaults(spark, folder, now="2025-07-01 00:00:00"):
+    t = _t(spark, folder)
+    return I.apply_defaults(t.article, t.media, now)[0].select("id", "is_analyzed", "inserted_at")
+
+
+def surrogate_ids(spark, folder):
+    t = _t(spark, folder)
+    accepted, _ = G.split_valid(t.scraped_item)
+    return I.surrogate_ids(accepted.select("seq"), t.article).select("seq", "new_id")
+
+
+# ------------------------------------------------------------------ ingest
+
+def validate_scraped_items(spark, folder):
+    return G.validate(_t(spark, folder).scraped_item).select("seq", "reject_reason")
+
+
+def ingest_scraped_items(spark, folder):
+    t = _t(spark, folder)
+    return G.ingest_items(t.scraped_item, t.media, t.article)[0]
+
+
+def late_items_report(spark, folder):
+    t = _t(spark, folder)
+    return G.late_items_report(t.scraped_item, t.media)
+
+
+def advance_media_marks(spark, folder):
+    t = _t(spark, folder)
+    new, _ = G.ingest_items(t.scraped_item, t.media, t.article)
+    return G.advance_marks(t.media, new).select("id", "last_scraped_at")
+
+
+def _listing_rows(t: Tables) -> DataFrame:
+    return H.extract_listing_rows(t.listing_page)
+
+
+def take_while_new_listing(spark, folder):
+    t = _t(spark, folder)
+    return G.take_while_new(_listing_rows(t), G.listing_mark(t.media))[0]
+
+
+def union_listings(spark, folder):
+    return take_while_new_listing(spark, folder).select("listing", "page_no", "pos", "url")
+
+
+def require_fields(spark, folder, mode="drop"):
+    return G.require_fields(_listing_rows(_t(spark, folder)), mode)[0]
+
+
+def crawl_ingest_articles(spark, folder):
+    t = _t(spark, folder)
+    kept, _ = G.take_while_new(_listing_rows(t), G.listing_mark(t.media))
+    replies = H.extract_thread_replies(t.thread_page)
+    return G.crawl_replies(kept, replies, t.media, t.article)[0]
+
+
+# ------------------------------------------------------------------ tweets, export, synth
+
+def flatten_tweets(spark, folder):
+    return TW.flatten_tweets(_t(spark, folder).tweet)
+
+
+def tweet_mentions_daily(spark, folder):
+    t = _t(spark, folder)
+    return TW.tweet_mentions_daily(t.tweet, t.product_catalog)
+
+
+def approx_daily_authors(spark, folder):
+    return TW.approx_daily_authors(_t(spark, folder).tweet)
+
+
+def export_articles_csv(spark, folder, media_name="Harbor Forum"):
+    t = _t(spark, folder)
+    path, _ = X.export_articles_csv(t.article, t.media, media_name, fresh_path(spark, "export"))
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').schema(
+        "url string, content string, published_at_utc timestamp_ntz").csv(path)
+
+
+def synth_articles(spark, folder, per_media=100, seed=7):
+    t = _t(spark, folder)
+    articles, scores = SY.synth_articles(t.media, t.product_catalog, per_media, seed)
+    return scores.join(articles.select(F.col("id").alias("article_id"), "media_id", "url", "published_at"),
+                       "article_id").select("media_id", "url", "published_at", "sentiment_id",
+                                            "confident_score_raw", "confident_score_scaled")
+
+
+# ------------------------------------------------------------------ trained model
+
+def _svm_model(t: Tables):
+    key = (id(t.spark), t.folder, "svm")
+    if key not in _MODELS:
+        _MODELS[key] = TR.train_linear_svm(_features(t))
+    return _MODELS[key]
+
+
+def train_linear_svm(spark, folder):
+    return TR.model_table(_svm_model(_t(spark, folder)))
+
+
+def evaluate_trained_model(spark, folder):
+    t = _t(spark, folder)
+    return E.micro_prf(TR.test_predictions(_features(t), _svm_model(t)))
+
+
+def predict_backlog_trained(spark, folder):
+    t = _t(spark, folder)
+    rows = B.scan_backlog(t.article)
+    scores, _ = B.score_batch(rows, _svm_model(t), t.product_catalog)
+    return B.append_article_sentiment(scores, t.article_sentiment)[0]
+
+
+def save_load_model(spark, folder):
+    t = _t(spark, folder)
+    path = fresh_path(spark, "saved-model")
+    _svm_model(t).save(path)
+    return TR.model_table(LinearModel.load(spark, path))
+
+
+def analyzer_interface(spark, folder):
+    t = _t(spark, folder)
+    analyzer = TR.CentroidAnalyzer()
+    model = analyzer.train(t.labelled_post, t.product_catalog)
+    return analyzer.predict(model, t.article)
+
+
+# ------------------------------------------------------------------ streams
+
+def _stream_of(spark, folder, name):
+    """A table of ``folder`` read as a file stream: new files named like it are picked up."""
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+            .option("maxFilesPerTrigger", 1).parquet(folder))
+
+
+def stream_ingest_items(spark, folder):
+    t = _t(spark, folder)
+    out = fresh_path(spark, "stream-ingest")
+    ST.stream_ingest_items(_stream_of(spark, folder, "scraped_item"), t.media, t.article, out, out + "/_checkpoint")
+    return ST.read_output(spark, out + "/articles", ST.INGEST_SCHEMA)
+
+
+def stream_dedupe_items(spark, folder):
+    out = fresh_path(spark, "stream-dedupe")
+    ST.stream_dedupe_items(_stream_of(spark, folder, "scraped_item"), out + "/rows", out + "/_checkpoint")
+    return ST.read_output(spark, out + "/rows", ST.DEDUPE_SCHEMA)
+
+
+def stream_score_backlog(spark, folder):
+    t = _t(spark, folder)
+    out = fresh_path(spark, "stream-score")
+    ST.stream_score_backlog(_stream_of(spark, folder, "article"), _centroid_model(t), t.product_catalog,
+                            t.article_sentiment, out, out + "/_checkpoint")
+    return ST.read_output(spark, out + "/scores", ST.SCORE_SCHEMA)
+
+
+def stream_timeseries(spark, folder):
+    t = _t(spark, folder)
+    out = fresh_path(spark, "stream-series")
+    ST.stream_timeseries(_stream_of(spark, folder, "article_sentiment"), t.article, t.media, t.product_catalog,
+                         out, out + "/_checkpoint")
+    return ST.current_series(spark, out)
