@@ -91,6 +91,22 @@ def _maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_MODEL_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(docs: DataFrame, key: str) -> DataFrame:
+    """Spread documents over all cores before a step that multiplies rows.
+
+    Exploding phrases turns each document into hundreds of rows. When the
+    input has fewer partitions than the cluster has cores (a small table in
+    one file), the documents are first hash-partitioned by ``key``; the
+    later per-document aggregations then reuse that partitioning. A large
+    input already has many partitions and is left as it is, so its text is
+    never shuffled.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores, key)
+    return docs
+
+
 def document_term_counts(docs: DataFrame, model: LinearModel, id_col: str, text_col: str = "clean",
                          routed: bool = False) -> DataFrame:
     """``(id_col, classifier, term, raw)`` with raw = tf * idf for vocabulary terms.
@@ -101,7 +117,7 @@ def document_term_counts(docs: DataFrame, model: LinearModel, id_col: str, text_
     """
     vocab = _maybe_broadcast(model.idf.select(F.col("classifier").alias("_c"), F.col("term").alias("_t"), "idf"))
     keep = [id_col] + (["classifier"] if routed else [])
-    tokens = docs.select(*keep, clean_tokens(F.col(text_col)).alias("_tokens"))
+    tokens = spread(docs, id_col).select(*keep, clean_tokens(F.col(text_col)).alias("_tokens"))
     terms = F.concat(ngrams_1_3("_tokens"), F.array(F.lit(None).cast("string")))
     exploded = tokens.select(*keep, F.explode(terms).alias("term"))
     cond = exploded["term"] == F.col("_t")
