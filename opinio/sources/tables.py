@@ -31,14 +31,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, folder).article``."""
+    """Lazy access to the tables of a folder: ``Tables(spark, folder).article``.
+
+    Further folders are fallbacks: a table missing from the first folder is
+    read from the next one that has it. A job that writes new snapshots of
+    some tables to its output folder can so be rerun on
+    ``Tables(spark, output, original)``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *fallbacks: str):
         self.spark = spark
         self.folder = folder
+        self.folders = (folder, *fallbacks)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
-            return read_table(self.spark, self.folder, name)
-        raise AttributeError(name)
+        if name not in TABLES:
+            raise AttributeError(name)
+        if len(self.folders) > 1:
+            for f in self.folders:
+                if path_exists(self.spark, table_path(f, name)):
+                    return read_table(self.spark, f, name)
+        return read_table(self.spark, self.folder, name)
