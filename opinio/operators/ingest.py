@@ -174,7 +174,9 @@ def crawl_replies(kept_urls: DataFrame, replies: DataFrame, media: DataFrame,
     (a url repeated in the listings yields its replies once). Returns
     ``(new rows (page_id, pos, media_id, url, content, published_at), quarantine)``.
     """
-    wanted = replies.join(kept_urls.select("url").distinct(), "url", "left_semi")
+    # The kept listing urls are few next to the replies; broadcasting them
+    # keeps the hot thread url from concentrating the replies in one task.
+    wanted = replies.join(_small_or_shuffle(kept_urls.select("url").distinct()), "url", "left_semi")
     tagged = validate(wanted)
     quarantine = tagged.where(F.col("reject_reason").isNotNull()).select("page_id", "pos", "url", "reject_reason")
     fresh = tagged.where(F.col("reject_reason").isNull()).join(F.broadcast(media_marks(media)), "media_id").where(

@@ -41,9 +41,15 @@ def article_with_sentiment(article_sentiment: DataFrame, article: DataFrame, med
 
 
 def first_per_pair(rows: DataFrame) -> DataFrame:
-    """Keep the row with the smallest score_id of each (article_id, sentiment_id)."""
-    keep = rows.groupBy("article_id", "sentiment_id").agg(F.min("score_id").alias("score_id"))
-    return rows.join(keep, ["article_id", "sentiment_id", "score_id"], "left_semi")
+    """Keep the row with the smallest score_id of each (article_id, sentiment_id).
+
+    One aggregation (``min_by``) keyed by the pair; after the join on the
+    article id the rows are already clustered by it, so no new shuffle.
+    """
+    pair = ["article_id", "sentiment_id"]
+    others = [c for c in rows.columns if c not in pair]
+    return rows.groupBy(*pair).agg(F.min_by(F.struct(*others), F.col("score_id")).alias("_r")).select(
+        *pair, "_r.*")
 
 
 def scored_rows(aws: DataFrame, require_product: bool = True) -> DataFrame:
