@@ -10,7 +10,9 @@ where they exist, the original tables otherwise.
 Run from the command line::
 
     python -m opinio.plans.jobs score --tables DIR --out DIR [--exclude "A,B"] [--only "C"] [--max-articles N]
-    python -m opinio.plans.jobs ingest|crawl|catalogs|series|evaluate|train --tables DIR --out DIR
+    python -m opinio.plans.jobs ingest|crawl|catalogs|series|evaluate|train|dedupe|checks|listings|tweets|synth \\
+        --tables DIR --out DIR
+    python -m opinio.plans.jobs delete_media --media-ids 4,7 --tables DIR --out DIR
 """
 
 from __future__ import annotations
@@ -123,13 +125,64 @@ def train(t: Tables, out: str) -> None:
     TR.train_linear_svm(FeatureModel(t.labelled_post, t.product_catalog)).save(f"{out.rstrip('/')}/model")
 
 
+def dedupe(t: Tables, out: str) -> None:
+    """Keep the first stored post of each (url, content, published_at); report what was dropped."""
+    report, kept = I.first_wins_dedupe(t.article)
+    write(kept, out, "article")
+    write(report.where(F.col("dropped") > 0), out, "dedupe_report")
+
+
+def delete_media(t: Tables, out: str, media_ids: list[int]) -> None:
+    """New snapshots of media, article and article_sentiment after a cascaded delete."""
+    media, article, scores = I.cascade_delete(t.media, t.article, t.article_sentiment, media_ids)
+    write(article, out, "article")
+    write(scores, out, "article_sentiment")
+    write(media, out, "media")
+
+
+def checks(t: Tables, out: str) -> None:
+    """Constraint reports: orphans, unique keys, NOT NULL counts, over-long values."""
+    write(I.fk_orphans(t.article, t.media, t.article_sentiment, t.product_catalog), out, "fk_orphans")
+    write(I.unique_violations(t.media, t.article_sentiment, t.product_catalog), out, "unique_violations")
+    write(I.not_null_violations({"media": t.media, "article": t.article, "article_sentiment": t.article_sentiment}),
+          out, "not_null_violations")
+    write(I.length_violations({"media": t.media, "article": t.article}), out, "length_violations")
+
+
+def listings(t: Tables, out: str) -> None:
+    """New listing rows of every chain (cross-chain repeats kept) and urls by number of chains."""
+    kept, skipped = G.take_while_new(H.extract_listing_rows(t.listing_page), G.listing_mark(t.media))
+    write(kept, out, "listing_rows")
+    write(G.chains_per_url(kept), out, "listing_url_chains")
+    write(skipped, out, "listing_skipped")
+
+
+def tweets(t: Tables, out: str) -> int:
+    """Flat tweets as CSV with a header; returns the row count written."""
+    from opinio.sources.tweets import flatten_tweets, write_tweets_csv
+
+    return write_tweets_csv(flatten_tweets(t.tweet), f"{out.rstrip('/')}/tweets_csv")
+
+
+def synth(t: Tables, out: str, per_media: int = 100, seed: int = 0) -> None:
+    """Dummy articles and their scores as two tables with consistent ids."""
+    from opinio.operators.synth import synth_articles
+
+    articles, scores = synth_articles(t.media, t.product_catalog, per_media, seed)
+    write(articles, out, "article")
+    numbered = I.surrogate_ids(scores.withColumn("_o", F.col("article_id") * F.lit(100) + F.col("sentiment_id")),
+                               scores.sparkSession.range(0).withColumnRenamed("id", "id"), order="_o")
+    write(numbered.withColumnRenamed("new_id", "id").drop("_o"), out, "article_sentiment")
+
+
 JOBS = {"catalogs": catalogs, "ingest": ingest, "crawl": crawl, "score": score, "series": series,
-        "evaluate": evaluate, "train": train}
+        "evaluate": evaluate, "train": train, "dedupe": dedupe, "checks": checks, "listings": listings,
+        "tweets": tweets, "synth": synth}
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="opinio.plans.jobs", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*JOBS, "delete_media"]))
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--previous", action="append", default=[], help="fallback folders for missing tables")
     parser.add_argument("--out", required=True, help="folder for new snapshots and reports")
@@ -139,6 +192,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--max-articles", type=int, default=None)
     parser.add_argument("--model", choices=("centroid", "svm"), default=None)
     parser.add_argument("--period", choices=R.PERIODS, default="day")
+    parser.add_argument("--media-ids", default="", help="comma-separated media ids (delete_media)")
     args = parser.parse_args(argv)
     spark: SparkSession = build_session(args.master, f"opinio-{args.job}")
     t = Tables(spark, args.tables, *args.previous)
@@ -148,6 +202,8 @@ def main(argv: list[str] | None = None) -> None:
         series(t, args.out, args.period)
     elif args.job == "evaluate":
         evaluate(t, args.out, args.model or "svm")
+    elif args.job == "delete_media":
+        delete_media(t, args.out, [int(x) for x in args.media_ids.split(",") if x.strip()])
     elif args.job in ("ingest", "crawl"):
         JOBS[args.job](t, args.out, dt.datetime.now(dt.timezone.utc))
     else:

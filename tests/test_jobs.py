@@ -42,3 +42,25 @@ def test_ingest_rerun_adds_nothing(spark, data_dir):
     assert t1.article.groupBy("id").count().where("count > 1").count() == 0
     J.ingest(t1, second)
     assert Tables(spark, second, first, base).article.count() == t1.article.count()
+
+
+def test_maintenance_jobs_write_their_tables(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = Tables(spark, base)
+    J.dedupe(t, os.path.join(out, "dedupe"))
+    J.checks(t, os.path.join(out, "checks"))
+    J.listings(t, os.path.join(out, "listings"))
+    J.synth(t, os.path.join(out, "synth"), per_media=5, seed=3)
+    assert J.tweets(t, os.path.join(out, "tweets")) == t.tweet.count()
+    J.delete_media(t, os.path.join(out, "deleted"), [1])
+    assert Tables(spark, os.path.join(out, "dedupe")).article.count() <= t.article.count()
+    for folder, name in (("checks", "fk_orphans"), ("checks", "not_null_violations"), ("listings", "listing_url_chains")):
+        assert os.path.isdir(os.path.join(out, folder, f"{name}.parquet"))
+    synth = Tables(spark, os.path.join(out, "synth"))
+    assert synth.article.count() == 5 * t.media.count()
+    assert synth.article_sentiment.join(synth.article.select(F.col("id").alias("article_id")), "article_id",
+                                        "left_anti").count() == 0
+    left = Tables(spark, os.path.join(out, "deleted"))
+    assert left.media.where("id = 1").count() == 0
+    assert left.article.where("media_id = 1").count() == 0
