@@ -44,18 +44,32 @@ def normalize_word(word: Column) -> Column:
     return F.trim(F.replace(F.regexp_replace(F.lower(word), r"[^a-z\-]+", " "), F.lit("-"), F.lit(" ")))
 
 
+# Placeholder for characters that become blanks inside a piece; it is itself
+# one of the characters replaced, so input text cannot collide with it.
+_GAP = "\u0001"
+
+
 def clean_text(content: Column | str) -> Column:
     """Normalise post text: split on single blanks, normalise each piece,
     drop empty pieces, join with one blank.
 
     Newlines and tabs are not separators: they stay inside a piece and turn
-    into blanks through ``normalize_word``. Inner double blanks can remain
-    (``a.-b`` gives ``a  b``). NULL stays NULL, '' gives ''.
+    into blanks. Inner double blanks can remain (``a.-b`` gives ``a  b``).
+    NULL stays NULL, '' gives ''.
+
+    Written as whole-string regular expressions (compiled, code-generated)
+    rather than a lambda per word: inside each blank-separated piece, runs
+    of characters other than a-z, '-' and blank become one placeholder and
+    each '-' one more; placeholders at the edges of a piece are dropped,
+    blank runs left by empty pieces collapse, and the remaining
+    placeholders become blanks. This equals :func:`normalize_word` applied
+    to every piece.
     """
-    pieces = F.split(_col(content), " ")
-    normalised = F.transform(pieces, normalize_word)
-    kept = F.filter(normalised, lambda w: w != F.lit(""))
-    return F.array_join(kept, " ")
+    s = F.regexp_replace(F.lower(_col(content)), r"[^a-z\- ]+", _GAP)
+    s = F.replace(s, F.lit("-"), F.lit(_GAP))
+    s = F.regexp_replace(s, f"(^|(?<= )){_GAP}+|{_GAP}+(?= |$)", "")
+    s = F.trim(F.regexp_replace(s, " +", " "))
+    return F.replace(s, F.lit(_GAP), F.lit(" "))
 
 
 def clean_words(content: Column | str) -> Column:
@@ -99,6 +113,20 @@ def ngrams_1_3(tokens: Column | str) -> Column:
     return F.filter(F.flatten(F.transform(zipped, grams)), lambda g: g.isNotNull())
 
 
+def phrase_terms(clean: Column | str) -> Column:
+    """The 1-3-word phrases of a cleaned text (tokens = runs of two or more letters).
+
+    Same multiset as ``ngrams_1_3(clean_tokens(clean))``, built with
+    regular expressions only: the tokens are re-joined by single blanks and
+    overlapping two- and three-token runs are read with a look-ahead group.
+    """
+    tokens = clean_tokens(clean)
+    joined = F.array_join(tokens, " ")
+    bigrams = F.regexp_extract_all(joined, F.lit(r"(?=\b([a-z]+ [a-z]+)\b)"), 1)
+    trigrams = F.regexp_extract_all(joined, F.lit(r"(?=\b([a-z]+ [a-z]+ [a-z]+)\b)"), 1)
+    return F.concat(tokens, bigrams, trigrams)
+
+
 def remove_stopwords(words: Column | str, stop_words: Iterable[str] = ENGLISH_STOP_WORDS) -> Column:
     """Words not in ``stop_words``, order and repeats kept (unlike ``array_except``)."""
     stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")

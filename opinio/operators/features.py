@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opinio.functions.text import clean_text, clean_tokens, ngrams_1_3
+from opinio.functions.text import clean_text, phrase_terms
 from opinio.operators.indexing import dense_index
 from opinio.operators.model import LinearModel, document_term_counts, spread
 from opinio.sources.catalog import label_routes, sentiment_table
@@ -56,8 +56,7 @@ def training_corpus(labelled: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
 
 def document_terms(docs: DataFrame, id_col: str, text_col: str = "clean") -> DataFrame:
     """``(id_col, term, tf)`` for the 1-3-word phrases of each document's clean text."""
-    tokens = spread(docs, id_col).select(id_col, clean_tokens(F.col(text_col)).alias("_tokens"))
-    exploded = tokens.select(id_col, F.explode(ngrams_1_3("_tokens")).alias("term"))
+    exploded = spread(docs, id_col).select(id_col, F.explode(phrase_terms(F.col(text_col))).alias("term"))
     return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 

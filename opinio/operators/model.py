@@ -33,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.functions.text import clean_tokens, ngrams_1_3
+from opinio.functions.text import phrase_terms
 from opinio.session import fresh_path
 
 # Largest model table (rows) shipped to every executor by a broadcast join.
@@ -117,9 +117,8 @@ def document_term_counts(docs: DataFrame, model: LinearModel, id_col: str, text_
     """
     vocab = _maybe_broadcast(model.idf.select(F.col("classifier").alias("_c"), F.col("term").alias("_t"), "idf"))
     keep = [id_col] + (["classifier"] if routed else [])
-    tokens = spread(docs, id_col).select(*keep, clean_tokens(F.col(text_col)).alias("_tokens"))
-    terms = F.concat(ngrams_1_3("_tokens"), F.array(F.lit(None).cast("string")))
-    exploded = tokens.select(*keep, F.explode(terms).alias("term"))
+    terms = F.concat(phrase_terms(F.col(text_col)), F.array(F.lit(None).cast("string")))
+    exploded = spread(docs, id_col).select(*keep, F.explode(terms).alias("term"))
     cond = exploded["term"] == F.col("_t")
     if routed:
         cond = cond & (exploded["classifier"] == F.col("_c"))

@@ -27,7 +27,7 @@ from opinio.operators import ingest as G
 from opinio.operators import integrity as I
 from opinio.operators import synth as SY
 from opinio.operators import training as TR
-from opinio.operators.model import LinearModel
+from opinio.operators.model import LinearModel, spread
 from opinio.session import fresh_path
 from opinio.sources import export as X
 from opinio.sources import tweets as TW
@@ -162,7 +162,8 @@ def _centroid_model(t: Tables):
 
 
 def _article_docs(t: Tables) -> DataFrame:
-    return t.article.where(F.col("content").isNotNull()).select("id", clean_text("content").alias("clean"))
+    rows = spread(t.article.where(F.col("content").isNotNull()).select("id", "content"), "id")
+    return rows.select("id", clean_text("content").alias("clean"))
 
 
 def decision_scores(spark, folder):
