@@ -150,6 +150,11 @@ def scale_score(raw: Column | str) -> Column:
     return F.when(F.isnan(r), r).otherwise(F.least(r, F.lit(1.0)))
 
 
+def product_from_url(url: Column | str, key: str = "product") -> Column:
+    """The product name a result page was asked for: query parameter ``key``, upper-cased."""
+    return F.upper(F.try_parse_url(_col(url), F.lit("QUERY"), F.lit(key)))
+
+
 def sentiment_parts(name: Column | str) -> Column:
     """Split a sentiment name ``pos_nimbra`` into polarity and product key."""
     n = _col(name)
