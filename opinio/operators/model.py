@@ -28,7 +28,7 @@ they score their intercepts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +50,7 @@ class LinearModel:
     idf: DataFrame
     weights: DataFrame
     intercepts: DataFrame
+    _pairs: list | None = field(default=None, repr=False, compare=False)
 
     # ------------------------------------------------------------ persistence
     def save(self, path: str) -> None:
@@ -80,10 +81,12 @@ class LinearModel:
         catalog), so it is brought to the driver to build the scoring
         expressions; its size is checked.
         """
-        rows = self.intercepts.select("classifier", "label", "intercept").limit(MAX_LABEL_PAIRS + 1).collect()
-        if len(rows) > MAX_LABEL_PAIRS:
-            raise ValueError(f"model has more than {MAX_LABEL_PAIRS} (classifier, label) pairs")
-        return sorted((r["classifier"], r["label"], float(r["intercept"])) for r in rows)
+        if self._pairs is None:
+            rows = self.intercepts.select("classifier", "label", "intercept").limit(MAX_LABEL_PAIRS + 1).collect()
+            if len(rows) > MAX_LABEL_PAIRS:
+                raise ValueError(f"model has more than {MAX_LABEL_PAIRS} (classifier, label) pairs")
+            self._pairs = sorted((r["classifier"], r["label"], float(r["intercept"])) for r in rows)
+        return self._pairs
 
 
 def _maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_MODEL_ROWS) -> DataFrame:
