@@ -88,6 +88,19 @@ def sentiment_timeseries(aws: DataFrame, period: str = "day") -> DataFrame:
     )
 
 
+def rollup_series(daily: DataFrame, period: str) -> DataFrame:
+    """A coarser series from a daily one: counts and score sums add up, the average is recomputed.
+
+    Reading the stored daily table (one row per product and day) instead of
+    the scores makes weekly, monthly and yearly views cheap to refresh.
+    """
+    agg = daily.groupBy("product", period_start(F.col("period_start"), period).alias("period_start")).agg(
+        F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg"), F.sum("net_score").alias("net_score"))
+    return agg.select(
+        "product", "period_start", "n_pos", "n_neg", (F.col("n_pos") - F.col("n_neg")).alias("net"), "net_score",
+        F.try_divide(F.col("net_score"), (F.col("n_pos") + F.col("n_neg")).cast("double")).alias("avg_score"))
+
+
 def write_series(series: DataFrame, path: str) -> None:
     """Write the series partitioned by period start (one folder per period)."""
     series.write.mode("overwrite").partitionBy("period_start").parquet(path)

@@ -260,6 +260,11 @@ def sentiment_timeseries(spark, folder, period="day"):
     return R.sentiment_timeseries(_aws(_t(spark, folder)), period)
 
 
+def sentiment_rollup(spark, folder, period="month"):
+    """Monthly (or weekly, yearly) series rolled up from the daily series."""
+    return R.rollup_series(R.sentiment_timeseries(_aws(_t(spark, folder)), "day"), period)
+
+
 def confidence_share(spark, folder, threshold=0.6):
     return R.confidence_share(_aws(_t(spark, folder)), threshold)
 
@@ -492,6 +497,24 @@ def predict_backlog_trained(spark, folder):
     return B.append_article_sentiment(scores, t.article_sentiment)[0]
 
 
+def prediction_agreement(spark, folder):
+    """How often the trained SVMs and the centroid model pick the same label for backlog articles.
+
+    One row per label chosen by the centroid model: n articles, n_agree of
+    them where the SVMs chose the same label, and the share. A drop in
+    agreement flags drift between the reference model and the trained one.
+    """
+    t = _t(spark, folder)
+    rows = B.scan_backlog(t.article)
+    centroid = B.predict_best(rows, _centroid_model(t), t.product_catalog)
+    svm = B.predict_best(rows, _svm_model(t), t.product_catalog).select("id", F.col("label").alias("svm_label"))
+    both = centroid.join(svm, "id")
+    return both.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("label") == F.col("svm_label")).alias("n_agree"),
+    ).withColumn("share", F.col("n_agree") / F.col("n"))
+
+
 def save_load_model(spark, folder):
     t = _t(spark, folder)
     path = fresh_path(spark, "saved-model")

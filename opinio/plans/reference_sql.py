@@ -124,6 +124,9 @@ SELECT product, date_trunc('day', published_at) AS period_start,
   coalesce(sum(""" + _SIGNED + """), 0) / nullif(count(*) FILTER (WHERE polarity IN ('pos', 'neg')), 0) AS avg_score
 FROM counted GROUP BY ALL"""
 
+SENTIMENT_ROLLUP_SQL = SENTIMENT_TIMESERIES_SQL.replace("date_trunc('day', published_at)",
+                                                        "date_trunc('month', published_at)")
+
 CONFIDENCE_SHARE_SQL = "WITH " + _AWS + """, once AS (
   SELECT * FROM aws WHERE lower(scaled::VARCHAR) NOT LIKE '%nan%'
   QUALIFY row_number() OVER (PARTITION BY article_id, sentiment_id ORDER BY score_id) = 1
@@ -320,6 +323,7 @@ def reference_sql() -> dict[str, str]:
         "clean_text": CLEAN_TEXT_SQL,
         "article_with_sentiment": ARTICLE_WITH_SENTIMENT_SQL,
         "sentiment_timeseries": SENTIMENT_TIMESERIES_SQL,
+        "sentiment_rollup": SENTIMENT_ROLLUP_SQL,
         "confidence_share": CONFIDENCE_SHARE_SQL,
         "media_sentiment_monthly": MEDIA_SENTIMENT_MONTHLY_SQL,
         "top_negative_threads": TOP_NEGATIVE_THREADS_SQL,
