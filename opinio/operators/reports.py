@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opinio.functions.text import clean_words
-from opinio.sources.catalog import sentiment_dimension
+from opinio.sources.catalog import local_dimension, sentiment_dimension
 
 PERIODS = ("day", "week", "month", "year")
 
@@ -156,16 +156,25 @@ def product_aliases(catalog: DataFrame) -> DataFrame:
     return catalog.select(F.explode("aliases").alias("alias"), F.col("name").alias("product")).distinct()
 
 
-def mention_detection(article: DataFrame, catalog: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataFrame:
+def mention_detection(article: DataFrame, catalog: DataFrame, extra_cols: tuple[str, ...] = (),
+                      text_col: str = "content", id_col: str = "id") -> DataFrame:
     """``(id, product)`` for every article whose clean words include an alias of the product.
 
-    Distinct words of each article are exploded and joined by equality with
-    the alias table (a few rows, broadcast); only matches are shuffled for
-    the final distinct.
+    The alias lists are a catalog dimension (a few words per product), so
+    each article's word array is tested against every product's aliases
+    with ``arrays_overlap`` inside its own row: no word is exploded, and
+    only (article, product) matches become rows.
     """
-    words = article.where(F.col("content").isNotNull()).select(
-        "id", *extra_cols, F.explode(F.array_distinct(clean_words("content"))).alias("alias"))
-    return words.join(F.broadcast(product_aliases(catalog)), "alias").select("id", "product", *extra_cols).distinct()
+    rows = local_dimension(product_aliases(catalog)).collect()
+    aliases: dict[str, list[str]] = {}
+    for r in rows:
+        aliases.setdefault(r["product"], []).append(r["alias"])
+    words = clean_words(text_col)
+    hits = [F.when(F.arrays_overlap(words, F.array(*[F.lit(a) for a in sorted(v)])), F.lit(p))
+            for p, v in sorted(aliases.items())]
+    matched = F.filter(F.array(*hits), lambda p: p.isNotNull()) if hits else F.array().cast("array<string>")
+    return article.where(F.col(text_col).isNotNull()).select(
+        id_col, *extra_cols, F.explode(matched).alias("product"))
 
 
 def product_mentions_daily(article: DataFrame, catalog: DataFrame) -> DataFrame:

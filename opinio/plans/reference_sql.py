@@ -173,6 +173,24 @@ PRODUCT_MENTIONS_DAILY_SQL = "WITH " + _MENTIONS + """
 SELECT product, published_at::DATE AS day, count(DISTINCT id) AS n_articles, count(DISTINCT media_id) AS n_media
 FROM mentions WHERE published_at IS NOT NULL GROUP BY ALL"""
 
+TWEET_MENTIONS_DAILY_SQL = """
+WITH once AS (
+  SELECT DISTINCT ON (id_str) id_str, t."user".screen_name AS screen_name, text, created_at, retweet_count
+  FROM tweet t
+  ORDER BY id_str, t."user".screen_name NULLS FIRST, text NULLS FIRST, created_at NULLS FIRST,
+           retweet_count NULLS FIRST, favorite_count NULLS FIRST
+), days AS (
+  SELECT *, timezone('UTC', strptime(created_at, '%a %b %d %H:%M:%S %z %Y'))::DATE AS day FROM once
+), words AS (
+  SELECT DISTINCT d.id_str, d.day, d.screen_name, d.retweet_count, w.word
+  FROM days d, unnest(string_split(""" + _clean("d.text") + """, ' ')) AS w(word)
+), aliases AS (SELECT name AS product, unnest(aliases) AS alias FROM product_catalog),
+hits AS (SELECT DISTINCT w.id_str, w.day, w.screen_name, w.retweet_count, a.product
+         FROM words w JOIN aliases a ON w.word = a.alias)
+SELECT product, day, count(*) AS n_tweets, count(DISTINCT screen_name) AS n_authors,
+       coalesce(sum(retweet_count), 0) AS retweets
+FROM hits GROUP BY ALL"""
+
 FK_ORPHANS_SQL = "WITH " + _SENTIMENTS + """
 SELECT 'article.media_id' AS fk, id AS child_id, media_id AS missing_id FROM article
 WHERE media_id IS NOT NULL AND media_id NOT IN (SELECT id FROM media WHERE id IS NOT NULL)
@@ -332,6 +350,7 @@ def reference_sql() -> dict[str, str]:
         "distinct_labels": DISTINCT_LABELS_SQL,
         "mention_detection": MENTION_DETECTION_SQL,
         "product_mentions_daily": PRODUCT_MENTIONS_DAILY_SQL,
+        "tweet_mentions_daily": TWEET_MENTIONS_DAILY_SQL,
         "fk_orphans": FK_ORPHANS_SQL,
         "unique_violations": UNIQUE_VIOLATIONS_SQL,
         "not_null_violations": NOT_NULL_VIOLATIONS_SQL,

@@ -190,17 +190,23 @@ def stream_timeseries(scores: DataFrame, article: DataFrame, media: DataFrame, c
                                                 F.col("score_id")).alias("r")).select(*pair, "r.*")
         write_batch(best, f"{out}/pairs", batch_id)
         days = best.select("product", R.period_start(F.col("published_at"), "day").alias("period_start")).distinct()
-        current = latest_pairs(spark, f"{out}/pairs", batch_id + 1)
-        touched = current.withColumn("period_start", R.period_start(F.col("published_at"), "day")).join(
-            days, ["product", "period_start"], "left_semi").drop("period_start")
+        touched = latest_pairs(spark, f"{out}/pairs", batch_id + 1, days)
         write_batch(R.sentiment_timeseries(touched, "day"), f"{out}/series", batch_id)
 
     return run_available(scores, process, checkpoint)
 
 
-def latest_pairs(spark: SparkSession, path: str, before: int = 1 << 62) -> DataFrame:
-    """Current counted pairs: per (article, sentiment) the version of the latest batch."""
+def latest_pairs(spark: SparkSession, path: str, before: int = 1 << 62, days: DataFrame | None = None) -> DataFrame:
+    """Current counted pairs: per (article, sentiment) the version of the latest batch.
+
+    With ``days`` (product, period_start), only pairs of those days are read
+    back: a pair's day never changes, so filtering before taking the latest
+    version keeps each batch's work proportional to the days it touches.
+    """
     rows = spark.read.option("basePath", path).parquet(path).where(F.col("batch_id") < before)
+    if days is not None:
+        rows = rows.withColumn("_day", R.period_start(F.col("published_at"), "day")).join(
+            F.broadcast(days.withColumnRenamed("period_start", "_day")), ["product", "_day"], "left_semi").drop("_day")
     pair = ["article_id", "sentiment_id"]
     cols = [c.split()[0] for c in PAIR_SCHEMA.split(",")]
     return rows.groupBy(*pair).agg(F.max_by(F.struct(*[c for c in cols if c not in pair]), F.col("batch_id"))
