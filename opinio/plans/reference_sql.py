@@ -309,7 +309,9 @@ SORTED_CLASSES_SQL = "WITH " + _CORPUS + """
 SELECT classifier, label, (row_number() OVER (PARTITION BY classifier ORDER BY label) - 1)::INTEGER AS ord
 FROM (SELECT DISTINCT classifier, label FROM corpus WHERE split = 'train')"""
 
-CENTROID_WEIGHTS_SQL = "WITH " + _CORPUS + """, w AS (
+# The fixed centroid model: per classifier, label and vocabulary phrase, the
+# label's mean tf-idf minus the corpus mean, rounded to 6 places.
+_CENTROID = _CORPUS + """, w AS (
   SELECT t.classifier, t.post_id, t.term,
          t.tf * i.idf / sqrt(sum((t.tf * i.idf) * (t.tf * i.idf)) OVER (PARTITION BY t.classifier, t.post_id)) AS weight
   FROM tf t JOIN idf i USING (classifier, term)
@@ -319,12 +321,101 @@ CENTROID_WEIGHTS_SQL = "WITH " + _CORPUS + """, w AS (
 nc AS (SELECT classifier, count(*) AS n_c FROM train GROUP BY ALL),
 sl AS (SELECT w.classifier, tr.label, w.term, sum(w.weight) AS s_l FROM w
        JOIN train tr ON tr.classifier = w.classifier AND tr.post_id = w.post_id GROUP BY ALL),
-sc AS (SELECT classifier, term, sum(weight) AS s_c FROM w GROUP BY ALL)
-SELECT v.classifier, nl.label, v.term,
-       round(coalesce(sl.s_l, 0) / nl.n_l - coalesce(sc.s_c, 0) / nc.n_c, 6) AS weight
-FROM vocab v JOIN nl ON nl.classifier = v.classifier JOIN nc ON nc.classifier = v.classifier
-LEFT JOIN sl ON sl.classifier = v.classifier AND sl.label = nl.label AND sl.term = v.term
-LEFT JOIN sc ON sc.classifier = v.classifier AND sc.term = v.term"""
+sc AS (SELECT classifier, term, sum(weight) AS s_c FROM w GROUP BY ALL),
+cw AS (
+  SELECT v.classifier, nl.label, v.term,
+         round(coalesce(sl.s_l, 0) / nl.n_l - coalesce(sc.s_c, 0) / nc.n_c, 6) AS weight
+  FROM vocab v JOIN nl ON nl.classifier = v.classifier JOIN nc ON nc.classifier = v.classifier
+  LEFT JOIN sl ON sl.classifier = v.classifier AND sl.label = nl.label AND sl.term = v.term
+  LEFT JOIN sc ON sc.classifier = v.classifier AND sc.term = v.term
+), labels AS (SELECT DISTINCT classifier, label FROM train)"""
+
+CENTROID_WEIGHTS_SQL = "WITH " + _CENTROID + " SELECT classifier, label, term, weight FROM cw"
+
+
+def _phrases(docs: str, key: str) -> str:
+    """CTEs ``<docs>_grams`` and ``<docs>_tf`` for a CTE ``docs(key..., t)`` of token lists."""
+    return f""", {docs}_grams AS (
+  SELECT {key}, unnest(t) AS term FROM {docs}
+  UNION ALL SELECT {key}, unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) FROM {docs}
+  UNION ALL SELECT {key}, unnest(list_transform(range(1, len(t) - 1),
+                                lambda i: t[i] || ' ' || t[i + 1] || ' ' || t[i + 2])) FROM {docs}
+), {docs}_tf AS (SELECT {key}, term, count(*) AS tf FROM {docs}_grams GROUP BY ALL)"""
+
+
+# Centroid scores of every article with content for every label of every classifier.
+_ARTICLE_SCORES = _CENTROID + """, adocs AS (
+  SELECT id, regexp_extract_all(""" + _clean("content") + """, '[a-z]{2,}') AS t FROM article
+  WHERE content IS NOT NULL
+)""" + _phrases("adocs", "id") + """, araw AS (
+  SELECT a.id, i.classifier, a.term, a.tf * i.idf AS raw FROM adocs_tf a JOIN idf i USING (term)
+), afeat AS (
+  SELECT id, classifier, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY id, classifier)) AS weight FROM araw
+), dots AS (
+  SELECT f.id, f.classifier, c.label, sum(f.weight * c.weight) AS s
+  FROM afeat f JOIN cw c ON c.classifier = f.classifier AND c.term = f.term GROUP BY ALL
+), scores AS (
+  SELECT d.id, l.classifier, l.label, coalesce(x.s, 0) AS score
+  FROM adocs d CROSS JOIN labels l
+  LEFT JOIN dots x ON x.id = d.id AND x.classifier = l.classifier AND x.label = l.label
+), cpos AS (SELECT lower(name) AS classifier, min(pos) AS cpos FROM product_catalog GROUP BY ALL),
+best AS (
+  SELECT s.id, s.label, s.score FROM scores s JOIN cpos USING (classifier)
+  QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY s.score DESC, cpos.cpos, s.label) = 1
+)"""
+
+DECISION_SCORES_SQL = "WITH " + _ARTICLE_SCORES + " SELECT id, classifier, label, score FROM scores"
+
+BEST_LABEL_SQL = "WITH " + _ARTICLE_SCORES + " SELECT id, label, score AS confident_score FROM best"
+
+LABEL_TO_SENTIMENT_SQL = "WITH " + _ARTICLE_SCORES + """
+SELECT b.id, b.label, s.id AS sentiment_id FROM best b JOIN sent s ON s.name = b.label"""
+
+# Held-out posts scored by their own classifier's centroid model.
+_TEST_PREDICTIONS = _CENTROID + """, tdocs AS (
+  SELECT classifier, post_id, label AS true_label, regexp_extract_all(clean, '[a-z]{2,}') AS t
+  FROM corpus WHERE split = 'test'
+)""" + _phrases("tdocs", "classifier, post_id") + """, traw AS (
+  SELECT a.classifier, a.post_id, a.term, a.tf * i.idf AS raw FROM tdocs_tf a JOIN idf i USING (classifier, term)
+), tfeat AS (
+  SELECT classifier, post_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY classifier, post_id)) AS weight
+  FROM traw
+), tdots AS (
+  SELECT f.classifier, f.post_id, c.label, sum(f.weight * c.weight) AS s
+  FROM tfeat f JOIN cw c ON c.classifier = f.classifier AND c.term = f.term GROUP BY ALL
+), tscores AS (
+  SELECT d.classifier, d.post_id, d.true_label, l.label, coalesce(x.s, 0) AS score
+  FROM tdocs d JOIN labels l ON l.classifier = d.classifier
+  LEFT JOIN tdots x ON x.classifier = d.classifier AND x.post_id = d.post_id AND x.label = l.label
+), pred AS (
+  SELECT classifier, post_id, true_label, label AS pred_label, score FROM tscores
+  QUALIFY row_number() OVER (PARTITION BY classifier, post_id ORDER BY score DESC, label) = 1
+)"""
+
+TEST_PREDICTIONS_SQL = "WITH " + _TEST_PREDICTIONS + """
+SELECT classifier, post_id, true_label, pred_label, score FROM pred"""
+
+MICRO_PRF_SQL = "WITH " + _TEST_PREDICTIONS + """, acc AS (
+  SELECT classifier, count(*) AS n, avg(CASE WHEN true_label = pred_label THEN 1.0 ELSE 0.0 END) AS p
+  FROM pred GROUP BY ALL
+)
+SELECT classifier, n, p AS precision, p AS recall, CASE WHEN p + p = 0 THEN NULL ELSE 2 * p * p / (p + p) END AS f1
+FROM acc"""
+
+_CONFUSION = _TEST_PREDICTIONS + """, lab AS (
+  SELECT classifier, true_label AS label FROM pred UNION SELECT classifier, pred_label FROM pred
+), cm AS (
+  SELECT a.classifier, a.label AS true_label, b.label AS pred_label,
+         (SELECT count(*) FROM pred p WHERE p.classifier = a.classifier AND p.true_label = a.label
+                                        AND p.pred_label = b.label) AS n
+  FROM lab a JOIN lab b ON a.classifier = b.classifier
+)"""
+
+CONFUSION_MATRIX_SQL = "WITH " + _CONFUSION + " SELECT classifier, true_label, pred_label, n FROM cm"
+
+CONFUSION_NORMALISED_SQL = "WITH " + _CONFUSION + """
+SELECT classifier, true_label, pred_label,
+       n / nullif(sum(n) OVER (PARTITION BY classifier, true_label), 0) AS share FROM cm"""
 
 
 def reference_sql() -> dict[str, str]:
@@ -374,4 +465,11 @@ def reference_sql() -> dict[str, str]:
         "vocabulary_index": VOCABULARY_INDEX_SQL,
         "sorted_classes": SORTED_CLASSES_SQL,
         "centroid_weights": CENTROID_WEIGHTS_SQL,
+        "decision_scores": DECISION_SCORES_SQL,
+        "best_label": BEST_LABEL_SQL,
+        "label_to_sentiment": LABEL_TO_SENTIMENT_SQL,
+        "test_predictions": TEST_PREDICTIONS_SQL,
+        "micro_prf": MICRO_PRF_SQL,
+        "confusion_matrix": CONFUSION_MATRIX_SQL,
+        "confusion_normalised": CONFUSION_NORMALISED_SQL,
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -12,13 +13,16 @@ TABLES = ("media", "product_catalog", "article", "article_sentiment", "scraped_i
           "listing_page", "labelled_post", "tweet")
 
 
-def duck_frame(folder: str, sql: str) -> pd.DataFrame:
+def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` over the tables of ``folder`` (NULL and NaN kept apart)."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v):
@@ -40,6 +44,9 @@ def _norm(v):
         if getattr(v, "tzinfo", None) is not None:
             v = pd.Timestamp(v).tz_convert("UTC").tz_localize(None)
         return pd.Timestamp(v).isoformat()
+    if isinstance(v, decimal.Decimal):
+        f = float(v)
+        return int(f) if f == int(f) else round(f, 6)
     if isinstance(v, (int, bool, str)):
         return v
     try:
@@ -59,10 +66,10 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 def same_rows(df, folder: str, sql: str) -> tuple[bool, str]:
     cols, got = spark_rows(df)
-    want_frame = duck_frame(folder, sql)
-    if list(want_frame.columns) != cols:
-        return False, f"columns differ: {cols} vs {list(want_frame.columns)}"
-    want = sorted([tuple(_norm(v) for v in rec) for rec in want_frame.itertuples(index=False, name=None)], key=repr)
+    want_cols, want_raw = duck_rows(folder, sql)
+    if want_cols != cols:
+        return False, f"columns differ: {cols} vs {want_cols}"
+    want = sorted([tuple(_norm(v) for v in rec) for rec in want_raw], key=repr)
     if got == want:
         return True, ""
     extra = [r for r in got if r not in set(want)][:3]
