@@ -8,6 +8,8 @@ and compares them; the SQL is a specification, not an execution path.
 
 from __future__ import annotations
 
+from opinio.functions.text import ENGLISH_STOP_WORDS
+
 # Text normalisation as training does it: split on single blanks, lower-case,
 # runs of characters other than a-z and '-' become one blank, '-' becomes a
 # blank, pieces trimmed, empty pieces dropped, rest joined by one blank.
@@ -418,6 +420,42 @@ SELECT classifier, true_label, pred_label,
        n / nullif(sum(n) OVER (PARTITION BY classifier, true_label), 0) AS share FROM cm"""
 
 
+SCORE_BACKLOG_CENTROID_SQL = "WITH " + _ARTICLE_SCORES + """, batch AS (
+  SELECT b.id AS article_id, s.id AS sentiment_id, b.score AS confident_score_raw,
+         least(abs(b.score), 1.0) AS confident_score_scaled
+  FROM best b JOIN article a ON a.id = b.id JOIN sent s ON s.name = b.label WHERE a.is_analyzed = false
+)"""
+
+APPEND_ARTICLE_SENTIMENT_SQL = SCORE_BACKLOG_CENTROID_SQL + """
+SELECT * FROM batch b WHERE NOT EXISTS (
+  SELECT 1 FROM article_sentiment x WHERE x.article_id = b.article_id AND x.sentiment_id = b.sentiment_id)"""
+
+MARK_ANALYSED_SQL = SCORE_BACKLOG_CENTROID_SQL + """, kept AS (
+  SELECT * FROM batch b WHERE NOT EXISTS (
+    SELECT 1 FROM article_sentiment x WHERE x.article_id = b.article_id AND x.sentiment_id = b.sentiment_id))
+SELECT a.id, CASE WHEN k.article_id IS NOT NULL THEN true ELSE a.is_analyzed END AS is_analyzed
+FROM article a LEFT JOIN kept k ON k.article_id = a.id"""
+
+SCORE_BACKLOG_CENTROID_SQL += " SELECT * FROM batch"
+
+BACKLOG_FILTERED_SQL = """
+SELECT id, content, media_id FROM article
+WHERE is_analyzed = false AND (media_id IS NULL OR media_id NOT IN (
+  SELECT id FROM media WHERE lower(name) IN ('ops tavern', 'harbor forum')))"""
+
+REMOVE_STOPWORDS_SQL = """
+SELECT id, array_to_string(list_filter(list_filter(string_split(""" + _clean("content") + """, ' '), lambda w: w <> ''),
+                                       lambda w: NOT list_contains([""" + ", ".join(
+    f"'{w}'" for w in ENGLISH_STOP_WORDS) + """], w)), ' ') AS words
+FROM article WHERE content IS NOT NULL"""
+
+WORD_TOKENS_SQL = """
+SELECT id, pos::INTEGER AS pos, token FROM (
+  SELECT id, generate_subscripts(l, 1) AS pos, unnest(l) AS token
+  FROM (SELECT id, regexp_extract_all(lower(content), '[\\p{L}\\p{N}_]{2,}') AS l FROM article
+        WHERE content IS NOT NULL))"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL of every job that has one, by job name."""
     return {
@@ -472,4 +510,11 @@ def reference_sql() -> dict[str, str]:
         "micro_prf": MICRO_PRF_SQL,
         "confusion_matrix": CONFUSION_MATRIX_SQL,
         "confusion_normalised": CONFUSION_NORMALISED_SQL,
+        "score_backlog_centroid": SCORE_BACKLOG_CENTROID_SQL,
+        "append_article_sentiment": APPEND_ARTICLE_SENTIMENT_SQL,
+        "stream_score_backlog": APPEND_ARTICLE_SENTIMENT_SQL,
+        "mark_analysed": MARK_ANALYSED_SQL,
+        "backlog_filtered": BACKLOG_FILTERED_SQL,
+        "remove_stopwords": REMOVE_STOPWORDS_SQL,
+        "word_tokens": WORD_TOKENS_SQL,
     }
