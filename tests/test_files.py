@@ -50,6 +50,6 @@ def test_catalog_json(spark):
 
 
 def test_product_from_url(spark):
-    df = spark.createDataFrame([("https://x/result.html?product=vsan&x=1",), ("https://x/result.html",), ("::bad",)],
+    df = spark.createDataFrame([("https://x/result.html?product=nimbra&x=1",), ("https://x/result.html",), ("::bad",)],
                                "u string")
-    assert [r["p"] for r in df.select(product_from_url("u").alias("p")).collect()] == ["VSAN", None, None]
+    assert [r["p"] for r in df.select(product_from_url("u").alias("p")).collect()] == ["NIMBRA", None, None]
