@@ -51,6 +51,14 @@ class LinearModel:
     weights: DataFrame
     intercepts: DataFrame
     _pairs: list | None = field(default=None, repr=False, compare=False)
+    _small: dict = field(default_factory=dict, repr=False, compare=False)
+
+    def shipped(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` (a table derived from this model) marked for broadcast when its row count is
+        within the bound; the check runs once per model and table."""
+        if name not in self._small:
+            self._small[name] = df.limit(MAX_BROADCAST_MODEL_ROWS + 1).count() <= MAX_BROADCAST_MODEL_ROWS
+        return F.broadcast(df) if self._small[name] else df
 
     # ------------------------------------------------------------ persistence
     def save(self, path: str) -> None:
@@ -89,11 +97,6 @@ class LinearModel:
         return self._pairs
 
 
-def _maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_MODEL_ROWS) -> DataFrame:
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread(docs: DataFrame, key: str) -> DataFrame:
     """Spread documents over all cores before a step that multiplies rows.
 
@@ -118,7 +121,7 @@ def document_term_counts(docs: DataFrame, model: LinearModel, id_col: str, text_
     With ``routed`` the document's own ``classifier`` column restricts it to
     that classifier's vocabulary.
     """
-    vocab = _maybe_broadcast(model.idf.select(F.col("classifier").alias("_c"), F.col("term").alias("_t"), "idf"))
+    vocab = model.shipped("vocabulary", model.idf.select(F.col("classifier").alias("_c"), F.col("term").alias("_t"), "idf"))
     keep = [id_col] + (["classifier"] if routed else [])
     terms = F.concat(phrase_terms(F.col(text_col)), F.array(F.lit(None).cast("string")))
     exploded = spread(docs, id_col).select(*keep, F.explode(terms).alias("term"))
@@ -162,7 +165,7 @@ def document_scores(docs: DataFrame, model: LinearModel, id_col: str = "id", tex
     """
     pairs = model.label_pairs()
     raw = document_term_counts(docs, model, id_col, text_col, routed)
-    w = _maybe_broadcast(_weights_by_term(model, pairs).select(
+    w = model.shipped("weights", _weights_by_term(model, pairs).select(
         F.col("classifier").alias("_wc"), F.col("term").alias("_wt"), "w"))
     rows = raw.join(w, (raw["model_classifier"] == F.col("_wc")) & (raw["term"] == F.col("_wt")), "left")
     classifiers = sorted({c for c, _, _ in pairs})
