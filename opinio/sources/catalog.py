@@ -1,7 +1,8 @@
 """Dimension tables: products, sentiment labels and media sources.
 
 These tables are small by nature (one row per product, label or source), so
-they are broadcast to joins after a row-count check (``checked_broadcast``).
+they are read once with a row bound and held as local relations
+(``local_dimension``), which Spark broadcasts to joins without a job.
 """
 
 from __future__ import annotations
@@ -12,20 +13,6 @@ from pyspark.sql import functions as F
 # Default high-water mark of a source that was never scraped.
 DEFAULT_MARK = "1970-01-02 00:00:01"
 
-# Largest dimension we are willing to ship to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows.
-
-    Above the bound the plain frame is returned and Spark falls back to a
-    shuffle join (adaptive execution may still switch it to a broadcast once
-    it has measured the real size).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def _first_per_name(df: DataFrame, order_col: str) -> tuple[DataFrame, DataFrame]:
     """Split rows into the first holder of each lower-cased name and the refused rest."""
