@@ -42,3 +42,12 @@ def test_product_lookup(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     rows = Q.product_lookup(spark, folder, ["nimbra", " Nimbra", "", "CORVEL", "nimbra"]).orderBy("position").collect()
     assert [r["product_id"] for r in rows] == [1, None, None, 2, 1]
+
+
+def test_unknown_labels_are_quarantined(spark, data_dir):
+    catalog = spark.read.parquet(f"{data_dir}/sf0.001/product_catalog.parquet")
+    pred = spark.createDataFrame([(1, "pos_nimbra", 0.7), (2, "bogus", 0.9), (3, "oot", float("-inf"))],
+                                 "id long, label string, confident_score double")
+    matched, bad = B.label_to_sentiment(pred, catalog)
+    assert sorted((r["id"], r["sentiment_id"]) for r in matched.collect()) == [(1, 1), (3, 9)]
+    assert [(r["id"], r["reason"]) for r in bad.collect()] == [(2, "unknown label")]
