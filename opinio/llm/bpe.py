@@ -10,21 +10,27 @@ both sides agree with it exactly.
 from __future__ import annotations
 
 import itertools
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SPACE = re.compile(r"[ \t-\r]")
 #: Longer texts, in characters, are cut into parts of this length and encoded in parallel.
 PART = 1 << 15
 #: First window on either side of a join, in characters.
 WINDOW = 64
-#: Distinct chunks whose tokens a task remembers at once.
+#: A character with a token of its own, put between chunks that are encoded together.
+MARK = b"\x01"
+#: Texts, or chunks, that are encoded together.
+TOGETHER = 200
+#: Distinct chunks whose tokens a task remembers, and as many older ones.
 REMEMBERED = 200_000
 
 
@@ -90,19 +96,37 @@ def join_all(tokenizer, pieces: list[Piece]) -> Piece:
 
 
 class ChunkEncoder:
-    """Encodes texts chunk by chunk and remembers the tokens of each distinct chunk."""
+    """Encodes texts chunk by chunk and remembers the tokens of the distinct chunks that it met last."""
 
     def __init__(self, tokenizer):
-        self.tokenizer, self.seen = tokenizer, {}
+        self.tokenizer = tokenizer
+        self.seen: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.mark, = self._encode(MARK)
+
+    def _encode(self, data: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode(data.decode("utf-8", "replace"), add_special_tokens=False).ids, np.int32)
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        chunks = [text.encode("utf-8", "surrogatepass").split() for text in texts]
         if len(self.seen) > REMEMBERED:
-            self.seen.clear()
-        seen, chunks = self.seen, [text.encode("utf-8", "surrogatepass").split() for text in texts]
-        new = list(set(itertools.chain.from_iterable(chunks)).difference(seen))
-        found = self.tokenizer.encode_batch_fast([c.decode("utf-8", "replace") for c in new], add_special_tokens=False)
-        seen.update(zip(new, (f.ids for f in found), strict=True))
-        return [np.fromiter(itertools.chain.from_iterable(map(seen.__getitem__, c)), np.int32) for c in chunks]
+            self.seen, self.older = {}, self.seen
+        seen, older = self.seen, self.older
+        new = []
+        for chunk in set().union(*chunks).difference(seen):
+            if chunk in older:
+                seen[chunk] = older[chunk]
+            else:
+                new.append(chunk)
+        plain = [chunk for chunk in new if MARK not in chunk]
+        for at in range(0, len(plain), TOGETHER):
+            some = plain[at:at + TOGETHER]
+            ids = self._encode((b" " + MARK + b" ").join(some))
+            cuts = [-1, *np.flatnonzero(ids == self.mark).tolist(), len(ids)]
+            seen.update((chunk, ids[a + 1:b].tobytes()) for chunk, (a, b) in zip(some, itertools.pairwise(cuts), strict=True))
+        if len(plain) < len(new):
+            seen.update((chunk, self._encode(chunk).tobytes()) for chunk in new if MARK in chunk)
+        return [np.frombuffer(b"".join(map(seen.__getitem__, c)), np.int32) for c in chunks]
 
 
 def cut(text: str, size: int = PART) -> Iterator[tuple[int | None, str]]:
@@ -127,6 +151,8 @@ def cut(text: str, size: int = PART) -> Iterator[tuple[int | None, str]]:
 
 
 def _tokenizer(spec: str):
+    # Spark's tasks share the cores already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     found = Tokenizer.from_str(spec)
@@ -140,9 +166,12 @@ def read_spec(path: str) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, path: str) -> DataFrame:
+def encode(docs: DataFrame, path: str, result: Callable = lambda ids, decode: (ids,), columns: str = "ids array<int>") -> DataFrame:
     """``doc_id, ids`` for each row of ``docs`` (doc_id, text): the token ids of the whole text.
 
+    ``result(ids, decode)`` may make other ``columns`` of the ids of a text, and
+    of the text that ``decode`` gives for them, before they leave the Python worker.
+
     ``path`` is a tokenizer file in which white space separates tokens. The
     ids equal those of the tokenizers library without added special tokens.
     Null texts count as empty and have no ids; null and repeated ``doc_id``
@@ -152,13 +181,16 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(read_spec(path))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     long = F.char_length("text") > PART
+    names = StructType.fromDDL(columns).names
 
-    @F.pandas_udf("array<int>")
-    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = ChunkEncoder(_tokenizer(shared.value))
+    @F.pandas_udf(columns)
+    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = _tokenizer(shared.value)
+        encoder, decode = ChunkEncoder(tokenizer), Decoder(tokenizer)
         for texts in batches:
-            for at in range(0, len(texts), 500):
-                yield pd.Series(encoder(list(texts[at:at + 500])))
+            for at in range(0, len(texts), TOGETHER):
+                found = [result(ids, decode) for ids in encoder(list(texts[at:at + TOGETHER]))]
+                yield pd.DataFrame(found, columns=names)
 
     @F.pandas_udf("array<struct<chunk:int,text:string>>")
     def parts(texts: pd.Series) -> pd.Series:
@@ -178,6 +210,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
 
     def join_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(shared.value)
+        decode = Decoder(tokenizer)
         parts = (row for frame in frames for row in frame.itertuples(index=False))
         for _, rows in itertools.groupby(parts, lambda row: row.key):
             ids = []
@@ -188,27 +221,28 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
                     ids += [row.ids for row in group]
                 else:
                     ids.append(join_all(tokenizer, [Piece(row.text, row.ids, row.starts, row.ends) for row in group]).ids)
-            yield pd.DataFrame({"doc_id": pd.Series([doc_id], dtype=object), "ids": [np.concatenate(ids)]})
+            yield pd.DataFrame([(doc_id, *result(np.concatenate(ids), decode))], columns=["doc_id", *names])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    spread = (rows.where(long).withColumn("key", F.monotonically_increasing_id())
+    spread = (rows.where(long).withColumn("doc_id", F.col("doc_id").cast("string")).withColumn("key", F.monotonically_increasing_id())
               .select("key", "doc_id", F.posexplode(parts("text")).alias("place", "part"))
               .select("key", "doc_id", "place", "part.*").repartition("key", "place"))
     encoded = spread.mapInPandas(
-        encode_parts, f"key long, doc_id {kind}, place int, chunk int, text string, ids array<int>, starts array<long>, ends array<long>")
+        encode_parts, "key long, doc_id string, place int, chunk int, text string, ids array<int>, starts array<long>, ends array<long>")
     joined = (encoded.repartition("key").sortWithinPartitions("key", "place")
-              .mapInPandas(join_parts, f"doc_id {kind}, ids array<int>"))
-    return rows.where(~long).select("doc_id", whole("text").alias("ids")).unionByName(joined)
+              .mapInPandas(join_parts, f"doc_id string, {columns}"))
+    return rows.where(~long).select("doc_id", whole("text").alias("found")).select("doc_id", "found.*").unionByName(
+        joined.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)))
 
 
-def decode(ids: Column, path: str, spark: SparkSession) -> Column:
-    """The text that the tokenizers library decodes from ``ids``, special tokens included; no ids give ''."""
-    shared = spark.sparkContext.broadcast(read_spec(path))
+class Decoder:
+    """Texts that the tokenizers library decodes from token ids, special tokens included."""
 
-    @F.pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = _tokenizer(shared.value)
-        for batch in batches:
-            yield pd.Series([tokenizer.decode(row, skip_special_tokens=False) for row in batch], dtype=object)
-
-    return texts(ids)
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        # Without a decoder of its own, a tokenizer joins its tokens by blanks.
+        self.tokens = None if tokenizer.decoder else [tokenizer.id_to_token(k) for k in range(tokenizer.get_vocab_size())]
+
+    def __call__(self, ids: np.ndarray) -> str:
+        if self.tokens:
+            return " ".join(map(self.tokens.__getitem__, ids.tolist()))
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)

@@ -6,8 +6,11 @@ Each function takes ``(spark, folder)``, reads the whole ``documents``,
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +30,13 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
-    path = vocabulary_file()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), path)
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), path, spark), 256).alias("decoded_sha256"))
+
+    def digests(ids: np.ndarray, decode: Callable[[np.ndarray], str]) -> tuple[int, str, str]:
+        written = str(ids.tolist())[1:-1].replace(",", "")
+        return len(ids), hashlib.sha256(written.encode()).hexdigest(), hashlib.sha256(decode(ids).encode()).hexdigest()
+
+    return bpe.encode(read_table(spark, folder, "documents"), vocabulary_file(), digests,
+                      "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
