@@ -28,6 +28,8 @@ SHORT = LENGTH - PERIOD + 1
 BLOCK = 1 << 21
 SLICE = 1 << 19
 BUCKET = 1 << 20
+#: Kinds of the rows that go with a block's texts, after 0 and 1 for flags of short and long names: a text's own name.
+SINGLE, COPIED = 2, 3
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -117,6 +119,13 @@ def _lots(block: int, name: np.ndarray, buckets: int, width: int) -> pa.Table:
                      "names": pa.array([first[a:b].T.tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())})
 
 
+def _compared(table: pa.Table, flags: pa.Table) -> pa.Table:
+    """The texts of a block that are compared, with a column ``single`` that tells those without a copy."""
+    stages = dict(zip(flags["flags"].to_pylist(), flags["stage"].to_pylist(), strict=True))
+    found = [stages.get(name, 0) for name in table["name"].to_pylist()]
+    return table.append_column("single", pa.array([s == SINGLE for s in found], pa.bool_())).filter(pa.array([s >= SINGLE for s in found], pa.bool_()))
+
+
 def _compare(width: int, stage: int):
     """Sorts the names of one bucket and flags those that more than one block has."""
 
@@ -161,17 +170,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     size = groups.agg(F.sum("n_bytes")).first()[0] or 0
     blocks, short_buckets, long_buckets = 1 + size // BLOCK, 1 + size // (8 * BUCKET), 1 + size // (2 * BUCKET)
 
-    firsts = groups.where(F.col("n_bytes") >= LENGTH).select(F.col("digest").alias("_digest"), "first", "copies")
-    data = (rows.join(firsts, (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("first")))
-            .select(F.pmod(F.xxhash64("digest"), F.lit(blocks)).alias("block"), "digest", (F.col("copies") == 1).alias("single"), "data"))
+    # One copy of each text is compared. Which one travels with the flags, so that texts are shuffled once.
+    name = lambda doc_id: F.concat("digest", F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary"))
+    data = rows.select("digest", name("doc_id").alias("name"), "data").withColumn("block", F.pmod(F.xxhash64("name"), F.lit(blocks)))
+    firsts = groups.where(F.col("n_bytes") >= LENGTH).select(
+        name("first").alias("flags"), F.when(F.col("copies") == 1, SINGLE).otherwise(COPIED).alias("stage"))
+    firsts = firsts.select(F.pmod(F.xxhash64("flags"), F.lit(blocks)).alias("block"), "stage", F.lit(0).cast("long").alias("bucket"), "flags")
 
-    def cover(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return _lots(key[0].as_py(), Block(table["data"]).cover()[1], short_buckets, 6)
+    def cover(key: tuple[pa.Scalar, ...], table: pa.Table, flags: pa.Table) -> pa.Table:
+        return _lots(key[0].as_py(), Block(_compared(table, flags)["data"]).cover()[1], short_buckets, 6)
 
     def candidates(key: tuple[pa.Scalar, ...], table: pa.Table, flags: pa.Table) -> pa.Table:
-        return _lots(key[0].as_py(), Block(table["data"]).candidates(_flags(flags, 0))[1], long_buckets, 8)
+        return _lots(key[0].as_py(), Block(_compared(table, flags)["data"]).candidates(_flags(flags, 0))[1], long_buckets, 8)
 
     def remove(key: tuple[pa.Scalar, ...], table: pa.Table, flags: pa.Table) -> pa.Table:
+        table = _compared(table, flags)
         block = Block(table["data"])
         place, name = block.candidates(_flags(flags, 0))
         place = place[_is_repeated(name, _flags(flags, 1))]
@@ -190,10 +203,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         return pa.table({n: pa.array(c, k) for n, c, k in zip(("_digest", "removed", "spans", "kept"), columns, kinds, strict=True)})
 
     lot, flag = "bucket long, block long, names binary", "block long, stage int, bucket long, flags binary"
-    short = data.groupBy("block").applyInArrow(cover, lot).groupBy("bucket").applyInArrow(_compare(6, 0), flag)
-    long = (data.groupBy("block").cogroup(short.groupBy("block")).applyInArrow(candidates, lot)
+    short = data.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(cover, lot).groupBy("bucket").applyInArrow(_compare(6, 0), flag)
+    long = (data.groupBy("block").cogroup(firsts.unionByName(short).groupBy("block")).applyInArrow(candidates, lot)
             .groupBy("bucket").applyInArrow(_compare(8, 1), flag))
-    single = data.groupBy("block").cogroup(short.unionByName(long).groupBy("block")).applyInArrow(remove, "_digest binary, removed long, spans long, kept string")
+    single = data.groupBy("block").cogroup(firsts.unionByName(short).unionByName(long).groupBy("block")).applyInArrow(remove, "_digest binary, removed long, spans long, kept string")
 
     found = texts.join(single, F.col("digest") == F.col("_digest"), "left")
     # Without a result of their own, texts are whole copies or too short for a passage.

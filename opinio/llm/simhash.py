@@ -139,7 +139,7 @@ def _connect(own: np.ndarray, others: np.ndarray, radius: int) -> Iterator[tuple
     size = max(1, PAIRS // len(own))
     for at in range(0, len(others), size):
         part = others[at:at + size]
-        i, j = np.nonzero(np.bitwise_count(part[:, None] ^ own[None, :]) <= radius)
+        i, j = np.nonzero(np.bitwise_count((part[:, None] ^ own[None, :]).view(np.uint64)) <= radius)
         a, b = part[i], own[j]
         differ = a != b
         if differ.any():
