@@ -33,17 +33,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def normalize_word(word: Column) -> Column:
-    """One word as training sees it: lower-case, only a-z, hyphens split.
-
-    Every run of characters other than a-z and '-' becomes one blank, each
-    '-' becomes a blank, then leading and trailing blanks are removed. After
-    the two replacements only a-z and blanks are left, so ``trim`` (blanks
-    only) removes exactly what a whitespace strip would.
-    """
-    return F.trim(F.replace(F.regexp_replace(F.lower(word), r"[^a-z\-]+", " "), F.lit("-"), F.lit(" ")))
-
-
 # Placeholder for characters that become blanks inside a piece; it is itself
 # one of the characters replaced, so input text cannot collide with it.
 _GAP = "\u0001"
@@ -62,8 +51,7 @@ def clean_text(content: Column | str) -> Column:
     of characters other than a-z, '-' and blank become one placeholder and
     each '-' one more; placeholders at the edges of a piece are dropped,
     blank runs left by empty pieces collapse, and the remaining
-    placeholders become blanks. This equals :func:`normalize_word` applied
-    to every piece.
+    placeholders become blanks.
     """
     s = F.regexp_replace(F.lower(_col(content)), r"[^a-z\- ]+", _GAP)
     s = F.replace(s, F.lit("-"), F.lit(_GAP))
@@ -91,33 +79,11 @@ def clean_tokens(clean: Column | str) -> Column:
     return F.regexp_extract_all(_col(clean), F.lit("([a-z]{2,})"), 1)
 
 
-def ngrams_1_3(tokens: Column | str) -> Column:
-    """Every contiguous run of 1, 2 or 3 tokens joined by one blank, in order.
-
-    The token array is zipped with itself shifted by one and by two
-    positions, so the lambda only reads its own element (a lambda that read
-    the outer array would re-evaluate it for every position). Pass a column
-    reference: the array is used three times. Positions past the end are
-    NULL in the zip and are filtered out.
-    """
-    t = _col(tokens)
-    rest = F.greatest(F.size(t) - F.lit(1), F.lit(0))
-    zipped = F.arrays_zip(t.alias("w0"), F.slice(t, 2, rest).alias("w1"), F.slice(t, 3, rest).alias("w2"))
-
-    def grams(z: Column) -> Column:
-        w0, w1, w2 = z["w0"], z["w1"], z["w2"]
-        bigram = F.when(w1.isNotNull(), F.concat(w0, F.lit(" "), w1))
-        trigram = F.when(w2.isNotNull(), F.concat(w0, F.lit(" "), w1, F.lit(" "), w2))
-        return F.array(w0, bigram, trigram)
-
-    return F.filter(F.flatten(F.transform(zipped, grams)), lambda g: g.isNotNull())
-
 
 def phrase_terms(clean: Column | str) -> Column:
     """The 1-3-word phrases of a cleaned text (tokens = runs of two or more letters).
 
-    Same multiset as ``ngrams_1_3(clean_tokens(clean))``, built with
-    regular expressions only: the tokens are re-joined by single blanks and
+    Built with regular expressions only: the tokens are re-joined by single blanks and
     overlapping two- and three-token runs are read with a look-ahead group.
     """
     tokens = clean_tokens(clean)

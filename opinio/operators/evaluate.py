@@ -48,8 +48,3 @@ def micro_prf(pred: DataFrame) -> DataFrame:
         "classifier", "n", p.alias("precision"), p.alias("recall"),
         F.try_divide(F.lit(2.0) * p * p, F.nullif(p + p, F.lit(0.0))).alias("f1"),
     )
-
-
-def write_confusion(matrix: DataFrame, path: str) -> None:
-    """Write the matrix as a table partitioned by classifier."""
-    matrix.write.mode("overwrite").partitionBy("classifier").parquet(path)

@@ -14,21 +14,18 @@ so the stored table is scanned but never shuffled for a small batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opinio.sources.catalog import DEFAULT_MARK
 
-# Largest batch (rows) matched against a stored table with a broadcast join.
-MAX_BROADCAST_BATCH = 5_000_000
-
 POST_KEY = ["media_id", "url", "content", "published_at"]
 
 
 def media_marks(media: DataFrame) -> DataFrame:
     """``(media_id, mark)``: each source's last_scraped_at read as naive (UTC wall-clock) time."""
     mark = F.coalesce(F.col("last_scraped_at"), F.to_timestamp(F.lit(DEFAULT_MARK)))
-    return media.select(F.col("id").alias("media_id"), mark.cast("timestamp_ntz").alias("mark"))
+    return media.select(F.col("id").alias("media_id"), F.to_utc_timestamp(mark, F.current_timezone()).cast("timestamp_ntz").alias("mark"))
 
 
 def validate(items: DataFrame) -> DataFrame:
@@ -48,19 +45,20 @@ def split_valid(items: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("reject_reason").isNotNull())
 
 
-def _small_or_shuffle(df: DataFrame, max_rows: int = MAX_BROADCAST_BATCH) -> DataFrame:
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def _key_digest(keys: list[str]) -> Column:
+    """One short value for several keys, NULL if one of them is: texts are neither broadcast nor shuffled."""
+    parts = [part for k in keys for text in [F.col(k).cast("string")] for part in (F.char_length(text).cast("string"), F.lit(":"), text)]
+    return F.sha2(F.concat(*parts), 256)
 
 
 def stored_matches(batch_keys: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct key values of ``batch_keys`` that already occur in ``stored``.
 
-    The stored table is semi-joined with the batch keys, so only the batch
-    is shipped (broadcast when small) and the stored table is only scanned.
+    Both sides meet by a digest of the keys; Spark ships the batch's digests
+    to the stored table if their size allows it.
     """
-    distinct_keys = batch_keys.select(*keys).distinct()
-    return stored.select(*keys).join(_small_or_shuffle(distinct_keys), keys, "left_semi").distinct()
+    known = stored.select(_key_digest(keys).alias("_key")).distinct()
+    return batch_keys.select(*keys).withColumn("_key", _key_digest(keys)).join(known, "_key", "left_semi").drop("_key").distinct()
 
 
 def stale_items(accepted: DataFrame, media: DataFrame) -> DataFrame:
@@ -176,7 +174,7 @@ def crawl_replies(kept_urls: DataFrame, replies: DataFrame, media: DataFrame,
     """
     # The kept listing urls are few next to the replies; broadcasting them
     # keeps the hot thread url from concentrating the replies in one task.
-    wanted = replies.join(_small_or_shuffle(kept_urls.select("url").distinct()), "url", "left_semi")
+    wanted = replies.join(kept_urls.select("url").distinct(), "url", "left_semi")
     tagged = validate(wanted)
     quarantine = tagged.where(F.col("reject_reason").isNotNull()).select("page_id", "pos", "url", "reject_reason")
     fresh = tagged.where(F.col("reject_reason").isNull()).join(F.broadcast(media_marks(media)), "media_id").where(

@@ -102,11 +102,6 @@ def rollup_series(daily: DataFrame, period: str) -> DataFrame:
         F.try_divide(F.col("net_score"), (F.col("n_pos") + F.col("n_neg")).cast("double")).alias("avg_score"))
 
 
-def write_series(series: DataFrame, path: str) -> None:
-    """Write the series partitioned by period start (one folder per period)."""
-    series.write.mode("overwrite").partitionBy("period_start").parquet(path)
-
-
 def confidence_share(aws: DataFrame, threshold: float = 0.6) -> DataFrame:
     """``(product, sentiment, n, share)``: share of predictions with scaled > threshold."""
     rows = first_per_pair(aws.where(~F.isnan("scaled")))

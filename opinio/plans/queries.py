@@ -22,7 +22,7 @@ from opinio.operators import reports as R
 from opinio.operators import scoring as S
 from opinio.sources import catalog as C
 from opinio.sources import html as H
-from opinio.sources.tables import Tables
+from opinio.sources.tables import is_folder, table_path, Tables
 from opinio.operators import ingest as G
 from opinio.operators import integrity as I
 from opinio.operators import synth as SY
@@ -149,16 +149,8 @@ def centroid_weights(spark, folder):
 
 # ------------------------------------------------------------------ scoring
 
-# Fitted models of this process, by session and table folder: a model is
-# fitted once and every later job of the session scores with the stored copy.
-_MODELS: dict = {}
-
-
 def _centroid_model(t: Tables):
-    key = (id(t.spark), t.folder, "centroid")
-    if key not in _MODELS:
-        _MODELS[key] = _features(t).centroid_model()
-    return _MODELS[key]
+    return _features(t).centroid_model()
 
 
 def _article_docs(t: Tables) -> DataFrame:
@@ -460,7 +452,7 @@ def approx_daily_authors(spark, folder):
 def export_articles_csv(spark, folder, media_name="Harbor Forum"):
     t = _t(spark, folder)
     path, _ = X.export_articles_csv(t.article, t.media, media_name, fresh_path(spark, "export"))
-    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').schema(
+    return spark.read.options(**X.CSV_READ).schema(
         "url string, content string, published_at_utc timestamp_ntz").csv(path)
 
 
@@ -475,10 +467,7 @@ def synth_articles(spark, folder, per_media=100, seed=7):
 # ------------------------------------------------------------------ trained model
 
 def _svm_model(t: Tables):
-    key = (id(t.spark), t.folder, "svm")
-    if key not in _MODELS:
-        _MODELS[key] = TR.train_linear_svm(_features(t))
-    return _MODELS[key]
+    return TR.train_linear_svm(_features(t))
 
 
 def train_linear_svm(spark, folder):
@@ -493,8 +482,7 @@ def evaluate_trained_model(spark, folder):
 def predict_backlog_trained(spark, folder):
     t = _t(spark, folder)
     rows = B.scan_backlog(t.article)
-    scores, _ = B.score_batch(rows, _svm_model(t), t.product_catalog)
-    return B.append_article_sentiment(scores, t.article_sentiment)[0]
+    return B.score_batch(rows, _svm_model(t), t.product_catalog)[0]
 
 
 def prediction_agreement(spark, folder):
@@ -532,10 +520,12 @@ def analyzer_interface(spark, folder):
 # ------------------------------------------------------------------ streams
 
 def _stream_of(spark, folder, name):
-    """A table of ``folder`` read as a file stream: new files named like it are picked up."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", 1).parquet(folder))
+    """A table of ``folder`` read as a file stream: all part files of a folder, or the one file of that name."""
+    path = table_path(folder, name)
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", 1)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stream_ingest_items(spark, folder):

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opinio.session import materialize
+
 # Default high-water mark of a source that was never scraped.
 DEFAULT_MARK = "1970-01-02 00:00:01"
 
@@ -83,31 +85,19 @@ def load_media_catalog(media: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _first_per_name(rows, "id")
 
 
-def local_dimension(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """A small dimension computed once and held as a local relation.
+def local_dimension(df: DataFrame) -> DataFrame:
+    """A derived dimension, written once to the shared work folder.
 
-    Catalog-derived tables (products, sentiment labels, routes) have a few
-    rows. Reading them once to the driver, with a bound check, keeps their
-    derivation (ordering windows, unions) out of every plan that joins them,
-    and Spark broadcasts a local relation without running a job.
+    Catalog-derived tables (products, sentiment labels, routes) have few rows.
+    Storing them keeps their derivation out of every plan that joins them;
+    Spark broadcasts the stored table if its size allows it. Every call reads
+    the source anew, so a rewritten catalog is seen at once.
     """
-    spark = df.sparkSession
-    key = (id(spark), df.semanticHash())
-    if key not in _LOCAL_DIMENSIONS:
-        rows = df.limit(max_rows + 1).collect()
-        if len(rows) > max_rows:
-            raise ValueError(f"dimension has more than {max_rows} rows")
-        _LOCAL_DIMENSIONS[key] = (rows, df.schema)
-    rows, schema = _LOCAL_DIMENSIONS[key]
-    return spark.createDataFrame(rows, schema)
-
-
-# Local dimensions already read in this process, by session and plan.
-_LOCAL_DIMENSIONS: dict = {}
+    return materialize(df, "dimension")
 
 
 def sentiment_table(catalog: DataFrame) -> DataFrame:
-    """:func:`load_sentiment_catalog` held as a local dimension."""
+    """:func:`load_sentiment_catalog` stored as a dimension."""
     return local_dimension(load_sentiment_catalog(catalog))
 
 

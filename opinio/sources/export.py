@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Text goes through CSV unchanged: white space at the edges stays, '' is not NULL.
+CSV_WRITE = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_READ = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\u0000"}
+
+
 def articles_of_media(article: DataFrame, media: DataFrame, media_name: str) -> DataFrame:
     """``(url, content, published_at_utc)`` of every article of the media named ``media_name``.
 
@@ -33,8 +38,8 @@ def export_articles_csv(article: DataFrame, media: DataFrame, media_name: str, f
     spark = rows.sparkSession
     slug = re.sub(r"[^a-z0-9]+", "_", media_name.lower()).strip("_")
     staging = f"{folder.rstrip('/')}/_staging_{slug}"
-    rows.write.mode("errorifexists").option("header", True).option("escape", '"').csv(staging)
-    count = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(staging).count()
+    rows.write.mode("errorifexists").options(**CSV_WRITE).csv(staging)
+    count = spark.read.options(**CSV_READ).csv(staging).count()
     final = f"{folder.rstrip('/')}/data_{slug}_{count}"
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

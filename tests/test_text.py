@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from opinio.functions.text import (
-    clean_text, clean_words, ngrams_1_3, remove_stopwords, scale_score, sentiment_parts, strip_non_ascii, word_tokens,
+    clean_text, clean_words, remove_stopwords, scale_score, sentiment_parts, strip_non_ascii, word_tokens,
 )
 
 
@@ -50,19 +50,6 @@ def test_word_tokens_two_or_more_word_chars(spark):
     assert df.select(word_tokens("t").alias("w")).first()["w"] == ["am_a", "tëst", "42", "ok"]
 
 
-def test_ngrams_brute_force(spark):
-    tokens = [[], ["a"], ["a", "b"], ["aa", "bb", "cc", "dd"]]
-    df = spark.createDataFrame([(t,) for t in tokens], "t array<string>")
-    got = [r["g"] for r in df.select(ngrams_1_3("t").alias("g")).collect()]
-    for t, g in zip(tokens, got):
-        want = []
-        for i in range(len(t)):
-            for n in (1, 2, 3):
-                if i + n <= len(t):
-                    want.append(" ".join(t[i:i + n]))
-        assert sorted(g) == sorted(want)
-
-
 def test_remove_stopwords_keeps_order_and_repeats(spark):
     df = spark.createDataFrame([("The cat and the cat sat",)], "t string")
     words = df.select(F.array_join(remove_stopwords(clean_words("t")), " ").alias("w")).first()["w"]
