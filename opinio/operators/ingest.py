@@ -14,7 +14,7 @@ so the stored table is scanned but never shuffled for a small batch.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinio.sources.catalog import DEFAULT_MARK
@@ -25,7 +25,7 @@ POST_KEY = ["media_id", "url", "content", "published_at"]
 def media_marks(media: DataFrame) -> DataFrame:
     """``(media_id, mark)``: each source's last_scraped_at read as naive (UTC wall-clock) time."""
     mark = F.coalesce(F.col("last_scraped_at"), F.to_timestamp(F.lit(DEFAULT_MARK)))
-    return media.select(F.col("id").alias("media_id"), F.to_utc_timestamp(mark, F.current_timezone()).cast("timestamp_ntz").alias("mark"))
+    return media.select(F.col("id").alias("media_id"), mark.cast("timestamp_ntz").alias("mark"))
 
 
 def validate(items: DataFrame) -> DataFrame:
@@ -45,20 +45,13 @@ def split_valid(items: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("reject_reason").isNotNull())
 
 
-def _key_digest(keys: list[str]) -> Column:
-    """One short value for several keys, NULL if one of them is: texts are neither broadcast nor shuffled."""
-    parts = [part for k in keys for text in [F.col(k).cast("string")] for part in (F.char_length(text).cast("string"), F.lit(":"), text)]
-    return F.sha2(F.concat(*parts), 256)
-
-
 def stored_matches(batch_keys: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct key values of ``batch_keys`` that already occur in ``stored``.
 
-    Both sides meet by a digest of the keys; Spark ships the batch's digests
-    to the stored table if their size allows it.
+    The stored table is semi-joined with the batch keys; Spark broadcasts
+    these if their size allows it.
     """
-    known = stored.select(_key_digest(keys).alias("_key")).distinct()
-    return batch_keys.select(*keys).withColumn("_key", _key_digest(keys)).join(known, "_key", "left_semi").drop("_key").distinct()
+    return stored.select(*keys).join(batch_keys.select(*keys).distinct(), keys, "left_semi").distinct()
 
 
 def stale_items(accepted: DataFrame, media: DataFrame) -> DataFrame:

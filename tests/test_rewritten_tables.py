@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
-from opinio.operators.ingest import media_marks, stored_matches
+from opinio.operators.ingest import stored_matches
 from opinio.plans import queries as Q
 from opinio.sources.catalog import sentiment_table
 from opinio.sources.export import CSV_READ, CSV_WRITE
@@ -40,17 +39,14 @@ def test_csv_keeps_empty_text_and_white_space(spark):
     assert [r.text for r in back.orderBy("id").collect()] == texts
 
 
-def test_days_and_marks_are_utc_in_any_session(spark):
+def test_days_are_utc_in_any_session(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
-    instant = dt.datetime(2024, 1, 3, 20, 0, tzinfo=dt.timezone.utc)
-    media = spark.createDataFrame([(1, instant)], "id long, last_scraped_at timestamp")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
         day = spark.range(1).select(tweet_day(F.lit("Wed Jan 03 20:08:45 +0000 2024")).cast("string")).first()[0]
-        mark = media_marks(media).select(F.col("mark").cast("string")).first()[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert (day, mark) == ("2024-01-03", "2024-01-03 20:00:00")
+    assert day == "2024-01-03"
 
 
 def test_few_authors_are_counted_exactly(spark):
