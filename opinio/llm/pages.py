@@ -124,7 +124,7 @@ def text_lines(page: str) -> Iterator[tuple[str, int, bool]]:
 
 
 def main_text(page: str | None) -> str:
-    """The blocks of the main text, joined by line feeds; '' if there is none."""
+    """The blocks of the main text with an empty line between each two; '' if there is none."""
     lines = list(text_lines(page or ""))
     marked = any(article and text for text, _, article in lines)
     sizes = [len(text) * article if marked else size for text, size, article in lines]
@@ -141,7 +141,7 @@ def main_text(page: str | None) -> str:
     if not marked:
         # Without a surge, all that is not furniture is the text; otherwise the longest region is.
         regions = [max(regions, key=lambda r: sum(sizes[r[0]:r[1]]), default=(0, len(lines)))]
-    return "\n".join(text for at, stop in regions for text, _, article in lines[at:stop] if text and article >= marked)
+    return "\n\n".join(text for at, stop in regions for text, _, article in lines[at:stop] if text and article >= marked)
 
 
 def main_text_of(page: Column) -> Column:

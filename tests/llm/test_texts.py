@@ -89,10 +89,10 @@ PAGE = """<html><head><title>t</title></head><body><div id="top-menu"><a href=x>
 
 
 @pytest.mark.parametrize(("page", "text"), [
-    (PAGE, "Title\nFirst <part> which goes on for a while, so that it is long enough to count as the main text of this page.\n"
+    (PAGE, "Title\n\nFirst <part> which goes on for a while, so that it is long enough to count as the main text of this page.\n\n"
            "Second part, also with a link and more words."),
-    ("<nav>n</nav><article><h1>T</h1><p>Be.<p>Two&nbsp;x<aside>no</aside></article><p>after</p>", "T\nBe.\nTwo x"),
-    ("a < b <p>tiny", "a < b\ntiny"), ("<nav>only</nav>", ""), ("", ""), (None, ""),
+    ("<nav>n</nav><article><h1>T</h1><p>Be.<p>Two&nbsp;x<aside>no</aside></article><p>after</p>", "T\n\nBe.\n\nTwo x"),
+    ("a < b <p>tiny", "a < b\n\ntiny"), ("<nav>only</nav>", ""), ("", ""), (None, ""),
 ])
 def test_main_text(page, text):
     assert pages.main_text(page) == text
