@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinio.functions.text import clean_text, scale_score
-from opinio.operators.model import LinearModel, spread
+from opinio.operators.model import LinearModel
 from opinio.operators.scoring import best_label
 from opinio.sources.catalog import sentiment_table
 
@@ -77,7 +77,7 @@ def predict_best(articles: DataFrame, model: LinearModel, catalog: DataFrame, cl
     With ``clean`` (the default) articles are cleaned exactly like training
     posts before scoring; ``clean=False`` scores the raw text.
     """
-    rows = spread(articles.where(F.col("content").isNotNull()).select("id", "content"), "id")
+    rows = articles.where(F.col("content").isNotNull()).select("id", "content").repartition("id")
     docs = rows.select("id", (clean_text("content") if clean else F.col("content")).alias("clean"))
     return best_label(docs, model, catalog, "id")
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from opinio.functions.text import clean_text, phrase_terms
 from opinio.operators.indexing import dense_index
-from opinio.operators.model import LinearModel, document_term_counts, spread
+from opinio.operators.model import LinearModel, document_term_counts
 from opinio.sources.catalog import label_routes, sentiment_table
 from opinio.session import materialize
 
@@ -56,7 +56,7 @@ def training_corpus(labelled: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
 
 def document_terms(docs: DataFrame, id_col: str, text_col: str = "clean") -> DataFrame:
     """``(id_col, term, tf)`` for the 1-3-word phrases of each document's clean text."""
-    exploded = spread(docs, id_col).select(id_col, F.explode(phrase_terms(F.col(text_col))).alias("term"))
+    exploded = docs.repartition(id_col).select(id_col, F.explode(phrase_terms(F.col(text_col))).alias("term"))
     return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -116,8 +116,7 @@ def features_against_vocabulary(docs: DataFrame, idf: DataFrame, id_col: str = "
     ``classifier`` column restricting each document to that classifier;
     otherwise every document is scored against every classifier. Output
     ``(classifier, id_col, term, weight)``; documents without vocabulary
-    terms give no row for that classifier. The vocabulary is broadcast (it
-    grows with the labelled set only), and the per-document norm is a window
+    terms give no row for that classifier. The per-document norm is a window
     over the partitioning the term count already produced.
     """
     model = LinearModel(idf, idf.limit(0), idf.limit(0))
@@ -128,7 +127,8 @@ def features_against_vocabulary(docs: DataFrame, idf: DataFrame, id_col: str = "
 
 def article_features(article: DataFrame, idf: DataFrame) -> DataFrame:
     """``(classifier, id, term, weight)`` for articles against every classifier's vocabulary."""
-    docs = article.where(F.col("content").isNotNull()).select("id", clean_text("content").alias("clean"))
+    docs = article.where(F.col("content").isNotNull()).select("id", "content").repartition("id").select(
+        "id", clean_text("content").alias("clean"))
     return features_against_vocabulary(docs, idf, "id")
 
 

@@ -12,15 +12,17 @@ article table (they grow with the labelled set, not with the articles); a
 fitted model is written once to the shared work folder, which cuts the
 lineage of the training plan, and every scoring job reads it back.
 
-Scoring plan (two shuffles, both keyed by the document id, so no term or
-source can become a hot key):
+Scoring plan: documents are partitioned by their id once, as texts, before
+they are cleaned. All that follows is grouped by document first and needs no
+further shuffle, and no term or source can become a hot key:
 
 1. the 1-3-word phrases of each document are exploded and joined with the
-   vocabulary (broadcast after a size check); term counts are aggregated per
-   (document, classifier, term) with map-side partial aggregation;
-2. one aggregation per document computes, for every classifier, the L2 norm
-   of its tf-idf vector and the dot product with every label's weights, so
-   normalised features never have to be written out or joined back.
+   vocabulary; phrases are counted per (document, classifier, term);
+2. the counts are joined with the weights of all labels; one sum per
+   (document, classifier, label) gives the dot product, and one more per
+   classifier the norm of the tf-idf vector.
+
+Spark broadcasts the model's tables where their sizes allow it.
 
 A sentinel row per document keeps documents without any vocabulary term, so
 they score their intercepts.
@@ -28,7 +30,7 @@ they score their intercepts.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +38,6 @@ from pyspark.sql import functions as F
 from opinio.functions.text import phrase_terms
 from opinio.session import fresh_path
 
-# Largest model table (rows) shipped to every executor by a broadcast join.
-MAX_BROADCAST_MODEL_ROWS = 2_000_000
-# Largest number of (classifier, label) pairs; scoring builds one aggregate
-# expression per pair, so this is a bound on the catalog, not on the data.
-MAX_LABEL_PAIRS = 512
-
 
 @dataclass
 class LinearModel:
@@ -50,15 +46,6 @@ class LinearModel:
     idf: DataFrame
     weights: DataFrame
     intercepts: DataFrame
-    _pairs: list | None = field(default=None, repr=False, compare=False)
-    _small: dict = field(default_factory=dict, repr=False, compare=False)
-
-    def shipped(self, name: str, df: DataFrame) -> DataFrame:
-        """``df`` (a table derived from this model) marked for broadcast when its row count is
-        within the bound; the check runs once per model and table."""
-        if name not in self._small:
-            self._small[name] = df.limit(MAX_BROADCAST_MODEL_ROWS + 1).count() <= MAX_BROADCAST_MODEL_ROWS
-        return F.broadcast(df) if self._small[name] else df
 
     # ------------------------------------------------------------ persistence
     def save(self, path: str) -> None:
@@ -81,37 +68,6 @@ class LinearModel:
         self.save(path)
         return LinearModel.load(spark, path)
 
-    # --------------------------------------------------------------- labels
-    def label_pairs(self) -> list[tuple[str, str, float]]:
-        """``(classifier, label, intercept)`` sorted by classifier then label.
-
-        The label set is a handful of rows per product (it comes from the
-        catalog), so it is brought to the driver to build the scoring
-        expressions; its size is checked.
-        """
-        if self._pairs is None:
-            rows = self.intercepts.select("classifier", "label", "intercept").limit(MAX_LABEL_PAIRS + 1).collect()
-            if len(rows) > MAX_LABEL_PAIRS:
-                raise ValueError(f"model has more than {MAX_LABEL_PAIRS} (classifier, label) pairs")
-            self._pairs = sorted((r["classifier"], r["label"], float(r["intercept"])) for r in rows)
-        return self._pairs
-
-
-def spread(docs: DataFrame, key: str) -> DataFrame:
-    """Spread documents over all cores before a step that multiplies rows.
-
-    Exploding phrases turns each document into hundreds of rows. When the
-    input has fewer partitions than the cluster has cores (a small table in
-    one file), the documents are first hash-partitioned by ``key``; the
-    later per-document aggregations then reuse that partitioning. A large
-    input already has many partitions and is left as it is, so its text is
-    never shuffled.
-    """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores, key)
-    return docs
-
 
 def document_term_counts(docs: DataFrame, model: LinearModel, id_col: str, text_col: str = "clean",
                          routed: bool = False) -> DataFrame:
@@ -121,10 +77,10 @@ def document_term_counts(docs: DataFrame, model: LinearModel, id_col: str, text_
     With ``routed`` the document's own ``classifier`` column restricts it to
     that classifier's vocabulary.
     """
-    vocab = model.shipped("vocabulary", model.idf.select(F.col("classifier").alias("_c"), F.col("term").alias("_t"), "idf"))
+    vocab = model.idf.select(F.col("classifier").alias("_c"), F.col("term").alias("_t"), "idf")
     keep = [id_col] + (["classifier"] if routed else [])
     terms = F.concat(phrase_terms(F.col(text_col)), F.array(F.lit(None).cast("string")))
-    exploded = spread(docs, id_col).select(*keep, F.explode(terms).alias("term"))
+    exploded = docs.select(*keep, F.explode(terms).alias("term"))
     cond = exploded["term"] == F.col("_t")
     if routed:
         cond = cond & (exploded["classifier"] == F.col("_c"))
@@ -139,21 +95,6 @@ def document_term_counts(docs: DataFrame, model: LinearModel, id_col: str, text_
     )
 
 
-def _weights_by_term(model: LinearModel, pairs: list[tuple[str, str, float]]) -> DataFrame:
-    """``(classifier, term, w)`` where ``w`` is an array aligned with the classifier's labels."""
-    order = {}
-    for c, l, _ in pairs:
-        order.setdefault(c, []).append(l)
-    width = max((len(v) for v in order.values()), default=0)
-    slot = F.create_map(*[x for c, labels in order.items() for i, l in enumerate(labels)
-                          for x in (F.lit(f"{c}\u0000{l}"), F.lit(i))])
-    tagged = model.weights.select(
-        "classifier", "term", slot[F.concat(F.col("classifier"), F.lit("\u0000"), F.col("label"))].alias("_i"),
-        "weight")
-    return tagged.groupBy("classifier", "term").agg(
-        F.array(*[F.max(F.when(F.col("_i") == i, F.col("weight"))) for i in range(width)]).alias("w"))
-
-
 def document_scores(docs: DataFrame, model: LinearModel, id_col: str = "id", text_col: str = "clean",
                     routed: bool = False) -> DataFrame:
     """One row per document with an array ``scores`` of
@@ -163,37 +104,29 @@ def document_scores(docs: DataFrame, model: LinearModel, id_col: str = "id", tex
     score = (tf-idf vector / its L2 norm) . label weights + intercept; a
     document without terms of a classifier scores the intercept.
     """
-    pairs = model.label_pairs()
     raw = document_term_counts(docs, model, id_col, text_col, routed)
-    w = model.shipped("weights", _weights_by_term(model, pairs).select(
-        F.col("classifier").alias("_wc"), F.col("term").alias("_wt"), "w"))
-    rows = raw.join(w, (raw["model_classifier"] == F.col("_wc")) & (raw["term"] == F.col("_wt")), "left")
-    classifiers = sorted({c for c, _, _ in pairs})
-    slots = {}
-    for c, l, _ in pairs:
-        slots.setdefault(c, []).append(l)
-    aggs = []
-    for ci, c in enumerate(classifiers):
-        mine = F.col("model_classifier") == F.lit(c)
-        aggs.append(F.sum(F.when(mine, F.col("raw") * F.col("raw"))).alias(f"_n{ci}"))
-        for li, _ in enumerate(slots[c]):
-            aggs.append(F.sum(F.when(mine, F.col("raw") * F.coalesce(F.get(F.col("w"), li), F.lit(0.0))))
-                        .alias(f"_s{ci}_{li}"))
+    weights = model.weights.groupBy(F.col("classifier").alias("_wc"), F.col("term").alias("_wt")).agg(
+        F.collect_list(F.struct("label", "weight")).alias("w"))
+    rows = raw.join(weights, (raw["model_classifier"] == F.col("_wc")) & (raw["term"] == F.col("_wt")), "left")
+    # The square of a count goes with its products, under a name of its own (without a label).
+    products = F.transform(F.coalesce("w", F.array()), lambda x: F.struct(
+        x["label"].alias("label"), (F.col("raw") * x["weight"]).alias("value")))
+    square = F.struct(F.lit(None).cast("string").alias("label"), (F.col("raw") * F.col("raw")).alias("value"))
     keys = [id_col] + (["classifier"] if routed else [])
-    per_doc = rows.groupBy(*keys).agg(*aggs)
-    items = []
-    intercept = {(c, l): b for c, l, b in pairs}
-    for ci, c in enumerate(classifiers):
-        norm = F.sqrt(F.col(f"_n{ci}"))
-        for li, l in enumerate(slots[c]):
-            dot = F.coalesce(F.try_divide(F.col(f"_s{ci}_{li}"), norm), F.lit(0.0))
-            item = F.struct(F.lit(c).alias("classifier"), F.lit(l).alias("label"),
-                            (dot + F.lit(intercept[(c, l)])).alias("score"))
-            if routed:
-                item = F.when(F.col("classifier") == F.lit(c), item)
-            items.append(item)
-    scores = F.filter(F.array(*items), lambda s: s.isNotNull()) if routed else F.array(*items)
-    return per_doc.select(*keys, scores.alias("scores"))
+    sums = rows.select(*keys, "model_classifier", F.inline(F.concat(products, F.array(square)))).groupBy(
+        *keys, "model_classifier", "label").agg(F.sum("value").alias("value"))
+    name = lambda classifier, label: F.concat_ws("\u0000", classifier, label)
+    per_doc = sums.groupBy(*keys).agg(F.map_from_entries(F.collect_list(
+        F.struct(name(F.col("model_classifier"), F.col("label")), "value"))).alias("sums"))
+
+    def score(x: Column) -> Column:
+        dot = F.try_divide(F.col("sums")[name(x["classifier"], x["label"])], F.sqrt(F.col("sums")[x["classifier"]]))
+        return F.struct(x["classifier"].alias("classifier"), x["label"].alias("label"),
+                        (F.coalesce(dot, F.lit(0.0)) + x["intercept"]).alias("score"))
+
+    labels = model.intercepts.agg(F.array_sort(F.collect_list(F.struct("classifier", "label", "intercept")))).scalar()
+    wanted = F.filter("labels", lambda x: x["classifier"] == F.col("classifier")) if routed else F.col("labels")
+    return per_doc.select("*", labels.alias("labels")).select(*keys, F.transform(wanted, score).alias("scores"))
 
 
 def long_scores(per_doc: DataFrame, id_col: str = "id") -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opinio.functions.text import clean_words
-from opinio.operators.model import spread
 from opinio.sources.catalog import local_dimension, sentiment_dimension
 
 PERIODS = ("day", "week", "month", "year")
@@ -168,7 +167,7 @@ def mention_detection(article: DataFrame, catalog: DataFrame, extra_cols: tuple[
     hits = [F.when(F.arrays_overlap(F.col("_words"), F.array(*[F.lit(a) for a in sorted(v)])), F.lit(p))
             for p, v in sorted(aliases.items())]
     matched = F.filter(F.array(*hits), lambda p: p.isNotNull()) if hits else F.array().cast("array<string>")
-    rows = spread(article.where(F.col(text_col).isNotNull()).select(id_col, *extra_cols, text_col), id_col)
+    rows = article.where(F.col(text_col).isNotNull())
     words = rows.select(id_col, *extra_cols, clean_words(text_col).alias("_words"))
     return words.select(id_col, *extra_cols, F.explode(matched).alias("product"))
 

@@ -1,7 +1,7 @@
 """Ready-made queries over a folder of the system's tables.
 
 Each function takes ``(spark, folder)``, reads the tables it needs from
-``folder`` and returns a DataFrame; nothing is collected. Jobs that also
+``folder`` and returns a DataFrame. Jobs that also
 write tables (scoring runs, ingests, snapshots) live in ``opinio.plans.jobs``
 and ``opinio.streaming``; the queries here return the rows those jobs write.
 """
@@ -27,7 +27,7 @@ from opinio.operators import ingest as G
 from opinio.operators import integrity as I
 from opinio.operators import synth as SY
 from opinio.operators import training as TR
-from opinio.operators.model import LinearModel, spread
+from opinio.operators.model import LinearModel
 from opinio.session import fresh_path
 from opinio.sources import export as X
 from opinio.sources import tweets as TW
@@ -154,7 +154,7 @@ def _centroid_model(t: Tables):
 
 
 def _article_docs(t: Tables) -> DataFrame:
-    rows = spread(t.article.where(F.col("content").isNotNull()).select("id", "content"), "id")
+    rows = t.article.where(F.col("content").isNotNull()).select("id", "content").repartition("id")
     return rows.select("id", clean_text("content").alias("clean"))
 
 

@@ -101,15 +101,12 @@ def sentiment_table(catalog: DataFrame) -> DataFrame:
     return local_dimension(load_sentiment_catalog(catalog))
 
 
-def catalog_order(catalog: DataFrame, max_rows: int = 10_000) -> dict[str, int]:
+def catalog_order(catalog: DataFrame) -> dict[str, int]:
     """``{classifier: catalog position}`` of every product.
 
-    The catalog is a dimension of a few rows; it is read to the driver (with
-    a bound check) to build ordering expressions.
+    The products are read to the driver to build ordering expressions.
     """
-    rows = catalog.select(F.lower("name").alias("c"), F.col("pos").cast("bigint").alias("p")).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"product catalog has more than {max_rows} rows")
+    rows = catalog.select(F.lower("name").alias("c"), F.col("pos").cast("bigint").alias("p")).collect()
     order: dict[str, int] = {}
     for r in sorted(rows, key=lambda r: r["p"]):
         order.setdefault(r["c"], r["p"])

@@ -104,3 +104,16 @@ def test_own_prediction_routed(spark):
                                  "classifier string, post_id long, clean string")
     got = {r["classifier"]: r["pred_label"] for r in own_prediction(docs, _model(spark)).collect()}
     assert got == {"alpha": "neg_alpha", "beta": "neg_beta"}
+
+
+def test_a_model_may_have_many_labels(spark):
+    labels = [f"label_{k:03}" for k in range(600)]
+    model = LinearModel(
+        spark.createDataFrame([("alpha", "good", 1.5), ("alpha", "bad", 1.0)], "classifier string, term string, idf double"),
+        spark.createDataFrame([("alpha", x, "good", k / 600) for k, x in enumerate(labels)],
+                              "classifier string, label string, term string, weight double"),
+        spark.createDataFrame([("alpha", x, 0.25) for x in labels], "classifier string, label string, intercept double"),
+    )
+    docs = spark.createDataFrame([(1, "good"), (2, "bad")], "id long, clean string")
+    got = {(r["id"], r["label"]): r["score"] for r in decision_scores(docs, model).collect()}
+    assert got == {(i, x): pytest.approx((k / 600 if i == 1 else 0) + 0.25) for i in (1, 2) for k, x in enumerate(labels)}
