@@ -20,6 +20,8 @@ otherwise uses a shuffle join (adaptive execution splits hot terms).
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,16 +168,32 @@ class FeatureModel:
 
     def __init__(self, labelled: DataFrame, catalog: DataFrame, min_df: int = MIN_DF):
         self.catalog = catalog
-        corpus, self.dropped = training_corpus(labelled, catalog)
-        # The corpus, term counts and idf are each used by several later
-        # steps; writing them once to the shared work folder cuts the lineage
-        # and keeps every later plan small.
-        self.corpus = materialize(corpus, "corpus")
-        self.tf = materialize(term_frequency(self.corpus), "term-frequency")
-        self.df = document_frequency(self.tf, min_df)
-        self.sizes = corpus_sizes(self.corpus)
-        self.idf = materialize(idf_table(self.df, self.sizes), "idf")
-        self.tfidf = tfidf_features(self.tf, self.idf)
+        self.min_df = min_df
+        self._corpus, self.dropped = training_corpus(labelled, catalog)
+
+    # The corpus, term counts and idf are each used by several later steps;
+    # writing them once to the shared work folder, on first use, cuts the
+    # lineage and keeps every later plan small.
+
+    @cached_property
+    def corpus(self) -> DataFrame:
+        return materialize(self._corpus, "corpus")
+
+    @cached_property
+    def tf(self) -> DataFrame:
+        return materialize(term_frequency(self.corpus), "term-frequency")
+
+    @cached_property
+    def df(self) -> DataFrame:
+        return document_frequency(self.tf, self.min_df)
+
+    @cached_property
+    def idf(self) -> DataFrame:
+        return materialize(idf_table(self.df, corpus_sizes(self.corpus)), "idf")
+
+    @cached_property
+    def tfidf(self) -> DataFrame:
+        return tfidf_features(self.tf, self.idf)
 
     def centroids(self) -> DataFrame:
         return centroid_weights(self.corpus, self.tfidf, self.df)

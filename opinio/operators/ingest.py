@@ -14,10 +14,14 @@ so the stored table is scanned but never shuffled for a small batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opinio.session import materialize
 from opinio.sources.catalog import DEFAULT_MARK
+from opinio.sources.html import extract_thread_replies
 
 POST_KEY = ["media_id", "url", "content", "published_at"]
 
@@ -157,18 +161,16 @@ def chains_per_url(rows: DataFrame) -> DataFrame:
     return rows.groupBy("url").agg(F.countDistinct("listing").alias("n_chains"))
 
 
-def crawl_replies(kept_urls: DataFrame, replies: DataFrame, media: DataFrame,
+def crawl_replies(kept_urls: DataFrame, thread_page: DataFrame, media: DataFrame,
                   article: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Replies of the kept thread urls that are valid, newer than the mark and not stored.
 
-    ``replies`` are extracted thread replies; the kept url list is semi-joined
-    (a url repeated in the listings yields its replies once). Returns
+    Only the pages of these urls are parsed, once; a url repeated in the
+    listings yields its replies once. Returns
     ``(new rows (page_id, pos, media_id, url, content, published_at), quarantine)``.
     """
-    # The kept listing urls are few next to the replies; broadcasting them
-    # keeps the hot thread url from concentrating the replies in one task.
-    wanted = replies.join(kept_urls.select("url").distinct(), "url", "left_semi")
-    tagged = validate(wanted)
+    pages = thread_page.join(kept_urls.select("url").distinct(), "url", "left_semi")
+    tagged = validate(materialize(extract_thread_replies(pages), "replies"))
     quarantine = tagged.where(F.col("reject_reason").isNotNull()).select("page_id", "pos", "url", "reject_reason")
     fresh = tagged.where(F.col("reject_reason").isNull()).join(F.broadcast(media_marks(media)), "media_id").where(
         F.col("published_at") > F.col("mark"))
@@ -176,3 +178,44 @@ def crawl_replies(kept_urls: DataFrame, replies: DataFrame, media: DataFrame,
     known = stored_matches(fresh, article, key)
     new = fresh.join(known, key, "left_anti").select("page_id", "pos", "media_id", "url", "content", "published_at")
     return new, quarantine
+
+
+def rejected_rows(listing: DataFrame, replies: DataFrame, items: DataFrame, posts: DataFrame) -> DataFrame:
+    """``(source, row_id, pos, reason)`` of every input row that no job can use, with the first reason that applies.
+
+    ``listing`` and ``replies`` are rows taken from pages, ``items`` scraped
+    items, ``posts`` the labelled posts ``(post_id, reason)`` that training drops.
+    """
+    missing = (F.when(F.col("url").isNull(), "url_selectors not found")
+               .when(F.col("date_text").isNull(), "info_selectors not found")
+               .when(F.col("last_activity").isNull(), "cannot_parse_date"))
+    parts = [
+        ("listing_page", listing.withColumn("reason", missing), "page_id", F.col("pos")),
+        ("thread_page", validate(replies).withColumnRenamed("reject_reason", "reason"), "page_id", F.col("pos")),
+        ("scraped_item", validate(items).withColumnRenamed("reject_reason", "reason"), "seq", F.lit(0)),
+        ("labelled_post", posts, "post_id", F.lit(0)),
+    ]
+    rows = [df.where("reason is not null").select(
+        F.lit(source).alias("source"), F.col(key).cast("bigint").alias("row_id"), pos.cast("int").alias("pos"), "reason")
+        for source, df, key, pos in parts]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def repeated_replies(pages: DataFrame) -> DataFrame:
+    """Replies that occur on two or more pages of one source, each by its first occurrence.
+
+    ``(page_id, pos, media_id, author, content, published_at, n, n_pages,
+    n_urls, last_fetched_at)``; first is the earliest by fetched_at, page_id
+    and pos. Texts are grouped by their digests, so none is shuffled whole.
+    """
+    fetched = pages.groupBy("page_id").agg(F.max("fetched_at").alias("fetched_at"))
+    replies = materialize(extract_thread_replies(pages), "replies").withColumn("_text", F.sha2("content", 256))
+    groups = replies.drop("content").join(fetched, "page_id").groupBy("media_id", "author", "_text", "published_at").agg(
+        F.min(F.struct("fetched_at", "page_id", "pos")).alias("_first"), F.count(F.lit(1)).alias("n"),
+        F.countDistinct("page_id").alias("n_pages"), F.countDistinct("url").alias("n_urls"),
+        F.max("fetched_at").alias("last_fetched_at"))
+    first = groups.where("n_pages > 1").select("_first.page_id", "_first.pos", "media_id", "author", "published_at",
+                                               "n", "n_pages", "n_urls", "last_fetched_at")
+    texts = replies.select("page_id", "pos", "content").dropDuplicates(["page_id", "pos"])
+    return first.join(texts, ["page_id", "pos"]).select(
+        "page_id", "pos", "media_id", "author", "content", "published_at", "n", "n_pages", "n_urls", "last_fetched_at")

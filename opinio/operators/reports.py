@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opinio.functions.text import clean_words
-from opinio.sources.catalog import local_dimension, sentiment_dimension
+from opinio.functions.text import clean_words, product_from_url
+from opinio.sources.catalog import load_product_catalog, local_dimension, sentiment_dimension
 
 PERIODS = ("day", "week", "month", "year")
 
@@ -215,3 +215,16 @@ def distinct_labels(article_sentiment: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("sentiment_id")).alias("sentiment_ids"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+def result_page_series(urls: DataFrame, yearly: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Yearly net sentiment for result-page requests ``(position, url)``: ``(rows, refused)``.
+
+    The url's parameter productName names the product, ignoring case; a url
+    without one, or with one that the catalog lacks, is refused.
+    """
+    products = load_product_catalog(catalog)[0].select(F.col("name").alias("product"), F.upper("name").alias("_asked"))
+    asked = urls.withColumn("_asked", product_from_url("url", "productName")).join(products, "_asked", "left").drop("_asked")
+    rows = asked.join(yearly, "product").select(
+        "position", "product", F.year("period_start").alias("year"), F.col("net").alias("score"))
+    return rows, asked.where("product is null").select("position", "url")

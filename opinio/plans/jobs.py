@@ -5,11 +5,14 @@ a table it reads: it writes new snapshots under its output folder, tables
 first and reports after, and the high-water marks of the sources last, so a
 run that fails part-way leaves the old marks and a rerun starts from them.
 A later run reads ``Tables(spark, output, original)``: the new snapshots
-where they exist, the original tables otherwise.
+where they exist, the original tables otherwise. The tables of a run that
+was stopped before it had written all of them don't count.
 
 Run from the command line::
 
-    python -m opinio.plans.jobs score --tables DIR --out DIR [--exclude "A,B"] [--only "C"] [--max-articles N]
+    python -m opinio.plans.jobs score --tables DIR --out DIR [--exclude "A,B"] [--only "C"] [--max-articles N] \\
+        [--saved-model DIR]
+    python -m opinio.plans.jobs train|evaluate --tables DIR --out DIR [--train-csv FILE --test-csv FILE]
     python -m opinio.plans.jobs ingest|crawl|catalogs|series|evaluate|train|dedupe|checks|listings|tweets|synth \\
         --tables DIR --out DIR
     python -m opinio.plans.jobs delete_media --media-ids 4,7 --tables DIR --out DIR
@@ -30,10 +33,12 @@ from opinio.operators import integrity as I
 from opinio.operators import reports as R
 from opinio.operators import training as TR
 from opinio.operators.features import FeatureModel
-from opinio.session import build_session
+from opinio.operators.model import LinearModel
+from opinio.session import build_session, materialize
 from opinio.sources import catalog as C
 from opinio.sources import html as H
-from opinio.sources.tables import Tables, table_path
+from opinio.sources.files import read_labelled_posts
+from opinio.sources.tables import Tables, published_together, table_path
 
 
 def write(df: DataFrame, folder: str, name: str, partition_by: str | None = None) -> None:
@@ -70,38 +75,49 @@ def catalogs(t: Tables, out: str) -> None:
 def ingest(t: Tables, out: str, now=None) -> None:
     """Append new scraped items to article; quarantine rejects; then advance the marks."""
     new, quarantine = G.ingest_items(t.scraped_item, t.media, t.article)
-    write(append_articles(t.article, new, "seq", now), out, "article")
-    write(quarantine, out, "quarantine")
-    write(G.advance_marks(t.media, new), out, "media")
+    with published_together(t.spark, out):
+        write(append_articles(t.article, new, "seq", now), out, "article")
+        write(quarantine, out, "quarantine")
+        write(G.advance_marks(t.media, new), out, "media")
 
 
 def crawl(t: Tables, out: str, now=None) -> None:
     """New listing rows -> their thread replies -> validated, fresh, not stored -> article."""
     kept, skipped = G.take_while_new(H.extract_listing_rows(t.listing_page), G.listing_mark(t.media))
-    new, quarantine = G.crawl_replies(kept, H.extract_thread_replies(t.thread_page), t.media, t.article)
+    new, quarantine = G.crawl_replies(kept, t.thread_page, t.media, t.article)
     new = new.withColumn("_order", F.col("page_id") * F.lit(1 << 20) + F.col("pos"))
-    write(append_articles(t.article, new, "_order", now), out, "article")
-    write(quarantine, out, "quarantine")
-    write(skipped, out, "listing_skipped")
-    write(G.advance_marks(t.media, new), out, "media")
+    with published_together(t.spark, out):
+        write(append_articles(t.article, new, "_order", now), out, "article")
+        write(quarantine, out, "quarantine")
+        write(skipped, out, "listing_skipped")
+        write(G.advance_marks(t.media, new), out, "media")
 
 
 def score(t: Tables, out: str, model_kind: str = "centroid", exclude: str = "", only: str = "",
-          max_articles: int | None = None, now=None) -> None:
-    """Score the backlog, append new scores, flag scored articles analysed, report the rest."""
-    fm = FeatureModel(t.labelled_post, t.product_catalog)
-    model = fm.centroid_model() if model_kind == "centroid" else TR.train_linear_svm(fm)
+          max_articles: int | None = None, now=None, saved_model: str | None = None) -> None:
+    """Score the backlog, append new scores, flag scored articles analysed, report the rest.
+
+    ``saved_model`` is the folder of a model that ``train`` saved; without it
+    a model is fitted first.
+    """
+    if saved_model:
+        model = LinearModel.load(t.spark, saved_model)
+    else:
+        fm = FeatureModel(t.labelled_post, t.product_catalog)
+        model = fm.centroid_model() if model_kind == "centroid" else TR.train_linear_svm(fm)
     rows = B.backlog_limit(B.backlog_filtered(t.article, t.media, exclude, only), max_articles)
     scores, not_scored = B.score_batch(rows, model, t.product_catalog)
-    kept, refused = B.append_article_sentiment(scores, t.article_sentiment)
+    # Written once, as each of the tables below needs the scores.
+    kept, refused = B.append_article_sentiment(materialize(scores, "scores"), t.article_sentiment)
     numbered = I.surrogate_ids(kept, t.article_sentiment, order="article_id").withColumnRenamed("new_id", "id")
     ts = _now(now)
     stored = t.article_sentiment.unionByName(
         numbered.select("id", "article_id", "sentiment_id", "confident_score_raw", "confident_score_scaled",
                         ts.alias("inserted_at"), ts.alias("updated_at")))
-    write(stored, out, "article_sentiment")
-    write(B.mark_analysed(t.article, kept, now), out, "article")
-    write(not_scored.unionByName(refused.select("article_id", "reason")), out, "not_scored")
+    with published_together(t.spark, out):
+        write(stored, out, "article_sentiment")
+        write(B.mark_analysed(t.article, kept, now), out, "article")
+        write(not_scored.unionByName(refused.select("article_id", "reason")), out, "not_scored")
 
 
 def series(t: Tables, out: str, period: str = "day") -> None:
@@ -111,18 +127,21 @@ def series(t: Tables, out: str, period: str = "day") -> None:
     write(orphans, out, "scores_without_article")
 
 
-def evaluate(t: Tables, out: str, model_kind: str = "svm") -> None:
-    """Metrics and confusion counts on the held-out posts; confusion partitioned by classifier."""
-    fm = FeatureModel(t.labelled_post, t.product_catalog)
+def evaluate(t: Tables, out: str, model_kind: str = "svm", posts: DataFrame | None = None) -> None:
+    """Metrics and confusion counts on the held-out posts, confusion partitioned by classifier; posts left out."""
+    fm = FeatureModel(t.labelled_post if posts is None else posts, t.product_catalog)
     model = fm.centroid_model() if model_kind == "centroid" else TR.train_linear_svm(fm)
     pred = TR.test_predictions(fm, model)
     write(E.micro_prf(pred), out, "metrics")
     write(E.confusion_matrix(pred), out, "confusion", partition_by="classifier")
+    write(fm.dropped, out, "dropped_posts")
 
 
-def train(t: Tables, out: str) -> None:
-    """Fit the per-product SVMs and store them with vocabulary and idf."""
-    TR.train_linear_svm(FeatureModel(t.labelled_post, t.product_catalog)).save(f"{out.rstrip('/')}/model")
+def train(t: Tables, out: str, posts: DataFrame | None = None) -> None:
+    """Fit the per-product SVMs, store them with vocabulary and idf, and report the posts left out with the reason."""
+    fm = FeatureModel(t.labelled_post if posts is None else posts, t.product_catalog)
+    TR.train_linear_svm(fm).save(f"{out.rstrip('/')}/model")
+    write(fm.dropped, out, "dropped_posts")
 
 
 def dedupe(t: Tables, out: str) -> None:
@@ -191,17 +210,24 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--only", default="")
     parser.add_argument("--max-articles", type=int, default=None)
     parser.add_argument("--model", choices=("centroid", "svm"), default=None)
+    parser.add_argument("--saved-model", default=None, help="folder of a model that the train job saved (score)")
+    parser.add_argument("--train-csv", default=None, help="labelled CSV to learn from instead of labelled_post")
+    parser.add_argument("--test-csv", default=None, help="labelled CSV to evaluate on")
     parser.add_argument("--period", choices=R.PERIODS, default="day")
     parser.add_argument("--media-ids", default="", help="comma-separated media ids (delete_media)")
     args = parser.parse_args(argv)
     spark: SparkSession = build_session(args.master, f"opinio-{args.job}")
     t = Tables(spark, args.tables, *args.previous)
+    posts = read_labelled_posts(spark, args.train_csv, args.test_csv) if args.train_csv and args.test_csv else None
     if args.job == "score":
-        score(t, args.out, args.model or "centroid", args.exclude, args.only, args.max_articles)
+        score(t, args.out, args.model or "centroid", args.exclude, args.only, args.max_articles,
+              saved_model=args.saved_model)
     elif args.job == "series":
         series(t, args.out, args.period)
     elif args.job == "evaluate":
-        evaluate(t, args.out, args.model or "svm")
+        evaluate(t, args.out, args.model or "svm", posts)
+    elif args.job == "train":
+        train(t, args.out, posts)
     elif args.job == "delete_media":
         delete_media(t, args.out, [int(x) for x in args.media_ids.split(",") if x.strip()])
     elif args.job in ("ingest", "crawl"):

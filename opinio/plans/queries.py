@@ -257,6 +257,16 @@ def sentiment_rollup(spark, folder, period="month"):
     return R.rollup_series(R.sentiment_timeseries(_aws(_t(spark, folder)), "day"), period)
 
 
+def result_page_series(spark, folder, urls=None):
+    """The yearly scores that result pages draw, for a list of page urls (by default one for each product)."""
+    t = _t(spark, folder)
+    if urls is None:
+        names = t.product_catalog.orderBy("pos").select(F.lower("name").alias("name")).collect()
+        urls = [f"https://charts.example.org/result_page.html?productName={r['name']}" for r in names]
+    asked = spark.createDataFrame(list(enumerate(urls, 1)), "position int, url string")
+    return R.result_page_series(asked, sentiment_timeseries(spark, folder, "year"), t.product_catalog)[0]
+
+
 def confidence_share(spark, folder, threshold=0.6):
     return R.confidence_share(_aws(_t(spark, folder)), threshold)
 
@@ -430,8 +440,20 @@ def require_fields(spark, folder, mode="drop"):
 def crawl_ingest_articles(spark, folder):
     t = _t(spark, folder)
     kept, _ = G.take_while_new(_listing_rows(t), G.listing_mark(t.media))
-    replies = H.extract_thread_replies(t.thread_page)
-    return G.crawl_replies(kept, replies, t.media, t.article)[0]
+    return G.crawl_replies(kept, t.thread_page, t.media, t.article)[0]
+
+
+def rejected_rows(spark, folder):
+    """Every input row that the crawl, the ingest or the training drops as unusable, with the reason."""
+    t = _t(spark, folder)
+    return G.rejected_rows(_listing_rows(t), H.extract_thread_replies(t.thread_page), t.scraped_item,
+                           _features(t).dropped)
+
+
+def reply_dedupe_across_threads(spark, folder):
+    """Replies that were scraped again on other pages of their source, to review what a re-scrape brought."""
+    t = _t(spark, folder)
+    return G.repeated_replies(t.thread_page.unionByName(t.thread_refetch))
 
 
 # ------------------------------------------------------------------ tweets, export, synth
@@ -485,6 +507,16 @@ def predict_backlog_trained(spark, folder):
     return B.score_batch(rows, _svm_model(t), t.product_catalog)[0]
 
 
+def score_with_saved_model(spark, folder, model=None, exclude="", only="", max_articles=None):
+    """Score the backlog with the model saved at ``model``; without a path, one is trained and saved first."""
+    t = _t(spark, folder)
+    if model is None:
+        model = fresh_path(spark, "saved-model")
+        _svm_model(t).save(model)
+    rows = B.backlog_limit(B.backlog_filtered(t.article, t.media, exclude, only), max_articles)
+    return B.score_batch(rows, LinearModel.load(spark, model), t.product_catalog)[0]
+
+
 def prediction_agreement(spark, folder):
     """How often the trained SVMs and the centroid model pick the same label for backlog articles.
 

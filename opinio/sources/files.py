@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opinio.session import materialize
+
 PRODUCT_ITEM = ("struct<name: string, website_url: string, logo_url: string, description: string, "
                 "sentiments: array<string>, aliases: array<string>>")
 MEDIA_ITEM = "struct<name: string, website_url: string, logo_url: string>"
@@ -30,6 +32,14 @@ def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path).select(F.col("content").cast("string"), F.col("sentiment").cast("string"))
 
 
+def read_labelled_posts(spark: SparkSession, train: str, test: str) -> DataFrame:
+    """``(post_id, split, content, sentiment)`` from a training and a test CSV; ids are given anew."""
+    parts = [read_labelled_csv(spark, path).select(
+        (F.monotonically_increasing_id() * 2 + k).alias("post_id"), F.lit(split).alias("split"), "content", "sentiment")
+        for k, (split, path) in enumerate((("train", train), ("test", test)))]
+    return materialize(parts[0].unionByName(parts[1]), "labelled-posts")
+
+
 def _read_list(spark: SparkSession, path: str, key: str, item: str) -> DataFrame:
     raw = spark.read.option("multiLine", True).schema(f"{key} array<{item}>").json(path)
     if raw.where(F.col(key).isNotNull()).limit(1).count() == 0:

@@ -7,6 +7,9 @@ those columns and pushes filters into it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -16,6 +19,7 @@ TABLES = (
     "article_sentiment",
     "scraped_item",
     "thread_page",
+    "thread_refetch",
     "listing_page",
     "labelled_post",
     "tweet",
@@ -47,13 +51,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(p)
 
 
+UNFINISHED = "_unfinished"
+
+
+@contextmanager
+def published_together(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Keeps the tables written to ``folder`` from counting until all of them are there.
+
+    A mark lies in the folder meanwhile; after a stop it stays, and
+    :class:`Tables` reads the tables of the next folder instead.
+    """
+    files, mark = _file_system(spark, f"{folder.rstrip('/')}/{UNFINISHED}")
+    files.create(mark, True).close()
+    yield
+    files.delete(mark, False)
+
+
 class Tables:
     """Lazy access to the tables of a folder: ``Tables(spark, folder).article``.
 
     Further folders are fallbacks: a table missing from the first folder is
     read from the next one that has it. A job that writes new snapshots of
     some tables to its output folder can so be rerun on
-    ``Tables(spark, output, original)``.
+    ``Tables(spark, output, original)``. The folder of a stopped run is passed over.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *fallbacks: str):
@@ -66,6 +86,6 @@ class Tables:
             raise AttributeError(name)
         if len(self.folders) > 1:
             for f in self.folders:
-                if path_exists(self.spark, table_path(f, name)):
+                if path_exists(self.spark, table_path(f, name)) and not path_exists(self.spark, f"{f.rstrip('/')}/{UNFINISHED}"):
                     return read_table(self.spark, f, name)
         return read_table(self.spark, self.folder, name)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from opinio.operators.features import FeatureModel
 from opinio.plans import jobs as J
 from opinio.sources.tables import Tables
 
@@ -64,3 +66,24 @@ def test_maintenance_jobs_write_their_tables(spark, data_dir):
     left = Tables(spark, os.path.join(out, "deleted"))
     assert left.media.where("id = 1").count() == 0
     assert left.article.where("media_id = 1").count() == 0
+
+
+def test_a_stopped_scoring_run_is_scored_again(spark, data_dir, monkeypatch):
+    base = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fitted = os.path.join(out, "fitted")
+    FeatureModel(Tables(spark, base).labelled_post, Tables(spark, base).product_catalog).centroid_model().save(fitted)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(J.B, "mark_analysed", stop)
+        with pytest.raises(RuntimeError):
+            J.score(Tables(spark, base), f"{out}/first", saved_model=fitted)
+    assert os.path.isdir(f"{out}/first/article_sentiment.parquet")
+    J.score(Tables(spark, f"{out}/first", base), f"{out}/second", saved_model=fitted)
+    J.score(Tables(spark, base), f"{out}/whole", saved_model=fitted)
+    again, whole = Tables(spark, f"{out}/second", f"{out}/first", base), Tables(spark, f"{out}/whole", base)
+    assert again.article_sentiment.count() == whole.article_sentiment.count() > Tables(spark, base).article_sentiment.count()
+    assert again.article.where("is_analyzed").count() == whole.article.where("is_analyzed").count()
