@@ -30,12 +30,12 @@ def _ranked(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return repeated.orderBy(*keys).select(*keys, F.monotonically_increasing_id().alias(name)).checkpoint()
 
 
-def repeated_runs(docs: DataFrame, min_words: int = 10) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """``doc_id, body, lines``: the numbers of the lines that belong to later copies of repeated runs.
 
     A run is a sequence of lines, blank ones left aside, with at least
-    ``min_words`` words (blanks between them plus one for each line). Of equal
-    runs the first by ``doc_id`` and place stays. ``body`` is a hash of the
+    ``min_words`` words (blanks between them plus one for each line); by default
+    every repeated line is one. Of equal runs the first by ``doc_id`` and place stays. ``body`` is a hash of the
     text; rows that repeat both are one document.
     """
     first = _lines(docs)
@@ -75,7 +75,7 @@ def repeated_runs(docs: DataFrame, min_words: int = 10) -> DataFrame:
             .groupBy("doc_id", "body").agg(F.sort_array(F.collect_list("line")).alias("lines")))
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = 10, removed: str | None = None) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = 1, removed: str | None = None) -> DataFrame:
     """``docs`` without the lines of later copies of repeated runs; all rows and columns stay.
 
     ``removed`` names a column to add with the number of lines taken out of

@@ -95,7 +95,8 @@ def test_near_copies_leave_one_document(spark):
     assert sorted(r.doc_id for r in simhash.without_near_copies(docs).collect()) == [2, 5, 9]
 
 
-def test_later_copies_of_line_runs_go(spark):
+@pytest.mark.parametrize("floor", [{}, {"min_words": 10}])
+def test_later_copies_of_line_runs_go(spark, floor):
     rng = random.Random(3)
     # Made-up lines of one to twelve words, and blank ones.
     pool = ["a b c", "d", "e f", "g h i j k", "l m n o p q r s t u v w", "x y", "", "  ", "z z z z"]
@@ -104,14 +105,14 @@ def test_later_copies_of_line_runs_go(spark):
     for d, text in texts:
         split.append([(k, x.strip()) for k, x in enumerate(text.split("\n")) if x.strip()])
     runs = [(d, a, b) for d, s in enumerate(split) for a in range(len(s)) for b in range(a, len(s))
-            if sum(len(x.split()) for _, x in s[a:b + 1]) >= 10]
+            if sum(len(x.split()) for _, x in s[a:b + 1]) >= floor.get("min_words", 1)]
     gone = collections.defaultdict(set)
     for d, a, b in runs:
         content = tuple(x for _, x in split[d][a:b + 1])
         if seen.setdefault(content, (d, a)) < (d, a):
             gone[d] |= {k for k, _ in split[d][a:b + 1]}
     expected = {d: "\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone[d]) for d, t in texts}
-    result = lines.without_repeated_lines(table(spark, texts), removed="n")
+    result = lines.without_repeated_lines(table(spark, texts), removed="n", **floor)
     assert result.columns == ["doc_id", "text", "keep_id", "line", "n"]
     assert {r.doc_id: r.text for r in result.collect()} == expected
 
