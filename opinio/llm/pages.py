@@ -1,10 +1,11 @@
 """Main text of web pages by line-block distribution.
 
-Markup is stripped to one line of text for each block of the page. Lengths are
-summed over a sliding window of lines; the main text runs from a point where
-the sums surge to the one where they dive to zero. Parts that HTML or their own
-names mark as page furniture count as empty lines; so does, in a page that
-marks its article, everything outside of it, and there any text is a surge.
+Markup is stripped to one line of text for each block of the page. Lengths
+outside of links are summed over a sliding window of lines; where they dive to
+zero a region of text ends, and every region with a surge is main text, short
+lines included. Parts that HTML or their own names mark as page furniture leave
+no lines, so text around an advert stays together. In a page that marks its
+article, all text in it is main text, and none outside of it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Lines in a window, and the length at which a window outside of an article starts a text.
+#: Lines in a window, and the length at which a window outside of an article is a surge.
 WINDOW = 3
 SURGE = 120
 
@@ -64,7 +65,7 @@ def is_furniture(tag: str, attributes: str) -> bool:
 
 
 def text_lines(page: str) -> Iterator[tuple[str, int, bool]]:
-    """Each block's text, its length outside of links, and whether it is in an article; furniture gives empty lines."""
+    """Each block's text, its length outside of links, and whether it is in an article; furniture gives no lines."""
     opened: list[tuple[str, bool, bool]] = []  # the element, whether it is furniture, whether it is in an article
     text: list[str] = []
     linked, at = 0, 0
@@ -103,8 +104,6 @@ def text_lines(page: str) -> Iterator[tuple[str, int, bool]]:
         if closing:
             for k in range(len(opened) - 1, -1, -1):
                 if opened[k][0] == tag:
-                    if opened[k][1] and not (k and opened[k - 1][1]):
-                        yield from [("", 0, opened[k][2])] * (WINDOW if not opened[k][2] else 1)
                     del opened[k:]
                     break
                 if opened[k][0] in ARTICLE and tag not in ("body", "html"):
@@ -125,23 +124,25 @@ def text_lines(page: str) -> Iterator[tuple[str, int, bool]]:
 
 def main_text(page: str | None) -> str:
     """The blocks of the main text with an empty line between each two; '' if there is none."""
-    lines = list(text_lines(page or ""))
-    marked = any(article and text for text, _, article in lines)
-    sizes = [len(text) * article if marked else size for text, size, article in lines]
+    lines = [line for line in text_lines(page or "") if line[0]]
+    if any(article for _, _, article in lines):
+        return "\n\n".join(text for text, _, article in lines if article)
+    sizes = [size for _, size, _ in lines]
+    windows = [sum(sizes[k:k + WINDOW]) for k in range(len(lines))]
     regions, at = [], 0
     while at < len(lines):
-        if not sizes[at] or sum(sizes[at:at + WINDOW]) < (1 if marked else SURGE):
+        if not sizes[at]:
             at += 1
             continue
         stop = at
-        while stop < len(lines) and sum(sizes[stop:stop + WINDOW]):
+        while stop < len(lines) and windows[stop]:
             stop += 1
-        regions.append((at, stop))
+        if max(windows[at:stop], default=0) >= SURGE:
+            regions.append((at, stop))
         at = stop
-    if not marked:
-        # Without a surge, all that is not furniture is the text; otherwise the longest region is.
-        regions = [max(regions, key=lambda r: sum(sizes[r[0]:r[1]]), default=(0, len(lines)))]
-    return "\n\n".join(text for at, stop in regions for text, _, article in lines[at:stop] if text and article >= marked)
+    # Without a surge, all that is not furniture is the text.
+    regions = regions or [(0, len(lines))]
+    return "\n\n".join(text for at, stop in regions for text, _, _ in lines[at:stop])
 
 
 def main_text_of(page: Column) -> Column:

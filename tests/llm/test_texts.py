@@ -98,6 +98,13 @@ def test_main_text(page, text):
     assert pages.main_text(page) == text
 
 
+@pytest.mark.parametrize("between", ['<div class="ad">Buy now!</div>', "<aside>Look here</aside>" * 4, '<p><a href="#">more</a></p>' * 4])
+def test_text_on_both_sides_of_an_advert_stays(between):
+    first, second = "The first part goes on. " * 20, "The second part is shorter. " * 10
+    page = f'<body><div class="content"><p>{first}</p>{between}<p>{second}</p><div class="ad">Buy!</div><p>The end.</p></div></body>'
+    assert pages.main_text(page) == f"{first.strip()}\n\n{second.strip()}\n\nThe end."
+
+
 def base_spans(text):
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
