@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -35,6 +34,7 @@ INLINE = {
     "u", "var", "wbr",
 }
 ARTICLE = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements, roles and words in a class or id that mark page furniture.
 FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "fieldset", "svg", "object", "canvas", "audio", "video", "head"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "alertdialog", "menu", "menubar", "note"}
@@ -46,37 +46,61 @@ NAMES = {
     "cookie", "cookies", "consent", "gdpr", "notice", "notices", "popup", "modal", "overlay", "alert", "newsletter", "subscribe", "subscription",
     "signup", "login", "search", "copyright", "legal", "disclaimer", "hidden",
 }
+#: Names that parts of a text have as well, and words for the shape of an element.
+ORDINARY = {"discussion", "search", "legal", "related", "notice", "notices", "side", "tags", "reply", "replies", "respond", "alert", "disclaimer", "foot"}
+SHAPES = {"area", "bar", "block", "box", "btn", "button", "buttons", "container", "icons", "inner", "item", "items", "links", "list", "outer", "section", "slot", "unit", "wrap", "wrapper"}
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=[\s/]|$)""", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def is_furniture(tag: str, attributes: str) -> bool:
+def is_furniture(tag: str, attributes: str, inside: bool) -> bool | None:
+    """Whether an element is page furniture; None if only its links can tell.
+
+    ``inside`` an article, and on sections anywhere, ids are anchors made of
+    titles, and a class counts only if all of it names furniture. Names say
+    nothing about headings.
+    """
     if tag in FURNITURE:
         return True
     if tag in ("body", "html", *ARTICLE) and "comment" not in attributes.lower():
         return False
+    unsure = False
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "role" and value.lower() in ROLES:
             return True
-        if name in ("class", "id") and not NAMES.isdisjoint(part.lower() for part in NAME_PART.findall(value)):
-            return True
-    return False
+        if name not in ("class", "id") or tag in HEADINGS:
+            continue
+        for part in value.split():
+            words = {word.lower() for word in NAME_PART.findall(part)}
+            strict = inside or tag == "section"
+            if words & (NAMES - ORDINARY) and (not strict or name == "class" and words <= NAMES | SHAPES):
+                return True
+            unsure = unsure or not words.isdisjoint(NAMES)
+    return None if unsure and tag not in INLINE else False
 
 
-def text_lines(page: str) -> Iterator[tuple[str, int, bool]]:
+def text_lines(page: str) -> list[tuple[str, int, bool]]:
     """Each block's text, its length outside of links, and whether it is in an article; furniture gives no lines."""
-    opened: list[tuple[str, bool, bool]] = []  # the element, whether it is furniture, whether it is in an article
+    # The element, whether it is furniture, whether it is in an article, and its first line if its links decide.
+    opened: list[tuple[str, bool, bool, int | None]] = []
+    lines: list[tuple[str, int, bool]] = []
     text: list[str] = []
     linked, at = 0, 0
 
-    def line() -> tuple[str, int, bool]:
+    def end_line() -> None:
         nonlocal linked
         whole = " ".join(html.unescape("".join(text)).split())
-        found = whole, max(0, len(whole) - linked), bool(opened) and opened[-1][2]
+        lines.append((whole, max(0, len(whole) - linked), bool(opened) and opened[-1][2]))
         text.clear()
         linked = 0
-        return found
+
+    def close(k: int) -> None:
+        """Close the elements from the k-th on; those whose text is mostly links go."""
+        for *_, first in opened[k:]:
+            if first is not None and 2 * sum(size for _, size, _ in lines[first:]) < sum(len(whole) for whole, _, _ in lines[first:]):
+                del lines[first:]
+        del opened[k:]
 
     while at < len(page):
         start = page.find("<", at)
@@ -87,7 +111,7 @@ def text_lines(page: str) -> Iterator[tuple[str, int, bool]]:
         hidden = bool(opened) and opened[-1][1]
         if start > at and not hidden:
             text.append(page[at:start])
-            if any(tag == "a" for tag, _, _ in opened[-3:]):
+            if any(tag == "a" for tag, *_ in opened[-3:]):
                 linked += start - at
         at = start
         if match is None:
@@ -100,11 +124,11 @@ def text_lines(page: str) -> Iterator[tuple[str, int, bool]]:
         if tag == "br":
             text.append(" ")
         elif tag not in INLINE and text:
-            yield line()
+            end_line()
         if closing:
             for k in range(len(opened) - 1, -1, -1):
                 if opened[k][0] == tag:
-                    del opened[k:]
+                    close(k)
                     break
                 if opened[k][0] in ARTICLE and tag not in ("body", "html"):
                     break  # a stray end tag does not close an article
@@ -112,14 +136,17 @@ def text_lines(page: str) -> Iterator[tuple[str, int, bool]]:
             end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and not attributes.endswith("/"):
-            above = opened[-1] if opened else ("", False, False)
+            above = opened[-1] if opened else ("", False, False, None)
             if tag in ("p", "li") and above[0] == tag:
-                opened.pop()
-                above = opened[-1] if opened else ("", False, False)
+                close(len(opened) - 1)
+                above = opened[-1] if opened else ("", False, False, None)
             inside = above[2] or tag in ARTICLE
-            opened.append((tag, above[1] or is_furniture(tag, attributes) and not (tag == "header" and above[2]), inside))
+            found = is_furniture(tag, attributes, above[2]) and not (tag == "header" and above[2])
+            opened.append((tag, above[1] or bool(found), inside, len(lines) if found is None else None))
     if text:
-        yield line()
+        end_line()
+    close(0)
+    return lines
 
 
 def main_text(page: str | None) -> str:

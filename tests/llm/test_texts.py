@@ -105,6 +105,17 @@ def test_text_on_both_sides_of_an_advert_stays(between):
     assert pages.main_text(page) == f"{first.strip()}\n\n{second.strip()}\n\nThe end."
 
 
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_parts_of_a_text_may_have_names_of_furniture(around):
+    long = "We compare what was found with earlier work. " * 5
+    page = (f'<{around}><h2 id="related-work"><a href="#related-work">Related work</a></h2><p>{long}</p><section id="discussion"><p>{long}</p></section>'
+            f'<h2 id="search-methods">Search</h2><div class="notice">Note <a href="#">this</a> well.</div><div class="share-buttons">Share</div>'
+            f'<div class="related"><p><a href="#">Another page</a></p></div><p>End.</p></{around}>')
+    text = [long.strip(), long.strip(), "Search", "Note this well.", "End."]
+    assert pages.main_text(page).split("\n\n")[-5:] == text
+    assert around == "div" or pages.main_text(page).startswith("Related work")
+
+
 def base_spans(text):
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
