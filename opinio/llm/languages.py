@@ -17,6 +17,8 @@ ORDERS = (1, 2, 3)
 BUCKETS = 1 << 15
 #: Positions times languages that are scored at once.
 BLOCK = 1 << 22
+#: Languages whose n-grams a task counts at once.
+COUNTED = 64
 
 
 @dataclass
@@ -77,42 +79,53 @@ def log_likelihoods(texts: list[str], model: LanguageModel) -> np.ndarray:
     return scores
 
 
-def fit(docs: DataFrame, docs_per_language: int = 5000, max_languages: int = 64) -> LanguageModel:
+def fit(docs: DataFrame, docs_per_language: int = 5000) -> LanguageModel:
     """Learn from the labelled rows of ``docs`` (doc_id, text, lang).
 
-    The model rests on a bounded sample: about ``docs_per_language`` rows, the
-    same ones in every run, of each of the ``max_languages`` most frequent
-    labels. Null labels and null texts teach nothing.
+    The model knows every label, each from a bounded sample: about
+    ``docs_per_language`` rows, the same ones in every run. Null labels and
+    null texts teach nothing.
     """
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    known = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    labels = sorted(row["lang"] for row in known)
+    known = sorted(labelled.groupBy("lang").count().collect())
+    labels = [row["lang"] for row in known]
     if not labels:
         return LanguageModel([], np.zeros(0), np.zeros((BUCKETS + 1, 0), np.float32))
-    share = F.create_map(*[F.lit(x) for row in known for x in (row["lang"], min(1.0, docs_per_language / row["count"]))])
+    # An Arrow table becomes a local relation, whose size Spark knows: the texts are not shuffled for the join.
+    shares = docs.sparkSession.createDataFrame(pa.table({
+        "lang": labels, "label": pa.array(range(len(labels)), pa.int32()), "share": [min(1.0, docs_per_language / row["count"]) for row in known]}))
     place = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1_000_000)) / 1e6
-    numbers = {label: k for k, label in enumerate(labels)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(numbers), BUCKETS + 1), np.int64)
+        totals: dict[int, np.ndarray] = {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for label, total in totals.items():
+                at = np.nonzero(total[:BUCKETS])[0]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), label, np.int32)), pa.array(at.astype(np.int32)), pa.array(total[at])], ["label", "bucket", "n"])
+            totals.clear()
+
         for batch in batches:
-            frame = batch.to_pandas()
-            for lang, texts in frame.groupby("lang")["text"]:
+            for label, texts in batch.to_pandas().groupby("label")["text"]:
+                if label not in totals and len(totals) == COUNTED:
+                    yield from counted()
+                total = totals.setdefault(label, np.zeros(BUCKETS + 1, np.int64))
                 for points, ends, _ in _blocks(list(texts), BLOCK // 4):
                     for order in ORDERS:
-                        totals[numbers[lang]] += np.bincount(ngram_buckets(points, ends, order), minlength=BUCKETS + 1)
-        at = np.nonzero(totals[:, :BUCKETS])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(at[0].astype(np.int32)), pa.array(at[1].astype(np.int32)), pa.array(totals[at])], ["label", "bucket", "n"])
+                        total += np.bincount(ngram_buckets(points, ends, order), minlength=BUCKETS + 1)
+        yield from counted()
 
-    sample = labelled.where(place < F.element_at(share, F.col("lang"))).select("lang", "text")
+    sample = labelled.join(shares, "lang").where(place < F.col("share")).select("label", "text")
     sums = (sample.mapInArrow(count, "label int, bucket int, n long")
             .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.full((BUCKETS + 1, len(labels)), 0.5)
-    counts[sums["bucket"], sums["label"]] += sums["n"]
-    weights = np.log(counts / counts[:-1].sum(axis=0)).astype(np.float32)
+    weights = np.full((BUCKETS + 1, len(labels)), -np.log(BUCKETS), np.float32)
+    for label, found in sums.groupby("label"):
+        counts = np.full(BUCKETS, 0.5)
+        counts[found["bucket"]] += found["n"]
+        weights[:-1, label] = np.log(counts / counts.sum())
     weights[-1] = 0
-    prior = np.array([next(r["count"] for r in known if r["lang"] == label) for label in labels], float)
+    prior = np.array([row["count"] for row in known], float)
     return LanguageModel(labels, np.log(prior / prior.sum()), weights)
 
 
@@ -129,10 +142,11 @@ def language_of(text: Column, model: LanguageModel, spark) -> Column:
         whole = [t or "" for t in texts]
         known = np.array([bool(model.labels) and any(map(str.isalpha, t)) for t in whole], bool)
         lang, score = np.full(len(whole), UNKNOWN, object), np.zeros(len(whole))
-        if known.any():
-            found = log_likelihoods([t for t, k in zip(whole, known, strict=True) if k], model)
-            lang[known] = np.array(model.labels, object)[found.argmax(axis=1)]
-            score[known] = 1 / np.exp(found - found.max(axis=1, keepdims=True)).sum(axis=1)
+        rows, size = np.nonzero(known)[0], max(1, BLOCK // max(1, len(model.labels)))
+        for part in (rows[at:at + size] for at in range(0, len(rows), size)):
+            found = log_likelihoods([whole[k] for k in part], model)
+            lang[part] = np.array(model.labels, object)[found.argmax(axis=1)]
+            score[part] = 1 / np.exp(found - found.max(axis=1, keepdims=True)).sum(axis=1)
         return pd.DataFrame({"lang": lang, "score": score})
 
     return identify(text)

@@ -75,6 +75,15 @@ def test_languages_of_held_out_texts(spark):
     assert languages.in_known_language(docs.limit(0)).count() == 0
 
 
+def test_every_label_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(languages, "BLOCK", 700)
+    # Made-up languages of four letters each.
+    rows = [(i, "".join(chr(0x4E00 + 4 * (i % 70) + k) for k in (0, 1, 2, 3, i // 70)) * 5, f"l{i % 70}", 1) for i in range(210)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = docs.select("lang", languages.language_of(F.col("text"), languages.fit(docs), spark)["lang"].alias("found")).collect()
+    assert len(found) == 210 and all(r.lang == r.found for r in found)
+
+
 def test_a_texts_language_does_not_depend_on_its_neighbours():
     points, ends = languages._points(["abc", "de"]), [3, 5]
     alone = languages.ngram_buckets(languages._points(["de"]), languages.np.array([2]), 2)
