@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +21,10 @@ BUCKETS = 1 << 15
 BLOCK = 1 << 22
 #: Languages whose n-grams a task counts at once.
 COUNTED = 64
+NO_LETTERS = re.compile(r"[\W\d_]+")
+#: How far below the median of its language a text's mean log-likelihood may lie, and the allowance that all its n-grams share.
+MARGIN = 2.0
+SLACK = 20.0
 
 
 @dataclass
@@ -152,14 +158,58 @@ def language_of(text: Column, model: LanguageModel, spark) -> Column:
     return identify(text)
 
 
-def in_known_language(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def likelihood_of(text: Column, model: LanguageModel, spark) -> Column:
+    """Struct ``lang, fit, n`` of a text column: the likeliest language, the mean log-likelihood of its n-grams, their number.
+
+    Only letters count, in lower case, so numbers, marks and capitals do not
+    make a text look foreign. Texts without a letter are ``und``.
+    """
+    shared = spark.sparkContext.broadcast((model.labels, np.zeros(len(model.labels)), model.weights))
+
+    @F.pandas_udf("lang string, fit double, n long")
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        model = LanguageModel(*shared.value)
+        whole = [NO_LETTERS.sub(" ", (t or "").lower()).strip() for t in texts]
+        n = np.array([sum(max(0, len(t) - order + 1) for order in ORDERS) for t in whole], np.int64)
+        lang, fit = np.full(len(whole), UNKNOWN, object), np.zeros(len(whole))
+        rows, size = np.nonzero(n)[0] if model.labels else [], max(1, BLOCK // max(1, len(model.labels)))
+        for part in (rows[at:at + size] for at in range(0, len(rows), size)):
+            found = log_likelihoods([whole[k] for k in part], model)
+            lang[part] = np.array(model.labels, object)[found.argmax(axis=1)]
+            fit[part] = found.max(axis=1) / n[part]
+        return pd.DataFrame({"lang": lang, "fit": fit, "n": n})
+
+    return measure(text)
+
+
+def lowest_fits(docs: DataFrame, held_out: int = 10_000) -> dict[str, float]:
+    """For each language, the mean log-likelihood below which a text is in another one.
+
+    It rests on about ``held_out`` labelled rows, a tenth of them at most, that
+    a model of the others measures: the hundredth part that fits least, and
+    anything within ``MARGIN`` of the median, is still in the language.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    share = min(0.1, held_out / max(1, labelled.count()))
+    held = F.pmod(F.xxhash64(F.lit("held out"), "doc_id", F.length("text")), F.lit(1_000_000)) / 1e6 < share
+    found = likelihood_of(F.col("text"), fit(labelled.where(~held)), docs.sparkSession)
+    rows = labelled.where(held).select(found.alias("found")).select("found.*").where(F.col("lang") != UNKNOWN)
+    parts = rows.groupBy("lang").agg(F.percentile_approx("fit", [0.01, 0.5]).alias("fits")).collect()
+    return {row["lang"]: min(row["fits"][0], row["fits"][1] - MARGIN) for row in parts}
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages that its labelled rows teach.
 
-    Rejected are null texts, texts without a letter and texts for which no
-    language reaches ``min_score``. All columns are returned as they came.
+    Rejected are null texts, texts without a letter and texts whose n-grams are
+    too unlikely in every language. Short texts need to be less likely for
+    that, as few n-grams tell little. All columns are returned as they came.
     """
-    model = fit(docs)
-    found = language_of(F.col("text"), model, docs.sparkSession)
+    lowest = lowest_fits(docs)
+    found = likelihood_of(F.col("text"), fit(docs), docs.sparkSession)
+    # Languages without a held-out row take the most lenient bound.
+    bounds = F.from_json(F.lit(json.dumps(lowest)), "map<string,double>")
+    bound = F.coalesce(F.element_at(bounds, F.col("found.lang")), F.lit(min(lowest.values(), default=float("-inf"))))
     columns = [docs[c] for c in docs.columns]
     rows = docs.select(F.struct(*columns).alias("row"), found.alias("found"))
-    return rows.where((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= min_score)).select("row.*")
+    return rows.where((F.col("found.lang") != UNKNOWN) & (F.col("found.fit") >= bound - SLACK / F.col("found.n"))).select("row.*")

@@ -75,6 +75,17 @@ def test_languages_of_held_out_texts(spark):
     assert languages.in_known_language(docs.limit(0)).count() == 0
 
 
+def test_long_texts_in_an_unknown_language_go(spark):
+    rng = random.Random(8)
+    # Made-up languages; no row is labelled with the third.
+    syllables = {"xx": ["ba", "lo", "ki", "mu"], "yy": ["stra", "gen", "ich", "tz"], None: ["wep", "dvo", "juq", "fy"]}
+    text = lambda lang, n: " ".join("".join(rng.choice(syllables[lang]) for _ in range(3)) for _ in range(n))
+    rows = [(i, text(lang, 60), lang, 1) for i in range(60) for lang in syllables]
+    rows += [(100, text("xx", 60).upper() + "!! 12", None, 1), (101, "b", None, 1)]
+    kept = languages.in_known_language(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.lang or "") for r in kept) == sorted([(i, lang) for i in range(60) for lang in ("xx", "yy")] + [(100, ""), (101, "")])
+
+
 def test_every_label_is_learned(spark, monkeypatch):
     monkeypatch.setattr(languages, "BLOCK", 700)
     # Made-up languages of four letters each.
