@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinio.llm import bpe, counts, exact, languages, leaks, lines, pages, passages, personal, simhash
+from opinio.llm import alignment, bpe, counts, exact, languages, leaks, lines, pages, passages, personal, resampling, sharding, simhash
 from opinio.sources.tables import read_table
 
 
@@ -93,3 +93,25 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document lies in passages that occur elsewhere too, and a digest of the rest."""
     return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
+    """Shard of every document and its place there, with what one shard more would change."""
+    docs, text = read_table(spark, folder, "documents"), F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return sharding.numbered(sharding.sharded(rows, shards)).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight towards the texts of ``benchmark``, and the rank of those drawn by it."""
+    return resampling.draw(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common the matches are in all documents."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    rows = alignment.align(read_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    rows = rows.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links")
+    return alignment.with_support(rows).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
