@@ -9,9 +9,10 @@ that share a character are told apart by their decoded bytes.
 from __future__ import annotations
 
 import re
+import struct
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +24,10 @@ from opinio.session import materialize
 
 #: A blank after something else than white space.
 CUT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
-#: Characters of a text whose chunks are looked up at once.
-BLOCK = 1 << 20
+#: New chunks that are encoded together, and texts.
+TOGETHER = 200
 #: Distinct chunks, of so many characters at most, whose alignment a task remembers.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 REMEMBERED_LENGTH = 40
 #: Links that are found by broadcast: those that at least one in so many linked pairs of a document is.
 BROADCAST = 1 << 19
@@ -35,12 +36,12 @@ Groups = list[tuple[list[int], list[int]]]
 
 
 class Aligned(NamedTuple):
-    """A chunk's groups as text, its numbers of first and second tokens, groups and links, and its linked ids with their repeats."""
+    """Groups as text, the numbers of first and second tokens, groups and links, and linked ids with how often they are."""
 
     groups: str
-    counts: np.ndarray
-    links: bytes
-    repeats: bytes
+    counts: tuple[int, ...]
+    links: bytes | np.ndarray
+    repeats: bytes | np.ndarray
 
 
 def byte_of_character() -> dict[str, int]:
@@ -54,10 +55,9 @@ def piece_bytes(piece: str, is_byte: bool) -> bytes:
     return bytes([int(piece[3:5], 16)]) if is_byte else piece.replace("▁", " ").encode()
 
 
-def coarse_cuts(spans: list[tuple[int, int]]) -> dict[int, int]:
-    """Byte offsets at which a token ends and the next one begins, with the number of tokens before them."""
-    begins = [begin for begin, _ in spans[1:]] + [1 << 62]
-    return {end: k for k, ((begin, end), after) in enumerate(zip(spans, begins, strict=True), 1) if begin < end <= after}
+def clean_ends(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which tokens end between two characters: they have some of their own, and the next one begins after them."""
+    return (begins < ends) & (ends <= np.append(begins[1:], ends[-1:]))
 
 
 class Aligner:
@@ -81,29 +81,40 @@ class Aligner:
         self.second_bytes = [piece_bytes(self.second.id_to_piece(k), self.second.is_byte(k)) for k in pieces]
         self.seen: dict[str, Aligned | None] = {}
 
-    def groups(self, chunk: str) -> Groups | None:
-        """The groups of tokens of a blank and ``chunk``; None if the tokens don't spell just that."""
-        text = " " + chunk
-        data = text.encode("utf-8", "surrogatepass")
+    def groups(self, chunks: list[str]) -> list[Groups] | None:
+        """For each chunk, the groups of tokens of a blank and the chunk; None if the tokens don't spell just that."""
+        text = " " + " ".join(chunks)
+        data = text.encode()
         one = self.first.encode(text, add_special_tokens=False)
-        two = self.second.encode(chunk, return_type="proto").pieces
+        two = self.second.encode(text[1:], return_type="proto").pieces
         a, b = one.ids, [piece.id for piece in two]
         if b"".join(map(self.first_bytes.__getitem__, a)) != data or b"".join(map(self.second_bytes.__getitem__, b)) != data:
             return None
-        at = range(len(data) + 1) if len(data) == len(text) else [0, *accumulate(len(c.encode("utf-8", "surrogatepass")) for c in text)]
-        ends_a = coarse_cuts([(at[begin], at[end]) for begin, end in one.offsets])
-        # The blank before the chunk belongs to the first piece.
-        ends_b = coarse_cuts([(piece.begin + 1 if k else 0, piece.end + 1) for k, piece in enumerate(two)])
-        result, i, j = [], 0, 0
-        for cut in sorted(ends_a.keys() & ends_b.keys()):
-            result += self._refined(a[i:ends_a[cut]], b[j:ends_b[cut]])
-            i, j = ends_a[cut], ends_b[cut]
+        spans = np.fromiter(chain.from_iterable(one.offsets), np.int64, 2 * len(a)).reshape(-1, 2)
+        if len(data) > len(text):
+            points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+            spans = np.concatenate([[0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))])[spans]
+        # The blank before the text belongs to the first piece.
+        ends = 1 + np.fromiter((piece.end for piece in two), np.int64, len(b))
+        begins = 1 + np.fromiter((piece.begin for piece in two), np.int64, len(b))
+        begins[0] = 0
+        clean_a, clean_b = clean_ends(spans[:, 0], spans[:, 1]), clean_ends(begins, ends)
+        in_a, in_b = np.zeros((2, len(data) + 1), bool)
+        in_a[spans[clean_a, 1]] = in_b[ends[clean_b]] = True
+        stops_a = np.flatnonzero(clean_a & in_b[spans[:, 1]]) + 1
+        stops_b = np.flatnonzero(clean_b & in_a[ends]) + 1
+        # Only where both split a character, they may end within it together.
+        split = np.minimum(*(np.diff(np.concatenate([[0], np.cumsum(~c)])[stops], prepend=0) for c, stops in ((clean_a, stops_a), (clean_b, stops_b)))) > 0
+        borders = np.cumsum([1 + len(c) if c.isascii() else 1 + len(c.encode()) for c in chunks])
+        owners = np.searchsorted(borders, spans[stops_a - 1, 1])
+        result, i, j = [[] for _ in chunks], 0, 0
+        for owner, k, m, shared in zip(owners.tolist(), stops_a.tolist(), stops_b.tolist(), split.tolist(), strict=True):
+            result[owner] += self._refined(a[i:k], b[j:m]) if shared else [(a[i:k], b[j:m])]
+            i, j = k, m
         return result
 
     def _refined(self, a: list[int], b: list[int]) -> Groups:
-        """Groups of tokens between two coarse cuts, cut again where both end within a character."""
-        if len(a) == 1 or len(b) == 1:
-            return [(a, b)]
+        """Groups of tokens between two coarse cuts, told apart by their decoded bytes."""
         ends_a = {end: k for k, end in enumerate(accumulate(len(self.first_bytes[t]) for t in a), 1)}
         ends_b = {end: k for k, end in enumerate(accumulate(len(self.second_bytes[t]) for t in b), 1)}
         result, i, j = [], 0, 0
@@ -112,50 +123,54 @@ class Aligner:
             i, j = ends_a[cut], ends_b[cut]
         return result
 
-    def aligned(self, chunk: str) -> Aligned | None:
-        found = self.groups(chunk)
+    def aligned(self, chunks: list[str]) -> list[Aligned | None]:
+        """The alignment of each chunk; None where the tokens spell something else."""
+        found = self.groups(chunks)
         if found is None:
-            return None
-        links = Counter()
-        for a, b in found:
-            if len(a) == len(b) == 1:
-                links[a[0] << 32 | b[0]] += 1
-            else:
-                # Ids are counted first: long groups repeat few of them.
-                for x, m in Counter(a).items():
-                    for y, n in Counter(b).items():
-                        links[x << 32 | y] += m * n
-        written = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in found)
-        counts = np.array([sum(len(a) for a, _ in found), sum(len(b) for _, b in found), len(found), sum(links.values())], np.int64)
-        return Aligned(written, counts, np.array([*links], np.int64).tobytes(), np.array([*links.values()], np.int64).tobytes())
-
-    def text(self, text: str | None) -> Aligned | None:
-        """The alignment of a whole text; links are distinct and sorted. None for an empty text and one that the tokens don't spell."""
-        if not text:
-            return None
-        found, at = [], 0
-        while at < len(text):
-            end = CUT.search(text, at + BLOCK)
-            stop = end.start() if end else len(text)
-            for chunk in CUT.split(text[at:stop]):
-                known = self.seen.get(chunk, self)
-                if known is self:
-                    known = self.aligned(chunk)
-                    if len(chunk) <= REMEMBERED_LENGTH:
-                        if len(self.seen) >= REMEMBERED:
-                            self.seen.clear()
-                        self.seen[chunk] = known
-                if known is None:
-                    return None
-                found.append(known)
-            at = stop + 1
-        links = np.frombuffer(b"".join([x.links for x in found]), np.int64)
-        repeats = np.frombuffer(b"".join([x.repeats for x in found]), np.int64)
-        order = np.argsort(links, kind="stable")
-        links = links[order]
-        starts = np.flatnonzero(np.diff(links, prepend=-1))
-        return Aligned(";".join([x.groups for x in found]), np.sum([x.counts for x in found], axis=0),
-                       links[starts], np.add.reduceat(repeats[order], starts))
+            return [None] if len(chunks) == 1 else [x for chunk in chunks for x in self.aligned([chunk])]
+        return [_written(groups) for groups in found]
+
+    def texts(self, texts: list[str]) -> Iterator[Aligned | None]:
+        """The alignment of each whole text; links are distinct and sorted. None for an empty text and one that the tokens don't spell."""
+        if len(self.seen) >= REMEMBERED:
+            self.seen = {}
+        parts = [CUT.split(text) if text else [] for text in texts]
+        new = list(set().union(*parts).difference(self.seen))
+        # Where a chunk ends in white space, tokens would go on into the next one.
+        open_end = [c for c in new if not c or c[-1].isspace() or len(c) > REMEMBERED_LENGTH]
+        closed = list(set(new).difference(open_end))
+        now = {chunk: self.aligned([chunk])[0] for chunk in open_end}
+        for at in range(0, len(closed), TOGETHER):
+            some = closed[at:at + TOGETHER]
+            self.seen.update(zip(some, self.aligned(some), strict=True))
+        for chunks in parts:
+            found = [now[c] if c in now else self.seen[c] for c in chunks] if now else [*map(self.seen.__getitem__, chunks)]
+            yield _joined(found) if found and None not in found else None
+
+
+def _written(groups: Groups) -> Aligned:
+    links, repeats = [], []
+    for a, b in groups:
+        if len(a) * len(b) > 64:
+            # Ids are counted first: long groups repeat few of them.
+            found = {x << 32 | y: m * n for x, m in Counter(a).items() for y, n in Counter(b).items()}
+            links += found
+            repeats += found.values()
+        else:
+            links += [x << 32 | y for x in a for y in b]
+            repeats += [1] * (len(a) * len(b))
+    written = ";".join([f"{a[0]}|{b[0]}" if len(a) == len(b) == 1 else ",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups])
+    counts = sum([len(a) for a, _ in groups]), sum([len(b) for _, b in groups]), len(groups), sum(repeats)
+    return Aligned(written, counts, struct.pack(f"{len(links)}q", *links), struct.pack(f"{len(links)}q", *repeats))
+
+
+def _joined(found: list[Aligned]) -> Aligned:
+    groups, counts, links, repeats = zip(*found, strict=True)
+    links, repeats = (np.frombuffer(b"".join(x), np.int64) for x in (links, repeats))
+    order = np.argsort(links)
+    links = links[order]
+    starts = np.flatnonzero(np.diff(links, prepend=-1))
+    return Aligned(";".join(groups), tuple(map(sum, zip(*counts, strict=True))), links[starts], np.add.reduceat(repeats[order], starts))
 
 
 def align(docs: DataFrame, first_file: str, second_file: str) -> DataFrame:
@@ -178,13 +193,12 @@ def align(docs: DataFrame, first_file: str, second_file: str) -> DataFrame:
     @F.pandas_udf("n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, repeats array<long>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(*shared.value)
-        nothing = Aligned("", np.zeros(4, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        nothing = Aligned("", (0, 0, 0, 0), np.zeros(0, np.int64), np.zeros(0, np.int64))
         names = ["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "repeats"]
         for texts in batches:
-            # Few texts at a time, as their groups are longer than they are.
-            for at in range(0, len(texts), 500):
-                found = [aligner.text(text) or nothing for text in texts[at:at + 500]]
-                yield pd.DataFrame([(*x.counts.tolist(), x.groups, x.links, x.repeats) for x in found], columns=names)
+            for at in range(0, len(texts), TOGETHER):
+                found = (x or nothing for x in aligner.texts(list(texts[at:at + TOGETHER])))
+                yield pd.DataFrame([(*x.counts, x.groups, x.links, x.repeats) for x in found], columns=names)
 
     links = F.arrays_zip(F.col("found.pairs").alias("pair"), F.col("found.repeats").alias("n")).alias("links")
     return (docs.select("doc_id", find("text").alias("found"))

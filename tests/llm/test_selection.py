@@ -120,7 +120,7 @@ def tokenizers():
 def test_aligned_tokens(spark, tokenizers, monkeypatch, broadcast):
     """Chunks, spans and links give what whole texts, compared byte by byte, do."""
     monkeypatch.setattr(alignment, "BROADCAST", broadcast)
-    monkeypatch.setattr(alignment, "BLOCK", 30)
+    monkeypatch.setattr(alignment, "TOGETHER", 30)
     rng = random.Random(5)
     parts = ["the", "Haus", "don't", "日本", "é", "😀", "🧿", "<s>", "<|endoftext|>", "<0x41>", "\n", "\t", "  ", " ", " ", " ", "　", "12", "...", "ing", "\x00", "\x1c"]
     texts = ["".join(rng.choice(parts) for _ in range(rng.choice([1, 5, 60]))) for _ in range(150)]
