@@ -9,10 +9,10 @@ that share a character are told apart by their decoded bytes.
 from __future__ import annotations
 
 import re
-import struct
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate, chain
+from operator import sub
 from typing import NamedTuple
 
 import numpy as np
@@ -31,8 +31,8 @@ REMEMBERED = 200_000
 REMEMBERED_LENGTH = 40
 #: Links that are found by broadcast: those that at least one in so many linked pairs of a document is.
 BROADCAST = 1 << 19
-
-Groups = list[tuple[list[int], list[int]]]
+#: Links of a group that are listed one by one.
+LARGE = 1 << 12
 
 
 class Aligned(NamedTuple):
@@ -79,57 +79,89 @@ class Aligner:
         self.first_bytes = [bytes(map(byte_of.__getitem__, name)) for name in names]
         pieces = range(self.second.get_piece_size())
         self.second_bytes = [piece_bytes(self.second.id_to_piece(k), self.second.is_byte(k)) for k in pieces]
+        self.first_written = np.array([[f"{k}{mark}" for k in range(len(names))] for mark in ",|"], object)
+        self.second_written = np.array([[f"{k}{mark}" for k in pieces] for mark in ",;"], object)
         self.seen: dict[str, Aligned | None] = {}
 
-    def groups(self, chunks: list[str]) -> list[Groups] | None:
-        """For each chunk, the groups of tokens of a blank and the chunk; None if the tokens don't spell just that."""
+    def aligned(self, chunks: list[str]) -> list[Aligned | None]:
+        """The alignment of a blank and each chunk; None where the tokens spell something else."""
         text = " " + " ".join(chunks)
         data = text.encode()
         one = self.first.encode(text, add_special_tokens=False)
         two = self.second.encode(text[1:], return_type="proto").pieces
         a, b = one.ids, [piece.id for piece in two]
         if b"".join(map(self.first_bytes.__getitem__, a)) != data or b"".join(map(self.second_bytes.__getitem__, b)) != data:
-            return None
+            return [None] if len(chunks) == 1 else [x for chunk in chunks for x in self.aligned([chunk])]
         spans = np.fromiter(chain.from_iterable(one.offsets), np.int64, 2 * len(a)).reshape(-1, 2)
+        borders = np.cumsum([1 + len(chunk) for chunk in chunks])
         if len(data) > len(text):
             points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-            spans = np.concatenate([[0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))])[spans]
+            at = np.concatenate([[0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))])
+            spans, borders = at[spans], at[borders]
         # The blank before the text belongs to the first piece.
-        ends = 1 + np.fromiter((piece.end for piece in two), np.int64, len(b))
-        begins = 1 + np.fromiter((piece.begin for piece in two), np.int64, len(b))
+        ends = 1 + np.fromiter([piece.end for piece in two], np.int64, len(b))
+        begins = 1 + np.fromiter([piece.begin for piece in two], np.int64, len(b))
         begins[0] = 0
-        clean_a, clean_b = clean_ends(spans[:, 0], spans[:, 1]), clean_ends(begins, ends)
-        in_a, in_b = np.zeros((2, len(data) + 1), bool)
-        in_a[spans[clean_a, 1]] = in_b[ends[clean_b]] = True
-        stops_a = np.flatnonzero(clean_a & in_b[spans[:, 1]]) + 1
-        stops_b = np.flatnonzero(clean_b & in_a[ends]) + 1
+        stops = self._stops(a, b, spans, np.stack([begins, ends], axis=1), len(data))
+        # How many first tokens, groups and second tokens there are up to the end of each chunk.
+        upto_a = np.searchsorted(spans[:, 1], borders, "right")
+        upto = np.searchsorted(stops[0], upto_a, "right")
+        bounds = np.stack([upto_a, stops[1][upto - 1], upto])
+        return self._written(np.array(a), np.array(b), stops, bounds) or [x for chunk in chunks for x in self.aligned([chunk])]
+
+    def _stops(self, a: list[int], b: list[int], spans_a: np.ndarray, spans_b: np.ndarray, size: int) -> np.ndarray:
+        """The numbers of first and of second tokens up to the end of each group."""
+        clean_a, clean_b = clean_ends(*spans_a.T), clean_ends(*spans_b.T)
+        in_a, in_b = np.zeros((2, size + 1), bool)
+        in_a[spans_a[clean_a, 1]] = in_b[spans_b[clean_b, 1]] = True
+        stops = np.stack([np.flatnonzero(clean_a & in_b[spans_a[:, 1]]), np.flatnonzero(clean_b & in_a[spans_b[:, 1]])]) + 1
         # Only where both split a character, they may end within it together.
-        split = np.minimum(*(np.diff(np.concatenate([[0], np.cumsum(~c)])[stops], prepend=0) for c, stops in ((clean_a, stops_a), (clean_b, stops_b)))) > 0
-        borders = np.cumsum([1 + len(c) if c.isascii() else 1 + len(c.encode()) for c in chunks])
-        owners = np.searchsorted(borders, spans[stops_a - 1, 1])
-        result, i, j = [[] for _ in chunks], 0, 0
-        for owner, k, m, shared in zip(owners.tolist(), stops_a.tolist(), stops_b.tolist(), split.tolist(), strict=True):
-            result[owner] += self._refined(a[i:k], b[j:m]) if shared else [(a[i:k], b[j:m])]
-            i, j = k, m
-        return result
-
-    def _refined(self, a: list[int], b: list[int]) -> Groups:
-        """Groups of tokens between two coarse cuts, told apart by their decoded bytes."""
-        ends_a = {end: k for k, end in enumerate(accumulate(len(self.first_bytes[t]) for t in a), 1)}
-        ends_b = {end: k for k, end in enumerate(accumulate(len(self.second_bytes[t]) for t in b), 1)}
-        result, i, j = [], 0, 0
-        for cut in sorted(ends_a.keys() & ends_b.keys()):
-            result.append((a[i:ends_a[cut]], b[j:ends_b[cut]]))
-            i, j = ends_a[cut], ends_b[cut]
+        split = [np.diff(np.cumsum(~clean)[stop - 1], prepend=0) > 0 for clean, stop in zip((clean_a, clean_b), stops, strict=True)]
+        more = []
+        for k in np.flatnonzero(split[0] & split[1]):
+            (i, j), (m, n) = stops[:, k - 1].tolist() if k else (0, 0), stops[:, k].tolist()
+            inner_a = {end: x for x, end in enumerate(accumulate(len(self.first_bytes[t]) for t in a[i:m]), i + 1)}
+            inner_b = {end: x for x, end in enumerate(accumulate(len(self.second_bytes[t]) for t in b[j:n]), j + 1)}
+            more += [(inner_a[end], inner_b[end]) for end in inner_a.keys() & inner_b.keys() if inner_a[end] < m]
+        return np.sort(np.concatenate([stops, np.array(more, np.int64).reshape(-1, 2).T], axis=1), axis=1)
+
+    def _written(self, a: np.ndarray, b: np.ndarray, stops: np.ndarray, bounds: np.ndarray) -> list[Aligned] | None:
+        """The alignment of the chunks that end at ``bounds``; None if a group of several chunks is too large to be handled with them."""
+        sizes = np.diff(stops, axis=1, prepend=0)
+        products = sizes[0] * sizes[1]
+        starts = stops - sizes
+        # Tokens in the order in which they are written, each with the mark that follows it.
+        items = np.empty(len(a) + len(b), object)
+        last_a, last_b = np.zeros(len(a), int), np.zeros(len(b), int)
+        last_a[stops[0] - 1] = last_b[stops[1] - 1] = 1
+        items[np.arange(len(a)) + np.repeat(starts[1], sizes[0])] = self.first_written[last_a, a]
+        items[np.arange(len(b)) + np.repeat(stops[0], sizes[1])] = self.second_written[last_b, b]
+        items = items.tolist()
+        if products.max() > LARGE:
+            if bounds.shape[1] > 1:
+                return None
+            # Ids are counted first: long groups repeat few of them.
+            found = Counter()
+            for (i, j), (m, n) in zip(starts.T.tolist(), stops.T.tolist(), strict=True):
+                ids = Counter(b[j:n].tolist())
+                for x, times in Counter(a[i:m].tolist()).items():
+                    for y, more in ids.items():
+                        found[x << 32 | y] += times * more
+            counts = (len(a), len(b), len(products), sum(found.values()))
+            return [Aligned("".join(items)[:-1], counts, np.array([*found], np.int64).tobytes(), np.array([*found.values()], np.int64).tobytes())]
+        until = np.cumsum(products)
+        group = np.repeat(np.arange(len(products)), products)
+        first, second = np.divmod(np.arange(len(group)) - (until - products)[group], sizes[1][group])
+        links = (a[starts[0][group] + first] << 32 | b[starts[1][group] + second]).tobytes()
+        ones = np.ones(len(group), np.int64).tobytes()
+        result, before = [], (0, 0, 0, 0)
+        for now in zip(*bounds.tolist(), until[bounds[2] - 1].tolist(), strict=True):
+            counts = tuple(map(sub, now, before))
+            written = "".join(items[before[0] + before[1]:now[0] + now[1]])[:-1]
+            result.append(Aligned(written, counts, links[8 * before[3]:8 * now[3]], ones[:8 * counts[3]]))
+            before = now
         return result
 
-    def aligned(self, chunks: list[str]) -> list[Aligned | None]:
-        """The alignment of each chunk; None where the tokens spell something else."""
-        found = self.groups(chunks)
-        if found is None:
-            return [None] if len(chunks) == 1 else [x for chunk in chunks for x in self.aligned([chunk])]
-        return [_written(groups) for groups in found]
-
     def texts(self, texts: list[str]) -> Iterator[Aligned | None]:
         """The alignment of each whole text; links are distinct and sorted. None for an empty text and one that the tokens don't spell."""
         if len(self.seen) >= REMEMBERED:
@@ -148,22 +180,6 @@ class Aligner:
             yield _joined(found) if found and None not in found else None
 
 
-def _written(groups: Groups) -> Aligned:
-    links, repeats = [], []
-    for a, b in groups:
-        if len(a) * len(b) > 64:
-            # Ids are counted first: long groups repeat few of them.
-            found = {x << 32 | y: m * n for x, m in Counter(a).items() for y, n in Counter(b).items()}
-            links += found
-            repeats += found.values()
-        else:
-            links += [x << 32 | y for x in a for y in b]
-            repeats += [1] * (len(a) * len(b))
-    written = ";".join([f"{a[0]}|{b[0]}" if len(a) == len(b) == 1 else ",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups])
-    counts = sum([len(a) for a, _ in groups]), sum([len(b) for _, b in groups]), len(groups), sum(repeats)
-    return Aligned(written, counts, struct.pack(f"{len(links)}q", *links), struct.pack(f"{len(links)}q", *repeats))
-
-
 def _joined(found: list[Aligned]) -> Aligned:
     groups, counts, links, repeats = zip(*found, strict=True)
     links, repeats = (np.frombuffer(b"".join(x), np.int64) for x in (links, repeats))

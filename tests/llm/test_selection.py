@@ -116,10 +116,11 @@ def tokenizers():
     return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
 
 
-@pytest.mark.parametrize("broadcast", [1 << 19, 30])
-def test_aligned_tokens(spark, tokenizers, monkeypatch, broadcast):
+@pytest.mark.parametrize(("broadcast", "large"), [(1 << 19, 1 << 12), (30, 3)])
+def test_aligned_tokens(spark, tokenizers, monkeypatch, broadcast, large):
     """Chunks, spans and links give what whole texts, compared byte by byte, do."""
     monkeypatch.setattr(alignment, "BROADCAST", broadcast)
+    monkeypatch.setattr(alignment, "LARGE", large)
     monkeypatch.setattr(alignment, "TOGETHER", 30)
     rng = random.Random(5)
     parts = ["the", "Haus", "don't", "日本", "é", "😀", "🧿", "<s>", "<|endoftext|>", "<0x41>", "\n", "\t", "  ", " ", " ", " ", "　", "12", "...", "ing", "\x00", "\x1c"]
