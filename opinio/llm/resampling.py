@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinio.operators.indexing import dense_index
+from opinio.session import materialize
 
 BUCKETS = 10_000
-#: Frequent words whose CRC states are broadcast, of so many bytes at most, and those whose pairs are too.
-FREQUENT = 1 << 15
+#: Words that make up one in so many of all words are frequent, so there can't be more of them; their bytes at most; those whose pairs are broadcast too.
+FREQUENT = 1 << 16
 FREQUENT_BYTES = 64
 PAIRED = 1 << 10
 #: Bytes of text handled together.
@@ -135,7 +136,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def frequent_words(docs: DataFrame) -> list[bytes]:
-    """The most frequent words of ``docs`` (text), counted over all of them; the first is the most frequent."""
+    """The frequent words of ``docs`` (text), counted over all of them; the first is the most frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,9 +144,11 @@ def frequent_words(docs: DataFrame) -> list[bytes]:
                 n = np.bincount(lot.ids[lot.new], minlength=len(lot.words))
                 yield pa.RecordBatch.from_arrays([pa.array(lot.words, pa.binary()), pa.array(n, pa.int64())], ["word", "n"])
 
-    sums = _texts(docs).mapInArrow(count, "word binary, n long").where(F.octet_length("word") <= FREQUENT_BYTES)
-    found = sums.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT)
-    return [bytes(row.word) for row in found.collect()]
+    sums = _texts(docs).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    sums = materialize(sums, "word-counts")
+    total = sums.agg(F.sum("n")).first()[0] or 0
+    found = sums.where((F.octet_length("word") <= FREQUENT_BYTES) & (F.col("n") * FREQUENT >= total)).collect()
+    return [bytes(row.word) for row in sorted(found, key=lambda row: (-row.n, row.word))]
 
 
 def bucket_totals(docs: DataFrame, frequent) -> np.ndarray:
@@ -208,7 +211,8 @@ def draw(docs: DataFrame, target: DataFrame, percent: int = 25, min_words: int =
     noise = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256), 1, 8), 16, 10)
     uniform = (noise.cast("double") + 0.5) / 4294967296.0
     rows = weights(docs, target).withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
-    rows = rows.withColumn("enough", F.col("n_words") >= min_words)
+    # Stored, as sorting reads its input twice.
+    rows = materialize(rows.withColumn("enough", F.col("n_words") >= min_words), "weights")
     order = [F.desc("enough"), F.desc("score"), F.asc_nulls_last("doc_id"), "n_features", "weight"]
     placed = dense_index(rows, order, name="place", start=1)
     drawn = F.lit(percent) * placed.where("enough").count()
