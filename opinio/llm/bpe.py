@@ -31,7 +31,7 @@ MARK = b"\x01"
 #: Texts, or chunks, that are encoded together.
 TOGETHER = 200
 #: Distinct chunks whose tokens a task remembers, and as many older ones.
-REMEMBERED = 200_000
+REMEMBERED = 60_000
 
 
 class Piece(NamedTuple):
