@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from opinio.functions.text import clean_text, scale_score
 from opinio.operators.model import LinearModel
 from opinio.operators.scoring import best_label
+from opinio.session import materialize
 from opinio.sources.catalog import sentiment_table
 
 
@@ -99,8 +100,9 @@ def score_batch(backlog: DataFrame, model: LinearModel, catalog: DataFrame) -> t
 
     scores: ``(article_id, sentiment_id, confident_score_raw, confident_score_scaled)``;
     not_scored: ``(article_id, reason)`` for NULL content and unknown labels.
+    The predictions are stored once, as both results rest on them.
     """
-    best = predict_best(backlog, model, catalog)
+    best = materialize(predict_best(backlog, model, catalog), "predictions")
     matched, bad = label_to_sentiment(best, catalog)
     scores = matched.select(
         F.col("id").alias("article_id"), "sentiment_id",

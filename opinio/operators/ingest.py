@@ -6,10 +6,9 @@ high-water mark of their source, skips items already stored, appends the
 rest and finally advances each source's mark. Listing pages are read newest
 first and a chain is followed only until its first stale row.
 
-Marks are one row per source (a small dimension, broadcast). Matching a
-batch against the stored articles semi-joins the article table with the
-batch's keys (broadcast when the batch is small, a shuffle join otherwise),
-so the stored table is scanned but never shuffled for a small batch.
+Marks are one row per source (a small dimension, broadcast). A batch is
+matched with the stored posts by digests, which an ingest keeps in a table of
+their own (see ``posts``), so no stored text is read to find repeats.
 """
 
 from __future__ import annotations
@@ -19,12 +18,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opinio.operators.posts import POST_KEY, REPLY_KEY, key_digest, post_index
 from opinio.session import materialize
 from opinio.sources.catalog import DEFAULT_MARK
 from opinio.sources.html import extract_thread_replies
 
-POST_KEY = ["media_id", "url", "content", "published_at"]
-
 
 def media_marks(media: DataFrame) -> DataFrame:
     """``(media_id, mark)``: each source's last_scraped_at read as naive (UTC wall-clock) time."""
@@ -71,30 +69,37 @@ def late_items_report(items: DataFrame, media: DataFrame) -> DataFrame:
     return late.select("seq", "media_id", "published_at", "mark", lag.cast("bigint").alias("lag_seconds"))
 
 
-def ingest_items(items: DataFrame, media: DataFrame, article: DataFrame,
-                 marks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """New, valid, non-duplicate items: ``(new rows, quarantine)``.
+def fresh_items(items: DataFrame, marks: DataFrame) -> DataFrame:
+    """Items without those not newer than their source's mark, with ``reject_reason`` and ``post_key``.
 
-    new rows: ``(seq, media_id, url, content, published_at, is_analyzed)``
-    with is_analyzed false. quarantine: ``(seq, reject_reason)`` for missing
-    content or date, unknown or missing source and missing url. Items not
-    newer than their source's mark are dropped; of items with equal
-    (media_id, url, content, published_at), the smallest seq wins, and a
-    key already stored in ``article`` is skipped.
+    Rejected are missing content or date, unknown or missing source and missing url.
     """
-    marks = media_marks(media) if marks is None else marks
     tagged = validate(items).join(F.broadcast(marks), "media_id", "left")
     reason = (F.coalesce(F.col("reject_reason"),
                          F.when(F.col("media_id").isNull(), F.lit("missing media"))
                          .when(F.col("mark").isNull(), F.lit("unknown media"))
                          .when(F.col("url").isNull(), F.lit("missing url"))))
     tagged = tagged.withColumn("reject_reason", reason)
+    fresh = F.col("reject_reason").isNotNull() | (F.col("published_at") > F.col("mark"))
+    return tagged.where(fresh).select("seq", *POST_KEY, "reject_reason", key_digest(*POST_KEY).alias("post_key"))
+
+
+def ingest_items(items: DataFrame, media: DataFrame, article: DataFrame,
+                 index: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """New, valid, non-duplicate items: ``(new rows, quarantine)``.
+
+    new rows: ``(seq, media_id, url, content, published_at, is_analyzed)``
+    with is_analyzed false. quarantine: ``(seq, reject_reason)``, see
+    :func:`fresh_items`. Of items with equal (media_id, url, content,
+    published_at), the smallest seq wins, and a key already stored in
+    ``article`` is skipped; ``index`` is its ``post_index`` if there is one.
+    """
+    tagged = fresh_items(items, media_marks(media))
     quarantine = tagged.where(F.col("reject_reason").isNotNull()).select("seq", "reject_reason")
-    fresh = tagged.where(F.col("reject_reason").isNull() & (F.col("published_at") > F.col("mark")))
-    first = fresh.groupBy(*POST_KEY).agg(F.min("seq").alias("seq"))
-    known = stored_matches(first, article, POST_KEY)
-    new = first.join(known, POST_KEY, "left_anti").select(
-        "seq", *POST_KEY, F.lit(False).alias("is_analyzed"))
+    first = tagged.where(F.col("reject_reason").isNull()).groupBy("post_key").agg(
+        F.min_by(F.struct("seq", *POST_KEY), "seq").alias("first"))
+    known = stored_matches(first, post_index(article) if index is None else index, ["post_key"])
+    new = first.join(known, "post_key", "left_anti").select("first.*", F.lit(False).alias("is_analyzed"))
     return new, quarantine
 
 
@@ -161,22 +166,29 @@ def chains_per_url(rows: DataFrame) -> DataFrame:
     return rows.groupBy("url").agg(F.countDistinct("listing").alias("n_chains"))
 
 
-def crawl_replies(kept_urls: DataFrame, thread_page: DataFrame, media: DataFrame,
-                  article: DataFrame) -> tuple[DataFrame, DataFrame]:
+def crawl_replies(kept_urls: DataFrame, thread_page: DataFrame, media: DataFrame, article: DataFrame,
+                  index: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Replies of the kept thread urls that are valid, newer than the mark and not stored.
 
     Only the pages of these urls are parsed, once; a url repeated in the
-    listings yields its replies once. Returns
-    ``(new rows (page_id, pos, media_id, url, content, published_at), quarantine)``.
+    listings yields its replies once. Returns :func:`new_replies`.
     """
     pages = thread_page.join(kept_urls.select("url").distinct(), "url", "left_semi")
-    tagged = validate(materialize(extract_thread_replies(pages), "replies"))
+    return new_replies(materialize(extract_thread_replies(pages), "replies"), media, article, index)
+
+
+def new_replies(replies: DataFrame, media: DataFrame, article: DataFrame,
+                index: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(new rows (page_id, pos, media_id, url, content, published_at), quarantine)`` of parsed replies.
+
+    ``index`` is the ``post_index`` of ``article`` if there is one.
+    """
+    tagged = validate(replies).withColumn("reply_key", key_digest(*REPLY_KEY))
     quarantine = tagged.where(F.col("reject_reason").isNotNull()).select("page_id", "pos", "url", "reject_reason")
     fresh = tagged.where(F.col("reject_reason").isNull()).join(F.broadcast(media_marks(media)), "media_id").where(
         F.col("published_at") > F.col("mark"))
-    key = ["url", "content", "published_at"]
-    known = stored_matches(fresh, article, key)
-    new = fresh.join(known, key, "left_anti").select("page_id", "pos", "media_id", "url", "content", "published_at")
+    known = stored_matches(fresh, post_index(article) if index is None else index, ["reply_key"])
+    new = fresh.join(known, "reply_key", "left_anti").select("page_id", "pos", "media_id", "url", "content", "published_at")
     return new, quarantine
 
 

@@ -13,7 +13,7 @@ Run from the command line::
     python -m opinio.plans.jobs score --tables DIR --out DIR [--exclude "A,B"] [--only "C"] [--max-articles N] \\
         [--saved-model DIR]
     python -m opinio.plans.jobs train|evaluate --tables DIR --out DIR [--train-csv FILE --test-csv FILE]
-    python -m opinio.plans.jobs ingest|crawl|catalogs|series|evaluate|train|dedupe|checks|listings|tweets|synth \\
+    python -m opinio.plans.jobs ingest|crawl|crawl_stream|catalogs|series|evaluate|train|dedupe|checks|listings|tweets|synth \\
         --tables DIR --out DIR
     python -m opinio.plans.jobs delete_media --media-ids 4,7 --tables DIR --out DIR
 """
@@ -34,11 +34,13 @@ from opinio.operators import reports as R
 from opinio.operators import training as TR
 from opinio.operators.features import FeatureModel
 from opinio.operators.model import LinearModel
+from opinio.operators.posts import post_index
 from opinio.session import build_session, materialize
 from opinio.sources import catalog as C
 from opinio.sources import html as H
 from opinio.sources.files import read_labelled_posts
 from opinio.sources.tables import Tables, published_together, table_path
+from opinio.streaming import jobs as ST
 
 
 def write(df: DataFrame, folder: str, name: str, partition_by: str | None = None) -> None:
@@ -72,27 +74,54 @@ def catalogs(t: Tables, out: str) -> None:
     write(refused_products.unionByName(refused_media, allowMissingColumns=True), out, "refused_names")
 
 
+def _index(t: Tables) -> DataFrame:
+    """The digests of the stored posts: those that an earlier ingest wrote beside ``article``, or new ones."""
+    found = t.beside("article", "post_index")
+    return materialize(post_index(t.article), "post-index") if found is None else found
+
+
 def ingest(t: Tables, out: str, now=None) -> None:
     """Append new scraped items to article; quarantine rejects; then advance the marks."""
-    new, quarantine = G.ingest_items(t.scraped_item, t.media, t.article)
+    index = _index(t)
+    new, quarantine = G.ingest_items(t.scraped_item, t.media, t.article, index)
     with published_together(t.spark, out):
         write(append_articles(t.article, new, "seq", now), out, "article")
+        write(index.unionByName(post_index(new)), out, "post_index")
         write(quarantine, out, "quarantine")
         write(G.advance_marks(t.media, new), out, "media")
 
 
-def crawl(t: Tables, out: str, now=None) -> None:
-    """New listing rows -> their thread replies -> validated, fresh, not stored -> article."""
-    kept, skipped = G.take_while_new(H.extract_listing_rows(t.listing_page), G.listing_mark(t.media))
-    new, quarantine = G.crawl_replies(kept, t.thread_page, t.media, t.article)
-    new = new.withColumn("_order", F.col("page_id") * F.lit(1 << 20) + F.col("pos"))
+def _store_crawl(t: Tables, out: str, index: DataFrame, new: DataFrame, quarantine: DataFrame, skipped: DataFrame, now) -> None:
+    """Append new replies to article and write the reports; then advance the marks."""
+    new = materialize(new.withColumn("_order", F.col("page_id") * F.lit(1 << 20) + F.col("pos")), "new-replies")
     with published_together(t.spark, out):
         write(append_articles(t.article, new, "_order", now), out, "article")
+        write(index.unionByName(post_index(new)), out, "post_index")
         write(quarantine, out, "quarantine")
         write(skipped, out, "listing_skipped")
         write(G.advance_marks(t.media, new), out, "media")
 
 
+def crawl(t: Tables, out: str, now=None) -> None:
+    """New listing rows -> their thread replies -> validated, fresh, not stored -> article."""
+    index = _index(t)
+    kept, skipped = G.take_while_new(H.extract_listing_rows(t.listing_page), G.listing_mark(t.media))
+    new, quarantine = G.crawl_replies(kept, t.thread_page, t.media, t.article, index)
+    _store_crawl(t, out, index, new, quarantine, skipped, now)
+
+
+def crawl_stream(t: Tables, out: str, now=None, progress: str | None = None) -> None:
+    """As ``crawl``, but over pages that still arrive, in any order.
+
+    The folder ``progress`` holds the rows of the pages parsed so far. After a
+    stop, run it again with that folder and a new ``out``: only pages that were
+    not parsed yet are read. The next crawl takes a new one.
+    """
+    index, progress = _index(t), progress or f"{out.rstrip('/')}/parsed"
+    ST.parse_pages(t.stream("listing_page"), t.stream("thread_page"), progress)
+    _store_crawl(t, out, index, *ST.crawled(t.spark, progress, t.media, t.article, index), now)
+
+
 def score(t: Tables, out: str, model_kind: str = "centroid", exclude: str = "", only: str = "",
           max_articles: int | None = None, now=None, saved_model: str | None = None) -> None:
     """Score the backlog, append new scores, flag scored articles analysed, report the rest.
@@ -107,8 +136,7 @@ def score(t: Tables, out: str, model_kind: str = "centroid", exclude: str = "",
         model = fm.centroid_model() if model_kind == "centroid" else TR.train_linear_svm(fm)
     rows = B.backlog_limit(B.backlog_filtered(t.article, t.media, exclude, only), max_articles)
     scores, not_scored = B.score_batch(rows, model, t.product_catalog)
-    # Written once, as each of the tables below needs the scores.
-    kept, refused = B.append_article_sentiment(materialize(scores, "scores"), t.article_sentiment)
+    kept, refused = B.append_article_sentiment(scores, t.article_sentiment)
     numbered = I.surrogate_ids(kept, t.article_sentiment, order="article_id").withColumnRenamed("new_id", "id")
     ts = _now(now)
     stored = t.article_sentiment.unionByName(
@@ -194,7 +222,7 @@ def synth(t: Tables, out: str, per_media: int = 100, seed: int = 0) -> None:
     write(numbered.withColumnRenamed("new_id", "id").drop("_o"), out, "article_sentiment")
 
 
-JOBS = {"catalogs": catalogs, "ingest": ingest, "crawl": crawl, "score": score, "series": series,
+JOBS = {"catalogs": catalogs, "ingest": ingest, "crawl": crawl, "crawl_stream": crawl_stream, "score": score, "series": series,
         "evaluate": evaluate, "train": train, "dedupe": dedupe, "checks": checks, "listings": listings,
         "tweets": tweets, "synth": synth}
 
@@ -205,6 +233,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--previous", action="append", default=[], help="fallback folders for missing tables")
     parser.add_argument("--out", required=True, help="folder for new snapshots and reports")
+    parser.add_argument("--progress", default=None, help="folder with the parsed pages of a stopped run (crawl_stream)")
     parser.add_argument("--master", default=None)
     parser.add_argument("--exclude", default="")
     parser.add_argument("--only", default="")
@@ -230,6 +259,8 @@ def main(argv: list[str] | None = None) -> None:
         train(t, args.out, posts)
     elif args.job == "delete_media":
         delete_media(t, args.out, [int(x) for x in args.media_ids.split(",") if x.strip()])
+    elif args.job == "crawl_stream":
+        crawl_stream(t, args.out, dt.datetime.now(dt.timezone.utc), args.progress)
     elif args.job in ("ingest", "crawl"):
         JOBS[args.job](t, args.out, dt.datetime.now(dt.timezone.utc))
     else:

@@ -22,7 +22,7 @@ from opinio.operators import reports as R
 from opinio.operators import scoring as S
 from opinio.sources import catalog as C
 from opinio.sources import html as H
-from opinio.sources.tables import is_folder, table_path, Tables
+from opinio.sources.tables import Tables
 from opinio.operators import ingest as G
 from opinio.operators import integrity as I
 from opinio.operators import synth as SY
@@ -551,32 +551,31 @@ def analyzer_interface(spark, folder):
 
 # ------------------------------------------------------------------ streams
 
-def _stream_of(spark, folder, name):
-    """A table of ``folder`` read as a file stream: all part files of a folder, or the one file of that name."""
-    path = table_path(folder, name)
-    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", 1)
-    if is_folder(spark, path):
-        return stream.parquet(path)
-    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-
-
 def stream_ingest_items(spark, folder):
     t = _t(spark, folder)
     out = fresh_path(spark, "stream-ingest")
-    ST.stream_ingest_items(_stream_of(spark, folder, "scraped_item"), t.media, t.article, out, out + "/_checkpoint")
-    return ST.read_output(spark, out + "/articles", ST.INGEST_SCHEMA)
+    ST.stream_ingest_items(t.stream("scraped_item"), t.media, t.article, out, out + "/_checkpoint")
+    return ST.ingested(spark, out)
 
 
 def stream_dedupe_items(spark, folder):
     out = fresh_path(spark, "stream-dedupe")
-    ST.stream_dedupe_items(_stream_of(spark, folder, "scraped_item"), out + "/rows", out + "/_checkpoint")
-    return ST.read_output(spark, out + "/rows", ST.DEDUPE_SCHEMA)
+    ST.stream_dedupe_items(_t(spark, folder).stream("scraped_item"), out + "/rows", out + "/_checkpoint")
+    return ST.deduped(spark, out + "/rows")
+
+
+def stream_crawl_ingest(spark, folder):
+    """The new replies of a crawl whose listing and thread pages arrive as streams."""
+    t = _t(spark, folder)
+    out = fresh_path(spark, "stream-crawl")
+    ST.parse_pages(t.stream("listing_page"), t.stream("thread_page"), out)
+    return ST.crawled(spark, out, t.media, t.article)[0]
 
 
 def stream_score_backlog(spark, folder):
     t = _t(spark, folder)
     out = fresh_path(spark, "stream-score")
-    ST.stream_score_backlog(_stream_of(spark, folder, "article"), _centroid_model(t), t.product_catalog,
+    ST.stream_score_backlog(t.stream("article"), _centroid_model(t), t.product_catalog,
                             t.article_sentiment, out, out + "/_checkpoint")
     return ST.read_output(spark, out + "/scores", ST.SCORE_SCHEMA)
 
@@ -584,6 +583,6 @@ def stream_score_backlog(spark, folder):
 def stream_timeseries(spark, folder):
     t = _t(spark, folder)
     out = fresh_path(spark, "stream-series")
-    ST.stream_timeseries(_stream_of(spark, folder, "article_sentiment"), t.article, t.media, t.product_catalog,
+    ST.stream_timeseries(t.stream("article_sentiment"), t.article, t.media, t.product_catalog,
                          out, out + "/_checkpoint")
     return ST.current_series(spark, out)

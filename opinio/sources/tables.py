@@ -81,11 +81,29 @@ class Tables:
         self.folder = folder
         self.folders = (folder, *fallbacks)
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in TABLES:
-            raise AttributeError(name)
+    def folder_of(self, name: str) -> str:
+        """The folder that a table is read from."""
         if len(self.folders) > 1:
             for f in self.folders:
                 if path_exists(self.spark, table_path(f, name)) and not path_exists(self.spark, f"{f.rstrip('/')}/{UNFINISHED}"):
-                    return read_table(self.spark, f, name)
-        return read_table(self.spark, self.folder, name)
+                    return f
+        return self.folder
+
+    def beside(self, name: str, other: str) -> DataFrame | None:
+        """The table ``other`` that was written together with the current ``name``, or None."""
+        folder = self.folder_of(name)
+        return read_table(self.spark, folder, other) if path_exists(self.spark, table_path(folder, other)) else None
+
+    def stream(self, name: str, files_per_batch: int = 1) -> DataFrame:
+        """A table as a stream of its files: all those of a folder, or the one file of that name."""
+        folder = self.folder_of(name)
+        path = table_path(folder, name)
+        stream = self.spark.readStream.schema(self.spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+        if is_folder(self.spark, path):
+            return stream.parquet(path)
+        return stream.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLES:
+            raise AttributeError(name)
+        return read_table(self.spark, self.folder_of(name), name)

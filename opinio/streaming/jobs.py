@@ -1,15 +1,12 @@
 """Structured Streaming versions of the incremental jobs.
 
 Each job reads its input table as a stream (a file source, so new files are
-picked up as they land) and processes every micro-batch with
-``foreachBatch``, reusing the batch operators. Progress lives in the
-streaming checkpoint; every batch writes its output under
-``<output>/batch_id=<n>`` with overwrite, so a batch replayed after a failure
-replaces its own partial output instead of adding a second copy. State that
-decides later batches (keys already seen, scores already stored) is the
-union of the base table and the outputs of earlier batches, read with
-partition pruning on ``batch_id``; batch outputs are only ever written to a
-folder no running step reads.
+picked up as they land). Progress lies in the streaming checkpoint; every
+batch writes its output under ``<output>/batch_id=<n>`` with overwrite, so a
+batch replayed after a failure replaces its own partial output instead of
+adding a second copy. What decides about later items, such as the lowest
+number that a post has had so far, lies in Spark's state store (see
+``state``), so ingest and de-duplication never read what they wrote before.
 
 With ``availableNow`` a run processes everything present and stops, which
 is how a scheduled incremental job runs; the same code runs continuously
@@ -28,7 +25,11 @@ from opinio.operators import backlog as B
 from opinio.operators import ingest as I
 from opinio.operators import reports as R
 from opinio.operators.model import LinearModel
+from opinio.operators.posts import REPLY_KEY, key_digest, post_index
+from opinio.session import materialize
 from opinio.sources.catalog import local_dimension
+from opinio.sources.html import extract_listing_rows, extract_thread_replies
+from opinio.streaming.state import lowest, lowest_so_far
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -59,10 +60,10 @@ def read_output(spark: SparkSession, out: str, schema: str) -> DataFrame:
 
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-                  max_wait_seconds: int | None = None) -> StreamingQuery:
+                  max_wait_seconds: int | None = None, mode: str = "append") -> StreamingQuery:
     """Process everything available in ``stream`` with ``process`` and stop."""
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+             .outputMode(mode).trigger(availableNow=True).start())
     query.awaitTermination(max_wait_seconds)
     return query
 
@@ -71,64 +72,93 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
 
 INGEST_SCHEMA = ("seq bigint, media_id bigint, url string, content string, published_at timestamp_ntz, "
                  "is_analyzed boolean")
-QUARANTINE_SCHEMA = "seq bigint, reject_reason string"
 
 
 def stream_ingest_items(items: DataFrame, media: DataFrame, article: DataFrame, out: str,
                         checkpoint: str) -> StreamingQuery:
-    """Ingest a stream of scraped items; the end state equals the batch ingest of all items.
-
-    Writes ``<out>/articles`` (new rows), ``<out>/quarantine`` (rejected
-    items with reason) and ``<out>/marks`` (media snapshot with advanced
-    marks, one per completed batch). Staleness uses the marks at the start
-    of the run; duplicates against earlier batches are skipped like
-    duplicates against the stored table. Items must arrive in ``seq`` order
-    across batches for the first ``seq`` of a repeated item to win.
+    """Ingest a stream of scraped items, in any order; the end state equals the batch ingest of all items.
+
+    Writes ``<out>/articles`` (new rows; :func:`ingested` gives those that
+    stand), ``<out>/quarantine`` (rejected items with reason) and
+    ``<out>/marks`` (media snapshot with advanced marks, one per completed
+    batch). Staleness uses the marks at the start of the run. The digests of
+    the posts stored by then are taken once.
     """
     spark = media.sparkSession
-    marks = local_dimension(I.media_marks(media))
     start_media = local_dimension(media)
-    stored = article.select(*I.POST_KEY)
+    index = materialize(post_index(article).select("post_key"), "post-index")
+    # Rejected items have no repeats to look for: each one is its own.
+    key = F.when(F.col("reject_reason").isNull(), F.col("post_key")).otherwise(F.col("seq").cast("string"))
+    tagged = I.fresh_items(items, local_dimension(I.media_marks(media))).withColumn("post_key", key)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        earlier = earlier_batches(spark, f"{out}/articles", batch_id, INGEST_SCHEMA)
-        known = stored.unionByName(earlier.select(*I.POST_KEY))
-        new, quarantine = I.ingest_items(batch, media, known, marks)
-        write_batch(new, f"{out}/articles", batch_id)
-        write_batch(quarantine, f"{out}/quarantine", batch_id)
-        done = earlier_batches(spark, f"{out}/articles", batch_id + 1, INGEST_SCHEMA)
-        write_batch(I.advance_marks(start_media, done), f"{out}/marks", batch_id)
+        write_batch(batch, f"{out}/items", batch_id)
+        rows = spark.read.parquet(f"{out}/items/batch_id={batch_id}")
+        known = I.stored_matches(rows, index, ["post_key"])
+        new = rows.where("reject_reason is null").join(known, "post_key", "left_anti")
+        write_batch(new.drop("reject_reason").withColumn("is_analyzed", F.lit(False)), f"{out}/articles", batch_id)
+        write_batch(rows.where("reject_reason is not null").select("seq", "reject_reason"), f"{out}/quarantine", batch_id)
+        before = spark.read.parquet(f"{out}/marks/batch_id={batch_id - 1}") if batch_id else start_media
+        new = spark.read.parquet(f"{out}/articles/batch_id={batch_id}")
+        write_batch(I.advance_marks(before, new), f"{out}/marks", batch_id)
+
+    return run_available(lowest_so_far(tagged, "post_key", "seq"), process, checkpoint, mode="update")
 
-    return run_available(items, process, checkpoint)
+
+def ingested(spark: SparkSession, out: str) -> DataFrame:
+    """The new articles of :func:`stream_ingest_items` so far, each post by its smallest seq."""
+    return lowest(read_output(spark, f"{out}/articles", f"{INGEST_SCHEMA}, post_key string"), "post_key", "seq")
 
 
 # ---------------------------------------------------------------- dedupe
 
 DEDUPE_SCHEMA = "seq bigint, url string, content string, published_at timestamp_ntz, media_id bigint"
-DEDUPE_KEY = ["url", "content", "published_at"]
 
 
 def stream_dedupe_items(items: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Drop re-emitted items: per (url, content, published_at) the smallest seq wins.
+    """Drop re-emitted items: per (url, content, published_at) the smallest seq wins, in any order of arrival.
 
-    Rows with NULL url pass through. Within a batch the key is grouped with
-    ``min_by(seq)``; keys seen in earlier batches (the state: earlier
-    outputs) are anti-joined. NULLs in content or published_at compare equal.
+    Rows with NULL url pass through; NULLs in content or published_at compare
+    equal. An item goes to ``out`` if its seq is the smallest of its key up to
+    then; :func:`deduped` gives those that stand.
     """
-    spark = items.sparkSession
+    key = F.when(F.col("url").isNull(), F.col("seq").cast("string")).otherwise(key_digest(*REPLY_KEY))
+    rows = items.select("seq", "url", "content", "published_at", "media_id", key.alias("post_key"))
+    return run_available(lowest_so_far(rows, "post_key", "seq"), lambda batch, n: write_batch(batch, out, n), checkpoint, mode="update")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("seq", "url", "content", "published_at", "media_id")
-        passed = rows.where(F.col("url").isNull())
-        keyed = rows.where(F.col("url").isNotNull())
-        first = keyed.groupBy(*DEDUPE_KEY).agg(F.min_by(F.struct("seq", "media_id"), F.col("seq")).alias("r"))
-        first = first.select(F.col("r.seq").alias("seq"), *DEDUPE_KEY, F.col("r.media_id").alias("media_id"))
-        seen = earlier_batches(spark, out, batch_id, DEDUPE_SCHEMA).where(F.col("url").isNotNull())
-        cond = [first[k].eqNullSafe(seen[k]) for k in DEDUPE_KEY]
-        fresh = first.join(seen.select(*DEDUPE_KEY), cond, "left_anti")
-        write_batch(fresh.unionByName(passed), out, batch_id)
 
-    return run_available(items, process, checkpoint)
+def deduped(spark: SparkSession, out: str) -> DataFrame:
+    """The items that :func:`stream_dedupe_items` has kept so far."""
+    return lowest(read_output(spark, out, f"{DEDUPE_SCHEMA}, post_key string"), "post_key", "seq")
+
+
+# ---------------------------------------------------------------- crawl
+
+LISTING_SCHEMA = "page_id bigint, listing bigint, page_no int, pos int, url string, date_text string, last_activity timestamp_ntz"
+REPLY_SCHEMA = "page_id bigint, media_id bigint, url string, pos int, author string, content string, published_at timestamp_ntz"
+
+
+def parse_pages(listing_pages: DataFrame, thread_pages: DataFrame, out: str) -> None:
+    """Parse streams of fetched pages, each page once, in any order of arrival.
+
+    A later page may hold the row at which a listing chain stops, or lead to a
+    thread that came before it. So the rows of all pages are kept, and
+    :func:`crawled` decides about them once the pages are there.
+    """
+    for pages, parse, name in ((listing_pages, extract_listing_rows, "listing_rows"), (thread_pages, extract_thread_replies, "replies")):
+        run_available(pages, lambda batch, n, parse=parse, name=name: write_batch(parse(batch), f"{out}/{name}", n), f"{out}/_{name}")
+
+
+def crawled(spark: SparkSession, out: str, media: DataFrame, article: DataFrame,
+            index: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(new replies, quarantine, skipped listing rows)`` of the pages that :func:`parse_pages` parsed, as in a batch crawl.
+
+    ``media`` and ``article`` are those from before the crawl; ``index`` is
+    the ``post_index`` of ``article`` if there is one.
+    """
+    kept, skipped = I.take_while_new(read_output(spark, f"{out}/listing_rows", LISTING_SCHEMA), I.listing_mark(media))
+    replies = read_output(spark, f"{out}/replies", REPLY_SCHEMA).join(kept.select("url").distinct(), "url", "left_semi")
+    return *I.new_replies(replies, media, article, index), skipped
 
 
 # ---------------------------------------------------------------- scoring
@@ -142,22 +172,20 @@ def stream_score_backlog(articles: DataFrame, model: LinearModel, catalog: DataF
 
     Writes ``<out>/scores`` (stored rows), ``<out>/analysed`` (ids flagged
     analysed) and ``<out>/not_scored`` (articles left in the backlog with a
-    reason). A pair already stored, in the base table or by an earlier
-    batch, is refused like in the batch job.
+    reason). An article that arrives again is not scored again, and a pair
+    stored before the run is refused like in the batch job.
     """
-    spark = articles.sparkSession
     base = stored_scores.select("article_id", "sentiment_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        backlog = B.scan_backlog(batch)
-        scores, not_scored = B.score_batch(backlog, model, catalog)
-        earlier = earlier_batches(spark, f"{out}/scores", batch_id, SCORE_SCHEMA)
-        kept, _ = B.append_article_sentiment(scores, base.unionByName(earlier.select("article_id", "sentiment_id")))
+        scores, not_scored = B.score_batch(materialize(batch, "arrived"), model, catalog)
+        kept, _ = B.append_article_sentiment(scores, base)
         write_batch(kept, f"{out}/scores", batch_id)
         write_batch(kept.select(F.col("article_id").alias("id")).distinct(), f"{out}/analysed", batch_id)
         write_batch(not_scored, f"{out}/not_scored", batch_id)
 
-    return run_available(articles, process, checkpoint)
+    backlog = B.scan_backlog(articles).select("id", "content", F.col("id").cast("string").alias("article"))
+    return run_available(lowest_so_far(backlog, "article", "id"), process, checkpoint, mode="update")
 
 
 # ---------------------------------------------------------------- series

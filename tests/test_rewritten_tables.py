@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from opinio.operators.ingest import stored_matches
 from opinio.plans import queries as Q
+from opinio.sources.tables import Tables
 from opinio.sources.catalog import sentiment_table
 from opinio.sources.export import CSV_READ, CSV_WRITE
 from opinio.sources.tweets import approx_daily_authors, tweet_day
@@ -26,7 +27,7 @@ def test_streams_read_folders_like_single_files(spark, data_dir):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     items = spark.read.parquet(f"{data_dir}/sf0.001/scraped_item.parquet")
     items.repartitionByRange(3, "seq").write.parquet(f"{folder}/scraped_item.parquet")
-    parts, whole = (Q._stream_of(spark, f, "scraped_item") for f in (folder, f"{data_dir}/sf0.001"))
+    parts, whole = (Tables(spark, f).stream("scraped_item") for f in (folder, f"{data_dir}/sf0.001"))
     assert parts.schema == whole.schema
     assert Q.stream_dedupe_items(spark, folder).count() == Q.stream_dedupe_items(spark, f"{data_dir}/sf0.001").count() > 0
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from compare import spark_rows
 from opinio.operators import ingest as G
 from opinio.plans import queries as Q
@@ -41,9 +45,58 @@ def test_stream_ingest_equals_batch_after_restart(spark, data_dir):
     # A second run of the same query picks up where the first stopped.
     _split_into_files(spark, items.where("seq > 400"), src, "scraped_item_late", 2, "seq")
     ST.stream_ingest_items(_stream(spark, src, "scraped_item", items.schema), media, article, out, out + "/ckpt")
-    got = ST.read_output(spark, out + "/articles", ST.INGEST_SCHEMA)
+    got = ST.ingested(spark, out)
     want = G.ingest_items(items, media, article)[0]
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
+    marks = spark.read.parquet(f"{out}/marks").groupBy("id").agg(F.max("last_scraped_at").alias("last_scraped_at"))
+    assert spark_rows(marks) == spark_rows(G.advance_marks(media, want).select("id", "last_scraped_at"))
+
+
+def _append(spark, folder, rows, schema):
+    """One more file of a stream's input."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_smallest_seq_wins_in_any_order_and_after_a_restart(spark, tmp_path):
+    day = dt.datetime(2024, 5, 1, 0, 0, 0, 7)
+    row = lambda seq, url="u", content="x", day=day: (seq, url, content, day, 1)
+    batches = [[row(9), row(12), row(30, None), row(31, None)], [row(5), row(7), row(40, content=None)], [row(8), row(33, content=None)],
+               [row(20, day=day.replace(microsecond=8)), row(21, day=None), row(2)]]
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for rows in batches:
+        _append(spark, source, rows, ST.DEDUPE_SCHEMA)
+        stream = spark.readStream.schema(ST.DEDUPE_SCHEMA).parquet(source)
+        ST.stream_dedupe_items(stream, out, str(tmp_path / "checkpoint"))
+    assert sorted(r.seq for r in ST.deduped(spark, out).collect()) == [2, 20, 21, 30, 31, 33]
+    # A batch writes no more than its own rows.
+    assert spark.read.parquet(f"{out}/batch_id=2").count() == 1
+
+
+def test_streamed_ingest_takes_items_in_any_order(spark, tmp_path):
+    day = dt.datetime(2024, 5, 1)
+    items = "seq bigint, url string, content string, published_at timestamp_ntz, media_id bigint"
+    media = spark.createDataFrame([(1, dt.datetime(2024, 1, 1))], "id bigint, last_scraped_at timestamp")
+    article = spark.createDataFrame([(1, "u", "stored", day)], "media_id bigint, url string, content string, published_at timestamp_ntz")
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for rows in ([(9, "u", "x", day, 1), (8, "u", "stored", day, 1)], [(4, "u", "x", day, 1), (3, "u", None, day, 1), (2, "u", "x", dt.datetime(2023, 1, 1), 1)]):
+        _append(spark, source, rows, items)
+        ST.stream_ingest_items(spark.readStream.schema(items).parquet(source), media, article, out, str(tmp_path / "checkpoint"))
+    assert [(r.seq, r.content, r.is_analyzed) for r in ST.ingested(spark, out).collect()] == [(4, "x", False)]
+    assert [tuple(r)[:2] for r in spark.read.parquet(f"{out}/quarantine").collect()] == [(3, "missing content")]
+
+
+@pytest.mark.parametrize("order", ["page_id", "fetched_at"])
+def test_streamed_crawl_equals_batch(spark, data_dir, tmp_path, order):
+    """Pages arrive in unrelated orders, over two runs."""
+    sf = os.path.join(data_dir, "sf0.01")
+    t = Q._t(spark, sf)
+    source, out = {n: str(tmp_path / n) for n in ("listing_page", "thread_page")}, str(tmp_path / "out")
+    pages = {n: getattr(t, n).orderBy(F.desc(order)).collect() for n in source}
+    for half in (0, 1):
+        for name, rows in pages.items():
+            _append(spark, source[name], rows[half::2], getattr(t, name).schema)
+        ST.parse_pages(*[spark.readStream.schema(getattr(t, n).schema).parquet(source[n]) for n in source], out)
+    assert spark_rows(ST.crawled(spark, out, t.media, t.article)[0]) == spark_rows(Q.crawl_ingest_articles(spark, sf))
 
 
 def test_stream_dedupe_equals_batch(spark, data_dir):
@@ -53,7 +106,7 @@ def test_stream_dedupe_equals_batch(spark, data_dir):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _split_into_files(spark, items, src, "scraped_item", 4, "seq")
     ST.stream_dedupe_items(_stream(spark, src, "scraped_item", items.schema), out + "/rows", out + "/ckpt")
-    got = ST.read_output(spark, out + "/rows", ST.DEDUPE_SCHEMA)
+    got = ST.deduped(spark, out + "/rows")
     items.createOrReplaceTempView("items_all")
     want = spark.sql("""
         SELECT seq, url, content, published_at, media_id FROM items_all
