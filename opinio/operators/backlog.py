@@ -155,3 +155,20 @@ def mark_analysed(article: DataFrame, kept: DataFrame, now=None) -> DataFrame:
         else:
             cols.append(F.col(c))
     return joined.select(*cols)
+
+
+def rescore(article: DataFrame, stored: DataFrame, model: LinearModel, catalog: DataFrame) -> DataFrame:
+    """New scores of all analysed articles with content, beside what is stored for them.
+
+    ``(article_id, old_sentiment_ids, sentiment_id, confident_score_raw,
+    confident_score_scaled, changed)``; ``changed`` is false where exactly the
+    new sentiment was stored.
+    """
+    rows = article.where(F.col("is_analyzed") & F.col("content").isNotNull())
+    new, _ = score_batch(rows, model, catalog)
+    # An article has no more distinct sentiments than the catalog.
+    old = stored.groupBy("article_id").agg(F.sort_array(F.collect_set("sentiment_id")).alias("old_sentiment_ids"))
+    ids = F.coalesce("old_sentiment_ids", F.array().cast("array<bigint>"))
+    return new.join(old, "article_id", "left").select(
+        "article_id", ids.alias("old_sentiment_ids"), "sentiment_id", "confident_score_raw", "confident_score_scaled",
+        (ids != F.array("sentiment_id")).alias("changed"))

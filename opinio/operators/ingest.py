@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from opinio.operators.posts import POST_KEY, REPLY_KEY, key_digest, post_index
 from opinio.session import materialize
 from opinio.sources.catalog import DEFAULT_MARK
-from opinio.sources.html import extract_thread_replies
+from opinio.sources.html import extract_thread_replies, extract_thread_starters
 
 
 def media_marks(media: DataFrame) -> DataFrame:
@@ -192,6 +192,23 @@ def new_replies(replies: DataFrame, media: DataFrame, article: DataFrame,
     return new, quarantine
 
 
+def missing_starters(thread_page: DataFrame, article: DataFrame, index: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Opening posts that are not stored yet: ``(page_id, media_id, url, author, content, published_at)``, and a quarantine.
+
+    Marks don't apply, as a crawl leaves opening posts out whatever their age.
+    Of equal ones, the one with the smallest page_id stays. ``index`` is the
+    ``post_index`` of ``article`` if there is one.
+    """
+    tagged = materialize(validate(extract_thread_starters(thread_page)), "starters")
+    quarantine = tagged.where(F.col("reject_reason").isNotNull()).select("page_id", "url", "reject_reason")
+    columns = ["page_id", "media_id", "url", "author", "content", "published_at"]
+    valid = tagged.where(F.col("reject_reason").isNull()).select(
+        *columns, key_digest(*POST_KEY).alias("post_key"), key_digest(*REPLY_KEY).alias("reply_key"))
+    first = valid.groupBy("post_key", "reply_key").agg(F.min_by(F.struct(*columns), "page_id").alias("first"))
+    known = stored_matches(first, post_index(article) if index is None else index, ["reply_key"])
+    return first.join(known, "reply_key", "left_anti").select("first.*"), quarantine
+
+
 def rejected_rows(listing: DataFrame, replies: DataFrame, items: DataFrame, posts: DataFrame) -> DataFrame:
     """``(source, row_id, pos, reason)`` of every input row that no job can use, with the first reason that applies.
 

@@ -15,6 +15,8 @@ Run from the command line::
     python -m opinio.plans.jobs train|evaluate --tables DIR --out DIR [--train-csv FILE --test-csv FILE]
     python -m opinio.plans.jobs ingest|crawl|crawl_stream|catalogs|series|evaluate|train|dedupe|checks|listings|tweets|synth \\
         --tables DIR --out DIR
+    python -m opinio.plans.jobs crawl_to_chart|rescore|backfill_starters --tables DIR --out DIR [--saved-model DIR]
+    python -m opinio.plans.jobs setup --tables DIR --out DIR --products-json FILE --media-json FILE
     python -m opinio.plans.jobs delete_media --media-ids 4,7 --tables DIR --out DIR
 """
 
@@ -38,8 +40,8 @@ from opinio.operators.posts import post_index
 from opinio.session import build_session, materialize
 from opinio.sources import catalog as C
 from opinio.sources import html as H
-from opinio.sources.files import read_labelled_posts
-from opinio.sources.tables import Tables, published_together, table_path
+from opinio.sources.files import load_catalogs, read_labelled_posts
+from opinio.sources.tables import Tables, is_unfinished, path_exists, published_together, table_path
 from opinio.streaming import jobs as ST
 
 
@@ -64,6 +66,14 @@ def append_articles(article: DataFrame, new_rows: DataFrame, order: str, now=Non
     return article.unionByName(added, allowMissingColumns=True)
 
 
+def setup(spark: SparkSession, out: str, products: str, media: str) -> None:
+    """Product, sentiment and media tables of a new system from its two JSON catalog documents, with refused entries."""
+    tables = load_catalogs(spark, products, media)
+    with published_together(spark, out):
+        for name, df in tables.items():
+            write(df, out, "refused_names" if name == "refused" else name)
+
+
 def catalogs(t: Tables, out: str) -> None:
     """Product, sentiment and media tables from the raw catalogs, with refused duplicates."""
     product, refused_products = C.load_product_catalog(t.product_catalog)
@@ -122,6 +132,32 @@ def crawl_stream(t: Tables, out: str, now=None, progress: str | None = None) ->
     _store_crawl(t, out, index, *ST.crawled(t.spark, progress, t.media, t.article, index), now)
 
 
+def backfill_starters(t: Tables, out: str, now=None) -> None:
+    """Append the opening posts of all threads, which a crawl leaves out, to article; quarantine rejects."""
+    index = _index(t)
+    new, quarantine = G.missing_starters(t.thread_page, t.article, index)
+    new = materialize(new, "starters")
+    with published_together(t.spark, out):
+        write(append_articles(t.article, new, "page_id", now), out, "article")
+        write(index.unionByName(post_index(new)), out, "post_index")
+        write(quarantine, out, "quarantine")
+
+
+def _model(t: Tables, saved_model: str | None, kind: str = "centroid") -> LinearModel:
+    """The model in the folder ``saved_model``, or one fitted to the labelled posts."""
+    if saved_model:
+        return LinearModel.load(t.spark, saved_model)
+    fm = FeatureModel(t.labelled_post, t.product_catalog)
+    return fm.centroid_model() if kind == "centroid" else TR.train_linear_svm(fm)
+
+
+def _with_scores(scores: DataFrame, numbered_by: DataFrame, new: DataFrame, now) -> DataFrame:
+    """``scores`` plus new ones, with ids after the largest of ``numbered_by``."""
+    numbered, ts = I.surrogate_ids(new, numbered_by, order="article_id").withColumnRenamed("new_id", "id"), _now(now)
+    return scores.unionByName(numbered.select(
+        "id", "article_id", "sentiment_id", "confident_score_raw", "confident_score_scaled", ts.alias("inserted_at"), ts.alias("updated_at")))
+
+
 def score(t: Tables, out: str, model_kind: str = "centroid", exclude: str = "", only: str = "",
           max_articles: int | None = None, now=None, saved_model: str | None = None) -> None:
     """Score the backlog, append new scores, flag scored articles analysed, report the rest.
@@ -129,25 +165,55 @@ def score(t: Tables, out: str, model_kind: str = "centroid", exclude: str = "",
     ``saved_model`` is the folder of a model that ``train`` saved; without it
     a model is fitted first.
     """
-    if saved_model:
-        model = LinearModel.load(t.spark, saved_model)
-    else:
-        fm = FeatureModel(t.labelled_post, t.product_catalog)
-        model = fm.centroid_model() if model_kind == "centroid" else TR.train_linear_svm(fm)
+    model = _model(t, saved_model, model_kind)
     rows = B.backlog_limit(B.backlog_filtered(t.article, t.media, exclude, only), max_articles)
     scores, not_scored = B.score_batch(rows, model, t.product_catalog)
     kept, refused = B.append_article_sentiment(scores, t.article_sentiment)
-    numbered = I.surrogate_ids(kept, t.article_sentiment, order="article_id").withColumnRenamed("new_id", "id")
-    ts = _now(now)
-    stored = t.article_sentiment.unionByName(
-        numbered.select("id", "article_id", "sentiment_id", "confident_score_raw", "confident_score_scaled",
-                        ts.alias("inserted_at"), ts.alias("updated_at")))
+    stored = _with_scores(t.article_sentiment, t.article_sentiment, kept, now)
     with published_together(t.spark, out):
         write(stored, out, "article_sentiment")
         write(B.mark_analysed(t.article, kept, now), out, "article")
         write(not_scored.unionByName(refused.select("article_id", "reason")), out, "not_scored")
 
 
+def rescore(t: Tables, out: str, now=None, saved_model: str | None = None) -> None:
+    """Score all analysed articles anew and replace their stored scores, so that all rest on one model."""
+    model = _model(t, saved_model)
+    new = materialize(B.rescore(t.article, t.article_sentiment, model, t.product_catalog), "rescored")
+    rest = t.article_sentiment.join(new.select("article_id"), "article_id", "left_anti")
+    with published_together(t.spark, out):
+        write(_with_scores(rest, t.article_sentiment, new, now), out, "article_sentiment")
+        write(new, out, "rescored")
+
+
+def _part(t: Tables, out: str, name: str, run) -> Tables:
+    """The tables after a part of a longer run: done now, or before the run was stopped."""
+    attempt = 1
+    while path_exists(t.spark, folder := f"{out.rstrip('/')}/{name}-{attempt}", written=False) and is_unfinished(t.spark, folder):
+        attempt += 1
+    if not path_exists(t.spark, folder, written=False):
+        run(folder)
+    return Tables(t.spark, folder, *t.folders)
+
+
+def crawl_to_chart(t: Tables, out: str, period: str = "day", now=None, saved_model: str | None = None) -> Tables:
+    """The scheduled run: crawl new replies, score all that is not analysed, and write the series behind the chart.
+
+    Each part reads what the one before wrote and writes a folder of its own
+    below ``out``. After a stop, run it again with the same ``out``: finished
+    parts are kept, and the one that was cut off starts anew. The next run takes these tables
+    (``--previous``) and a new ``out``.
+    """
+    crawled = _part(t, out, "crawl", lambda folder: crawl(t, folder, now))
+    scored = _part(crawled, out, "score", lambda folder: score(crawled, folder, now=now, saved_model=saved_model))
+
+    def chart(folder: str) -> None:
+        with published_together(t.spark, folder):
+            series(scored, folder, period)
+
+    return _part(scored, out, f"series-{period}", chart)
+
+
 def series(t: Tables, out: str, period: str = "day") -> None:
     """The sentiment series per product, one folder per period start."""
     aws, orphans = R.article_with_sentiment(t.article_sentiment, t.article, t.media, t.product_catalog)
@@ -182,9 +248,10 @@ def dedupe(t: Tables, out: str) -> None:
 def delete_media(t: Tables, out: str, media_ids: list[int]) -> None:
     """New snapshots of media, article and article_sentiment after a cascaded delete."""
     media, article, scores = I.cascade_delete(t.media, t.article, t.article_sentiment, media_ids)
-    write(article, out, "article")
-    write(scores, out, "article_sentiment")
-    write(media, out, "media")
+    with published_together(t.spark, out):
+        write(article, out, "article")
+        write(scores, out, "article_sentiment")
+        write(media, out, "media")
 
 
 def checks(t: Tables, out: str) -> None:
@@ -224,12 +291,12 @@ def synth(t: Tables, out: str, per_media: int = 100, seed: int = 0) -> None:
 
 JOBS = {"catalogs": catalogs, "ingest": ingest, "crawl": crawl, "crawl_stream": crawl_stream, "score": score, "series": series,
         "evaluate": evaluate, "train": train, "dedupe": dedupe, "checks": checks, "listings": listings,
-        "tweets": tweets, "synth": synth}
+        "tweets": tweets, "synth": synth, "backfill_starters": backfill_starters}
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="opinio.plans.jobs", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*JOBS, "delete_media"]))
+    parser.add_argument("job", choices=sorted([*JOBS, "delete_media", "setup", "rescore", "crawl_to_chart"]))
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--previous", action="append", default=[], help="fallback folders for missing tables")
     parser.add_argument("--out", required=True, help="folder for new snapshots and reports")
@@ -242,6 +309,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--saved-model", default=None, help="folder of a model that the train job saved (score)")
     parser.add_argument("--train-csv", default=None, help="labelled CSV to learn from instead of labelled_post")
     parser.add_argument("--test-csv", default=None, help="labelled CSV to evaluate on")
+    parser.add_argument("--products-json", default=None, help="catalog document {products: [...]} (setup)")
+    parser.add_argument("--media-json", default=None, help="catalog document {media: [...]} (setup)")
     parser.add_argument("--period", choices=R.PERIODS, default="day")
     parser.add_argument("--media-ids", default="", help="comma-separated media ids (delete_media)")
     args = parser.parse_args(argv)
@@ -251,6 +320,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "score":
         score(t, args.out, args.model or "centroid", args.exclude, args.only, args.max_articles,
               saved_model=args.saved_model)
+    elif args.job == "setup":
+        setup(spark, args.out, args.products_json, args.media_json)
+    elif args.job == "rescore":
+        rescore(t, args.out, saved_model=args.saved_model)
+    elif args.job == "crawl_to_chart":
+        crawl_to_chart(t, args.out, args.period, saved_model=args.saved_model)
     elif args.job == "series":
         series(t, args.out, args.period)
     elif args.job == "evaluate":

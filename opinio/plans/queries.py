@@ -22,7 +22,8 @@ from opinio.operators import reports as R
 from opinio.operators import scoring as S
 from opinio.sources import catalog as C
 from opinio.sources import html as H
-from opinio.sources.tables import Tables
+from opinio.plans import jobs as J
+from opinio.sources.tables import Tables, table_path
 from opinio.operators import ingest as G
 from opinio.operators import integrity as I
 from opinio.operators import synth as SY
@@ -443,6 +444,25 @@ def crawl_ingest_articles(spark, folder):
     return G.crawl_replies(kept, t.thread_page, t.media, t.article)[0]
 
 
+def backfill_thread_starters(spark, folder):
+    """The opening posts of threads that are still to be stored as articles."""
+    t = _t(spark, folder)
+    return G.missing_starters(t.thread_page, t.article)[0]
+
+
+def rescore_history(spark, folder):
+    """What a new model makes of all analysed articles, beside their stored sentiments."""
+    t = _t(spark, folder)
+    return B.rescore(t.article, t.article_sentiment, _centroid_model(t), t.product_catalog)
+
+
+def crawl_to_chart(spark, folder, period="day"):
+    """The sentiment series after a whole scheduled run: crawl, score, chart."""
+    out = J.crawl_to_chart(_t(spark, folder), fresh_path(spark, "crawl-to-chart"), period).folder
+    rows = spark.read.parquet(table_path(out, f"sentiment_{period}"))
+    return rows.select("product", F.col("period_start").cast("timestamp_ntz").alias("period_start"), "n_pos", "n_neg", "net", "net_score", "avg_score")
+
+
 def rejected_rows(spark, folder):
     """Every input row that the crawl, the ingest or the training drops as unusable, with the reason."""
     t = _t(spark, folder)

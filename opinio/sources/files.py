@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinio.session import materialize
+from opinio.sources.catalog import load_media_catalog, load_product_catalog, load_sentiment_catalog
 
 PRODUCT_ITEM = ("struct<name: string, website_url: string, logo_url: string, description: string, "
                 "sentiments: array<string>, aliases: array<string>>")
@@ -61,3 +62,29 @@ def read_media_catalog_json(spark: SparkSession, path: str) -> DataFrame:
         F.col("pos").cast("bigint").alias("id"), "name", "website_url", "logo_url",
         F.to_timestamp(F.lit("1970-01-02 00:00:01")).alias("last_scraped_at"),
         F.current_timestamp().alias("inserted_at"), F.current_timestamp().alias("updated_at"))
+
+
+def load_catalogs(spark: SparkSession, products: str, media: str) -> dict[str, DataFrame]:
+    """The tables that a new system starts from, read from its two JSON catalog documents.
+
+    ``product``, ``sentiment`` and ``media``, and ``refused``: the entries whose
+    name an earlier one has, ignoring case. Ids are positions in the lists, so
+    a refused entry leaves a gap. Only products that were loaded bring sentiments.
+    """
+    catalog = read_product_catalog_json(spark, products)
+    product, refused_products = load_product_catalog(catalog)
+    media_rows, refused_media = load_media_catalog(read_media_catalog_json(spark, media))
+    loaded = catalog.join(product.select(F.col("id").alias("pos")), "pos", "left_semi")
+    columns = ["id", "name", "reason"]
+    refused = refused_products.select(F.lit("product").alias("table_name"), *columns).unionByName(
+        refused_media.select(F.lit("media").alias("table_name"), *columns))
+    return {"product": product, "sentiment": load_sentiment_catalog(loaded), "media": media_rows, "refused": refused}
+
+
+def catalog_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """All rows of :func:`load_catalogs` but the refused ones, in one list."""
+    columns = {"id": "bigint", "name": "string", "product_id": "bigint", "website_url": "string", "logo_url": "string"}
+    parts = [df.select(F.lit(name).alias("table_name"), *[
+        (F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items()])
+        for name, df in tables.items() if name != "refused"]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

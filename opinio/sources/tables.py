@@ -45,15 +45,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(p) and files.getFileStatus(p).isDirectory()
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table is there; one stored as a folder counts once it is wholly written."""
-    files, p = _file_system(spark, f"{path}/_SUCCESS" if is_folder(spark, path) else path)
+def path_exists(spark: SparkSession, path: str, written: bool = True) -> bool:
+    """Whether a table is there; one stored as a folder counts once it is wholly ``written``."""
+    files, p = _file_system(spark, f"{path}/_SUCCESS" if written and is_folder(spark, path) else path)
     return files.exists(p)
 
 
 UNFINISHED = "_unfinished"
 
 
+def is_unfinished(spark: SparkSession, folder: str) -> bool:
+    """Whether a run that writes its tables to ``folder`` still goes on, or was stopped."""
+    return path_exists(spark, f"{folder.rstrip('/')}/{UNFINISHED}")
+
+
 @contextmanager
 def published_together(spark: SparkSession, folder: str) -> Iterator[None]:
     """Keeps the tables written to ``folder`` from counting until all of them are there.
@@ -85,7 +90,7 @@ class Tables:
         """The folder that a table is read from."""
         if len(self.folders) > 1:
             for f in self.folders:
-                if path_exists(self.spark, table_path(f, name)) and not path_exists(self.spark, f"{f.rstrip('/')}/{UNFINISHED}"):
+                if path_exists(self.spark, table_path(f, name)) and not is_unfinished(self.spark, f):
                     return f
         return self.folder
 
