@@ -136,6 +136,28 @@ def test_parts_of_a_text_may_have_names_of_furniture(around):
     assert around == "div" or pages.main_text(page).startswith("Related work")
 
 
+STORY = "The story goes on and on, and tells all that happened. " * 6
+SAID = "A reader says at length what they think about all of this. " * 4
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("<div><p>{0}</p><p>{0}</p></div><article><p>Another story in short.</p></article>", "{0}\n\n{0}"),
+    ("<div class=post><p>{0}</p></div><article><p>{1}</p></article>", "{0}"),
+    ("<h1>Title</h1><article><p>{0}</p></article>", "Title\n\n{0}"),
+    ('<main><p>{0}</p><div id="comments"><p>{1}</p></div></main>', "{0}"),
+    ('<main><p>{0}</p><div class="post-comments"><p>{1}</p></div></main>', "{0}"),
+    ('<div><p>{0}</p></div><section id="comments"><p>{1}</p></section>', "{0}"),
+    ('<main><p>{0}</p><div class="sidebar-right"><p>{1}</p></div></main>', "{0}"),
+    ('<main><div id="cookie-notice"><p>{1}</p></div><p>{0}</p></main>', "{0}"),
+    ("<article><p>{0}</p></article><article><p>Read this too.</p></article><article><p>And this.</p></article>", "{0}"),
+    ('<div class="content has-sidebar"><p>{0}</p></div><div class="sidebar">{1}</div>', "{0}"),
+    ("<main><h1>Title</h1><article><p>{0}</p></article></main>", "Title\n\n{0}"),
+])
+def test_the_story_is_found_in_common_layouts(page, text):
+    """Made-up pages: elements for articles hold the story, a part of it, or something else."""
+    assert pages.main_text(f"<body>{page.format(STORY, SAID)}</body>") == text.format(STORY.strip())
+
+
 def base_spans(text):
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
