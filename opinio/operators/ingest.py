@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opinio.operators.posts import POST_KEY, REPLY_KEY, key_digest, post_index
@@ -121,6 +121,11 @@ def listing_mark(media: DataFrame, media_id: int = 1):
     return row["mark"]
 
 
+def missing_field() -> Column:
+    """Why a listing row without link or date is of no use."""
+    return F.when(F.col("url").isNull(), F.lit("missing link")).otherwise(F.lit("missing date"))
+
+
 def take_while_new(rows: DataFrame, mark) -> tuple[DataFrame, DataFrame]:
     """Per listing chain, rows before the first stale one: ``(kept, skipped)``.
 
@@ -136,9 +141,7 @@ def take_while_new(rows: DataFrame, mark) -> tuple[DataFrame, DataFrame]:
     pos = F.struct(F.col("page_no"), F.col("pos"))
     stops = good.where(F.col("last_activity") <= F.col("mark")).groupBy("listing").agg(F.min(pos).alias("_stop"))
     kept = good.join(F.broadcast(stops), "listing", "left").where(F.col("_stop").isNull() | (pos < F.col("_stop")))
-    skipped = bad.select("page_id", "listing", "page_no", "pos", "url", "last_activity",
-                         F.when(F.col("url").isNull(), F.lit("missing link")).otherwise(F.lit("missing date"))
-                         .alias("reason"))
+    skipped = bad.select("page_id", "listing", "page_no", "pos", "url", "last_activity", missing_field().alias("reason"))
     return kept.select("listing", "page_no", "pos", "url", "last_activity"), skipped
 
 
@@ -146,10 +149,10 @@ def require_fields(rows: DataFrame, mode: str = "failfast") -> tuple[DataFrame,
     """Listing rows with both link and date: ``(rows, dropped)``.
 
     ``failfast`` fails the job naming the first bad row (smallest page_id,
-    then pos); ``drop`` removes bad rows and reports them.
+    then pos); ``drop`` removes bad rows and reports them with the ``reason``.
     """
     ok = F.col("url").isNotNull() & F.col("last_activity").isNotNull()
-    bad = rows.where(~ok)
+    bad = rows.where(~ok).withColumn("reason", missing_field())
     if mode == "failfast":
         first = bad.orderBy("page_id", "pos").select("page_id", "pos", "url", "last_activity").limit(1).collect()
         if first:

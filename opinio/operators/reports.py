@@ -155,21 +155,14 @@ def mention_detection(article: DataFrame, catalog: DataFrame, extra_cols: tuple[
                       text_col: str = "content", id_col: str = "id") -> DataFrame:
     """``(id, product)`` for every article whose clean words include an alias of the product.
 
-    The alias lists are a catalog dimension (a few words per product), so
-    each article's word array is tested against every product's aliases
-    with ``arrays_overlap`` inside its own row: no word is exploded, and
-    only (article, product) matches become rows.
+    An article's distinct words are looked up in a stored table of aliases,
+    which Spark broadcasts if its size allows it, so any number of products
+    costs one join. Only matches are shuffled, to report each pair once.
     """
-    rows = local_dimension(product_aliases(catalog)).collect()
-    aliases: dict[str, list[str]] = {}
-    for r in rows:
-        aliases.setdefault(r["product"], []).append(r["alias"])
-    hits = [F.when(F.arrays_overlap(F.col("_words"), F.array(*[F.lit(a) for a in sorted(v)])), F.lit(p))
-            for p, v in sorted(aliases.items())]
-    matched = F.filter(F.array(*hits), lambda p: p.isNotNull()) if hits else F.array().cast("array<string>")
+    aliases = local_dimension(product_aliases(catalog))
     rows = article.where(F.col(text_col).isNotNull())
-    words = rows.select(id_col, *extra_cols, clean_words(text_col).alias("_words"))
-    return words.select(id_col, *extra_cols, F.explode(matched).alias("product"))
+    words = rows.select(id_col, *extra_cols, F.explode(F.array_distinct(clean_words(text_col))).alias("alias"))
+    return words.join(aliases, "alias").select(id_col, *extra_cols, "product").distinct()
 
 
 def product_mentions_daily(article: DataFrame, catalog: DataFrame) -> DataFrame:
