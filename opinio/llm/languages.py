@@ -36,8 +36,8 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def ngram_buckets(points: np.ndarray, ends: np.ndarray, order: int) -> np.ndarray:
-    """The bucket of the n-gram that starts at each code point, or ``BUCKETS`` where it would leave its text."""
+def ngram_buckets(points: np.ndarray, ends: np.ndarray, order: int, lent: np.ndarray | None = None) -> np.ndarray:
+    """The bucket of the n-gram that starts at each code point, or ``BUCKETS`` where it would leave its text or the point is ``lent``."""
     found = np.full(len(points), BUCKETS, np.int32)
     n = len(points) - order + 1
     if n > 0:
@@ -48,26 +48,30 @@ def ngram_buckets(points: np.ndarray, ends: np.ndarray, order: int) -> np.ndarra
         found[:n] = h % np.uint32(BUCKETS)
         for k in range(1, order):
             found[np.maximum(ends - k, 0)] = BUCKETS
+    if lent is not None:
+        found[lent] = BUCKETS
     return found
 
 
-def _blocks(texts: list[str], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Code points, their texts' ends within them, and the texts' numbers; long texts go over several blocks.
+def _blocks(texts: list[str], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Code points, their texts' ends within them, the texts' numbers and the places of lent points.
 
-    Consecutive blocks of a text do not overlap: the few n-grams across a cut are left out.
+    Long texts go over several blocks. Each part is lent the first points of
+    the next one, so that the n-grams across a cut are whole; none starts there.
     """
-    rows, parts, total = [], [], 0
+    rows, parts, lent, total = [], [], [], 0
     for row, text in enumerate(texts):
         for at in range(0, len(text), size):
-            part = text[at:at + size]
+            part = text[at:at + size + ORDERS[-1] - 1]
             rows.append(row)
             parts.append(part)
             total += len(part)
+            lent += range(total - max(0, len(part) - size), total)
             if total >= size:
-                yield _points(parts), np.cumsum([len(p) for p in parts]), np.array(rows)
-                rows, parts, total = [], [], 0
+                yield _points(parts), np.cumsum([len(p) for p in parts]), np.array(rows), np.array(lent, np.int64)
+                rows, parts, lent, total = [], [], [], 0
     if parts:
-        yield _points(parts), np.cumsum([len(p) for p in parts]), np.array(rows)
+        yield _points(parts), np.cumsum([len(p) for p in parts]), np.array(rows), np.array(lent, np.int64)
 
 
 def _points(parts: list[str]) -> np.ndarray:
@@ -77,10 +81,10 @@ def _points(parts: list[str]) -> np.ndarray:
 def log_likelihoods(texts: list[str], model: LanguageModel) -> np.ndarray:
     """One row for each text, one column for each language."""
     scores = np.tile(model.prior, (len(texts), 1))
-    for points, ends, rows in _blocks(texts, max(1, BLOCK // len(model.labels))):
+    for points, ends, rows, lent in _blocks(texts, max(1, BLOCK // len(model.labels))):
         starts = np.concatenate([[0], ends[:-1]])
         for order in ORDERS:
-            found = model.weights[ngram_buckets(points, ends, order)]
+            found = model.weights[ngram_buckets(points, ends, order, lent)]
             np.add.at(scores, rows, np.add.reduceat(found, starts, axis=0, dtype=np.float64))
     return scores
 
@@ -117,9 +121,9 @@ def fit(docs: DataFrame, docs_per_language: int = 5000) -> LanguageModel:
                 if label not in totals and len(totals) == COUNTED:
                     yield from counted()
                 total = totals.setdefault(label, np.zeros(BUCKETS + 1, np.int64))
-                for points, ends, _ in _blocks(list(texts), BLOCK // 4):
+                for points, ends, _, lent in _blocks(list(texts), BLOCK // 4):
                     for order in ORDERS:
-                        total += np.bincount(ngram_buckets(points, ends, order), minlength=BUCKETS + 1)
+                        total += np.bincount(ngram_buckets(points, ends, order, lent), minlength=BUCKETS + 1)
         yield from counted()
 
     sample = labelled.join(shares, "lang").where(place < F.col("share")).select("label", "text")

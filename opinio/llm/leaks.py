@@ -2,24 +2,28 @@
 
 Windows whose shingles could reach the wanted similarity are fingerprinted;
 multi-index Hamming blocks look up every item whose fingerprint lies within
-the radius; the exact weighted similarity of the shingles decides.
+the radius; the exact weighted similarity of the shingles decides. An item
+shorter than a shingle is one shingle, so it has to occur word by word.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
-#: Bits in which an item and a window may differ; that many blocks and one more make up a fingerprint.
-RADIUS = 20
+#: Bits in which an item and a window may differ. At a similarity of 0.8 some 10 do, and more than 14 in one window of twenty.
+RADIUS = 14
+#: Blocks of a fingerprint. Within the radius, one of them differs in a BLOCKS-th of its bits at most.
+BLOCKS = 5
 #: Benchmark text, in characters, that is sent to all executors at once.
 INDEXED = 1 << 24
 #: Characters of a document whose words are held at once.
@@ -59,17 +63,27 @@ def window_prints(hashes: np.ndarray, size: int, starts: np.ndarray) -> np.ndarr
     return np.packbits(2 * (sums[starts + size] - sums[starts]) > size, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
+def _flips(bits: int, most: int) -> list[int]:
+    """All numbers of so many bits with ``most`` ones at most."""
+    return [sum(1 << k for k in some) for n in range(most + 1) for some in combinations(range(bits), n)]
+
+
 class Index:
     """Benchmark items by the blocks of their fingerprints."""
 
     def __init__(self, items: list[tuple[object, str]], shingle: int):
         self.shingle, self.items = shingle, []
+        #: By number of words and hash, the items shorter than a shingle.
+        self.short: dict[int, dict[int, list[object]]] = defaultdict(lambda: defaultdict(list))
         self.vocabulary: dict[str, int] = {}
         known: set[int] = set()
         sizes = defaultdict(list)
         for item_id, text in items:
             words = WORD.findall(text.lower())
             if len(words) < shingle:
+                if words:
+                    self.short[len(words)][int(shingle_hashes(word_hashes(words), len(words))[0])].append(item_id)
+                    self.vocabulary.update(dict.fromkeys(words))
                 continue
             hashes = shingle_hashes(word_hashes(words), shingle)
             sizes[len(hashes)].append(len(self.items))
@@ -78,22 +92,26 @@ class Index:
             self.vocabulary.update(dict.fromkeys(words))
         self.vocabulary = dict(zip(self.vocabulary, word_hashes(list(self.vocabulary)).tolist(), strict=True))
         self.known = np.array(sorted(known), np.uint64)
-        cuts = np.linspace(0, 64, RADIUS + 2).astype(int)
-        self.blocks = [(int(a), (1 << int(b - a)) - 1) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        cuts = np.linspace(0, 64, BLOCKS + 1).astype(int).tolist()
+        self.blocks = [(a, (1 << b - a) - 1, _flips(b - a, RADIUS // BLOCKS)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         self.by_size = {}
         for size, numbers in sizes.items():
             table = defaultdict(list)
             for number in numbers:
-                for k, (shift, mask) in enumerate(self.blocks):
+                for k, (shift, mask, _) in enumerate(self.blocks):
                     table[k, self.items[number][2] >> shift & mask].append(number)
             self.by_size[size] = dict(table)
         self.longest = max(sizes, default=0) + shingle
 
+    def candidates(self, size: int, fingerprint: int) -> set[int]:
+        """The items of ``size`` shingles that have a block close to the same one of a fingerprint."""
+        table = self.by_size[size]
+        return {n for k, (shift, mask, flips) in enumerate(self.blocks) for own in [fingerprint >> shift & mask]
+                for flip in flips if (k, own ^ flip) in table for n in table[k, own ^ flip]}
+
     def near(self, size: int, fingerprint: int) -> set[int]:
         """The items of ``size`` shingles within the radius of a fingerprint."""
-        table = self.by_size[size]
-        found = {n for k, (shift, mask) in enumerate(self.blocks) for n in table.get((k, fingerprint >> shift & mask), ())}
-        return {n for n in found if (self.items[n][2] ^ fingerprint).bit_count() <= RADIUS}
+        return {n for n in self.candidates(size, fingerprint) if (self.items[n][2] ^ fingerprint).bit_count() <= RADIUS}
 
     def search(self, text: str, similarity: float) -> dict[object, float]:
         """The items that a text holds, with the similarity of the best window."""
@@ -102,9 +120,13 @@ class Index:
         for words in words_of(text, self.longest):
             # Words that no item has count as 0 here, so their shingles are never known.
             own = np.fromiter((get(w, 0) for w in words), np.uint64, len(words))
-            if len(own) < self.shingle:
-                continue
             foreign = np.concatenate([[0], (own == 0).cumsum()])
+            for size, table in self.short.items():
+                places = np.flatnonzero(foreign[size:] == foreign[:-size])
+                for found in set(shingle_hashes(own, size)[places].tolist()) & table.keys():
+                    best.update(dict.fromkeys(table[found], 1.0))
+            if len(own) < self.shingle or not self.items:
+                continue
             whole = np.flatnonzero(foreign[self.shingle:] == foreign[:-self.shingle])
             if not len(whole):
                 continue
@@ -141,23 +163,26 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, sim
 
     A document holds an item if a window of the item's length has at least
     that weighted Jaccard similarity of ``shingle``-word shingles with it.
-    Items of fewer words cannot tell a leak and are left out, as are null
-    texts. The benchmark is searched for in blocks of bounded size. Null and
-    repeated ids are reported as they are; other columns are not read.
+    Items of fewer words are held where all their words stand in a row. Null
+    texts and items without a word are never found. The benchmark is searched
+    for in blocks of bounded size. Null and repeated ids are reported as they
+    are; other columns are not read.
     """
-    spark = docs.sparkSession
+    result = None
+    for search in _searches(benchmark, shingle, similarity):
+        found = docs.select("doc_id", F.explode(search("text")).alias("found")).select("doc_id", "found.*")
+        result = found if result is None else result.unionByName(found)
+    return result
+
+
+def _searches(benchmark: DataFrame, shingle: int, similarity: float) -> Iterator[Callable[[str], Column]]:
+    """For each block of the benchmark, a function of a text column that gives the items found."""
     items = benchmark.select("item_id", "text").where("text is not null")
-    size = items.agg(F.sum(F.char_length("text"))).first()[0] or 0
-    blocks = 1 + size // INDEXED
+    blocks = 1 + (items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // INDEXED
     kind = benchmark.schema["item_id"].dataType.simpleString()
-    result = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast([tuple(row) for row in rows])
-        found = docs.select("doc_id", F.explode(_search(shared, kind, shingle, similarity)("text")).alias("found"))
-        found = found.select("doc_id", "found.*")
-        result = found if result is None else result.unionByName(found)
-    return result
+        yield _search(benchmark.sparkSession.sparkContext.broadcast([tuple(row) for row in rows]), kind, shingle, similarity)
 
 
 def _search(shared, kind: str, shingle: int, similarity: float):
@@ -165,13 +190,17 @@ def _search(shared, kind: str, shingle: int, similarity: float):
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         index = Index(shared.value, shingle)
         for texts in batches:
-            found = (index.search(text, similarity) if text and index.items else {} for text in texts)
+            found = (index.search(text, similarity) if text else {} for text in texts)
             yield pd.Series([[{"item_id": k, "similarity": v} for k, v in sorted(f.items(), key=lambda x: -x[1])] for f in found], dtype=object)
 
     return search
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark item, with all their columns."""
-    leaks = benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaky")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["_leaky"]), "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark item, with all their columns.
+
+    Each row is judged by its own text, whatever other rows have its ``doc_id``.
+    """
+    for search in _searches(benchmark, shingle, similarity):
+        docs = docs.where(F.coalesce(F.size(search("text")), F.lit(0)) == 0)
+    return docs

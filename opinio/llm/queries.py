@@ -62,9 +62,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines of runs that an earlier document, or place, has too."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return lines.without_repeated_lines(docs, removed="n_removed")
+    """Every document without the lines of runs that an earlier document, or place, has too, and the size of these runs."""
+    return lines.without_copied_runs(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opinio.llm.components import components
@@ -189,7 +189,12 @@ def without_near_copies(docs: DataFrame, words: int = 3, radius: int = 2) -> Dat
     """The rows of ``docs`` that stay when one document of each group of near copies does: that with the smallest ``doc_id``.
 
     Rows with a null ``doc_id`` stay only if no other of their group has one.
+    Rows that repeat a ``doc_id`` are told apart by their texts, and one of equal rows stays.
     """
-    found = near_copies(docs, words, radius)
-    stay = found.groupBy("component_id").agg(F.min("doc_id").alias("_stays")).select("_stays").distinct()
-    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["_stays"]), "left_semi")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("body"))
+    found = near_copies(docs.select(row.alias("doc_id"), "text"), words, radius)
+    stay = found.select(F.col("component_id").alias("_row")).distinct()
+    rows = docs.withColumn("_row", row).join(stay, "_row", "left_semi")
+    # The join has brought equal rows together already.
+    place = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    return rows.withColumn("_place", place).where("_place = 1").select(*docs.columns)

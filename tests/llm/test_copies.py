@@ -95,6 +95,36 @@ def test_near_copies_leave_one_document(spark):
     assert sorted(r.doc_id for r in simhash.without_near_copies(docs).collect()) == [2, 5, 9]
 
 
+def test_near_copies_with_repeated_and_null_ids(spark):
+    rows = [(1, "a b c d", 1), (1, "a b c d", 2), (1, "x y z w v", 3), (None, "A b c d", 4), (None, "k l m n o p", 5)]
+    left = simhash.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string, body int")).collect()
+    assert sorted((str(r.doc_id), r.text) for r in left) == [("1", "a b c d"), ("1", "x y z w v"), ("None", "k l m n o p")]
+
+
+@pytest.mark.parametrize("common", [1, 20, 1000])
+def test_copied_runs_are_measured(spark, monkeypatch, common):
+    monkeypatch.setattr(lines, "COMMON", common)
+    rng = random.Random(11)
+    pool = [f"line {k}" for k in range(12)]
+    texts = [[rng.choice(pool) for _ in range(rng.randint(1, 20))] for _ in range(50)]
+    texts += [[f"own {k}" for k in range(23)], ["new", *(f"own {k}" for k in range(23)), "newer", "own 3", "own 4", "newest"]]
+    found = {r.doc_id: r for r in lines.copied_runs(table(spark, [(d, "\n\n".join(t)) for d, t in enumerate(texts)])).collect()}
+    for d, text in enumerate(texts):
+        # The longest run from each line that an earlier place has too.
+        earlier = [(e, k) for e in range(d + 1) for k in range(len(texts[e]))]
+        def common_lines(a, e, k):
+            n = 0
+            while a + n < len(text) and k + n < len(texts[e]) and text[a + n] == texts[e][k + n]:
+                n += 1
+            return n
+        longest = [max((common_lines(a, e, k) for e, k in earlier if (e, k) < (d, a)), default=0) for a in range(len(text))]
+        assert (d in found) == any(longest)
+        if any(longest):
+            assert found[d].lines == [2 * a for a, n in enumerate(longest) if n]
+            assert max(longest) / 2 < found[d].longest <= max(longest)
+    assert (found[51].runs, found[51].longest) == (2, 23)
+
+
 @pytest.mark.parametrize("floor", [{}, {"min_words": 10}])
 def test_later_copies_of_line_runs_go(spark, floor):
     rng = random.Random(3)

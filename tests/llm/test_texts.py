@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,15 @@ def test_every_label_is_learned(spark, monkeypatch):
     assert len(found) == 210 and all(r.lang == r.found for r in found)
 
 
+def test_no_ngram_is_lost_where_a_long_text_is_cut():
+    text = "abcdefghij" * 7 + "k"
+    counted = lambda size: sum(
+        languages.np.bincount(languages.ngram_buckets(points, ends, order, lent), minlength=languages.BUCKETS + 1)[:-1]
+        for points, ends, _, lent in languages._blocks([text, "lm", text[:21]], size) for order in languages.ORDERS)
+    for size in (1, 2, 3, 7, 10, 20, 70):
+        assert (counted(size) == counted(1000)).all()
+
+
 def test_a_texts_language_does_not_depend_on_its_neighbours():
     points, ends = languages._points(["abc", "de"]), [3, 5]
     alone = languages.ngram_buckets(languages._points(["de"]), languages.np.array([2]), 2)
@@ -197,6 +207,29 @@ def test_benchmark_leaks(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(9, None)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.similarity for r in leaks.benchmark_leaks(docs, benchmark).collect()}
-    assert found.keys() == {(0, 0), (2, 3), (3, 1)} and found[0, 0] == 1 and 0.8 <= found[2, 3] < 1
-    assert sorted(r.doc_id for r in leaks.without_leaks(docs, benchmark).collect()) == [1, 4, 5, 50, 51]
+    assert found.keys() == {(0, 0), (2, 3), (3, 1), (4, 4)} and found[0, 0] == found[4, 4] == 1 and 0.8 <= found[2, 3] < 1
+    assert sorted(r.doc_id for r in leaks.without_leaks(docs, benchmark).collect()) == [1, 5, 50, 51]
     assert leaks.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+    # Rows that share an id are judged one by one.
+    alike = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert leaks.without_leaks(alike, benchmark).count() == 4
+
+
+def test_edited_benchmark_items_are_found_among_few_candidates(monkeypatch):
+    monkeypatch.setattr(leaks, "BLOCK", 300)
+    rng = random.Random(2)
+    words = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    items = [words(rng.choice([50, 90, 160])) for _ in range(300)]
+    index = leaks.Index([(k, " ".join(i)) for k, i in enumerate(items)], 5)
+    shingles = lambda text: Counter(zip(*(text[k:] for k in range(5)), strict=False))
+    expected = found = 0
+    for k, item in enumerate(items):
+        changed = rng.sample(range(len(item)), rng.randint(1, 4))
+        edited = ["new" if at in changed else w for at, w in enumerate(item)]
+        a, b = shingles(item), shingles(edited)
+        if (a & b).total() / (a | b).total() >= 0.8:
+            expected += 1
+            found += k in index.search(" ".join(words(60) + edited + words(60)), 0.8)
+    assert expected > 50 and found >= 0.9 * expected
+    looked_up = [len(index.candidates(size, rng.getrandbits(64))) for size in index.by_size for _ in range(300)]
+    assert sum(looked_up) / 300 < 0.1 * len(items)
