@@ -96,18 +96,26 @@ class Index:
         self.blocks = [(a, (1 << b - a) - 1, _flips(b - a, RADIUS // BLOCKS)) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         self.by_size = {}
         for size, numbers in sizes.items():
-            table = defaultdict(list)
+            tables = [defaultdict(list) for _ in self.blocks]
             for number in numbers:
-                for k, (shift, mask, _) in enumerate(self.blocks):
-                    table[k, self.items[number][2] >> shift & mask].append(number)
-            self.by_size[size] = dict(table)
+                for table, (shift, mask, _) in zip(tables, self.blocks, strict=True):
+                    table[self.items[number][2] >> shift & mask].append(number)
+            self.by_size[size] = [dict(table) for table in tables]
         self.longest = max(sizes, default=0) + shingle
 
     def candidates(self, size: int, fingerprint: int) -> set[int]:
         """The items of ``size`` shingles that have a block close to the same one of a fingerprint."""
-        table = self.by_size[size]
-        return {n for k, (shift, mask, flips) in enumerate(self.blocks) for own in [fingerprint >> shift & mask]
-                for flip in flips if (k, own ^ flip) in table for n in table[k, own ^ flip]}
+        found = set()
+        for table, (shift, mask, flips) in zip(self.by_size[size], self.blocks, strict=True):
+            own = fingerprint >> shift & mask
+            # Either way finds the same; the shorter list is gone through.
+            if len(table) < len(flips):
+                close = [key for key in table if (key ^ own).bit_count() <= RADIUS // BLOCKS]
+            else:
+                close = [own ^ flip for flip in flips if own ^ flip in table]
+            for key in close:
+                found.update(table[key])
+        return found
 
     def near(self, size: int, fingerprint: int) -> set[int]:
         """The items of ``size`` shingles within the radius of a fingerprint."""
