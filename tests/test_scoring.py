@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from opinio.operators.features import features_against_vocabulary
 from opinio.operators.model import LinearModel
 from opinio.operators.scoring import best_label, decision_scores, own_prediction, top_prediction_rank
 
@@ -117,3 +118,29 @@ def test_a_model_may_have_many_labels(spark):
     docs = spark.createDataFrame([(1, "good"), (2, "bad")], "id long, clean string")
     got = {(r["id"], r["label"]): r["score"] for r in decision_scores(docs, model).collect()}
     assert got == {(i, x): pytest.approx((k / 600 if i == 1 else 0) + 0.25) for i in (1, 2) for k, x in enumerate(labels)}
+
+
+def test_scores_and_features_of_a_model_in_slices(spark, monkeypatch):
+    docs = spark.createDataFrame(DOCS, "id long, clean string")
+    scores = lambda: sorted((r["id"], r["classifier"], r["label"], round(r["score"], 9)) for r in decision_scores(docs, _model(spark)).collect())
+    features = lambda: sorted((*r[:3], round(r["weight"], 9)) for r in features_against_vocabulary(docs, _model(spark).idf).collect())
+    whole = scores(), features()
+    monkeypatch.setattr("opinio.operators.model.SLICE", 3)
+    assert (scores(), features()) == whole
+
+
+@pytest.mark.parametrize("result", [
+    lambda docs, model, catalog: features_against_vocabulary(docs, model.idf),
+    lambda docs, model, catalog: best_label(docs, model, catalog),
+], ids=["features", "best label"])
+def test_phrases_are_never_shuffled_with_their_documents(spark, result):
+    catalog = spark.createDataFrame([(1, "Alpha"), (2, "Beta")], "pos int, name string")
+    docs = spark.createDataFrame(DOCS, "id long, clean string")
+    # A model beyond the size that Spark broadcasts by itself.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = result(docs, _model(spark), catalog)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan and "hashpartitioning(id" not in plan
