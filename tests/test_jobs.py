@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opinio.operators.features import FeatureModel
+from opinio.operators.posts import post_index
 from opinio.plans import jobs as J
 from opinio.sources.tables import Tables
 
@@ -87,3 +89,16 @@ def test_a_stopped_scoring_run_is_scored_again(spark, data_dir, monkeypatch):
     again, whole = Tables(spark, f"{out}/second", f"{out}/first", base), Tables(spark, f"{out}/whole", base)
     assert again.article_sentiment.count() == whole.article_sentiment.count() > Tables(spark, base).article_sentiment.count()
     assert again.article.where("is_analyzed").count() == whole.article.where("is_analyzed").count()
+
+
+def test_crawled_replies_may_have_large_page_ids(spark, tmp_path):
+    at = dt.datetime(2025, 1, 1)
+    spark.createDataFrame([(5, 1, "old", "u", False, at)], "id long, media_id long, content string, url string, is_analyzed boolean, published_at timestamp_ntz"
+                          ).withColumn("inserted_at", F.current_timestamp()).withColumn("updated_at", F.current_timestamp()).write.parquet(f"{tmp_path}/in/article.parquet")
+    spark.createDataFrame([(1, "Forum", at)], "id long, name string, last_scraped_at timestamp").write.parquet(f"{tmp_path}/in/media.parquet")
+    new = spark.createDataFrame([(1 << 50, 2, 1, "u", "third", at), (1 << 50, 1, 1, "u", "second", at), (7, 9, 1, "u", "first", at)],
+                                "page_id long, pos int, media_id long, url string, content string, published_at timestamp_ntz")
+    t, none = Tables(spark, f"{tmp_path}/in"), spark.range(0)
+    J._store_crawl(t, f"{tmp_path}/out", post_index(t.article), new, none, none, None)
+    stored = spark.read.parquet(f"{tmp_path}/out/article.parquet").orderBy("id").collect()
+    assert [(r["id"], r["content"]) for r in stored] == [(5, "old"), (6, "first"), (7, "second"), (8, "third")]
