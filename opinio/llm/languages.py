@@ -89,12 +89,11 @@ def log_likelihoods(texts: list[str], model: LanguageModel) -> np.ndarray:
     return scores
 
 
-def fit(docs: DataFrame, docs_per_language: int = 5000) -> LanguageModel:
+def fit(docs: DataFrame) -> LanguageModel:
     """Learn from the labelled rows of ``docs`` (doc_id, text, lang).
 
-    The model knows every label, each from a bounded sample: about
-    ``docs_per_language`` rows, the same ones in every run. Null labels and
-    null texts teach nothing.
+    The model counts the n-grams of all of them. Null labels and null texts
+    teach nothing.
     """
     labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     known = sorted(labelled.groupBy("lang").count().collect())
@@ -102,9 +101,7 @@ def fit(docs: DataFrame, docs_per_language: int = 5000) -> LanguageModel:
     if not labels:
         return LanguageModel([], np.zeros(0), np.zeros((BUCKETS + 1, 0), np.float32))
     # An Arrow table becomes a local relation, whose size Spark knows: the texts are not shuffled for the join.
-    shares = docs.sparkSession.createDataFrame(pa.table({
-        "lang": labels, "label": pa.array(range(len(labels)), pa.int32()), "share": [min(1.0, docs_per_language / row["count"]) for row in known]}))
-    place = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1_000_000)) / 1e6
+    numbers = docs.sparkSession.createDataFrame(pa.table({"lang": labels, "label": pa.array(range(len(labels)), pa.int32())}))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -126,8 +123,7 @@ def fit(docs: DataFrame, docs_per_language: int = 5000) -> LanguageModel:
                         total += np.bincount(ngram_buckets(points, ends, order, lent), minlength=BUCKETS + 1)
         yield from counted()
 
-    sample = labelled.join(shares, "lang").where(place < F.col("share")).select("label", "text")
-    sums = (sample.mapInArrow(count, "label int, bucket int, n long")
+    sums = (labelled.join(numbers, "lang").select("label", "text").mapInArrow(count, "label int, bucket int, n long")
             .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas())
     weights = np.full((BUCKETS + 1, len(labels)), -np.log(BUCKETS), np.float32)
     for label, found in sums.groupby("label"):
@@ -186,18 +182,23 @@ def likelihood_of(text: Column, model: LanguageModel, spark) -> Column:
     return measure(text)
 
 
-def lowest_fits(docs: DataFrame, held_out: int = 10_000) -> dict[str, float]:
+def lowest_fits(docs: DataFrame) -> dict[str, float]:
     """For each language, the mean log-likelihood below which a text is in another one.
 
-    It rests on about ``held_out`` labelled rows, a tenth of them at most, that
-    a model of the others measures: the hundredth part that fits least, and
-    anything within ``MARGIN`` of the median, is still in the language.
+    It rests on all labelled rows. A model of one half of the texts measures
+    the other half, so none is measured by a model that knows it: the hundredth
+    part that fits least, and anything within ``MARGIN`` of the median, is
+    still in the language.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(0.1, held_out / max(1, labelled.count()))
-    held = F.pmod(F.xxhash64(F.lit("held out"), "doc_id", F.length("text")), F.lit(1_000_000)) / 1e6 < share
-    found = likelihood_of(F.col("text"), fit(labelled.where(~held)), docs.sparkSession)
-    rows = labelled.where(held).select(found.alias("found")).select("found.*").where(F.col("lang") != UNKNOWN)
+    # Copies of a text are in the same half.
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+
+    def measured(k: int) -> DataFrame:
+        found = likelihood_of(F.col("text"), fit(labelled.where(half != k)), docs.sparkSession)
+        return labelled.where(half == k).select(found.alias("found")).select("found.*")
+
+    rows = measured(0).unionByName(measured(1)).where(F.col("lang") != UNKNOWN)
     parts = rows.groupBy("lang").agg(F.percentile_approx("fit", [0.01, 0.5]).alias("fits")).collect()
     return {row["lang"]: min(row["fits"][0], row["fits"][1] - MARGIN) for row in parts}
 

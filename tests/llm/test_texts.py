@@ -233,3 +233,12 @@ def test_edited_benchmark_items_are_found_among_few_candidates(monkeypatch):
     assert expected > 50 and found >= 0.9 * expected
     looked_up = [len(index.candidates(size, rng.getrandbits(64))) for size in index.by_size for _ in range(300)]
     assert sum(looked_up) / 300 < 0.1 * len(items)
+
+
+def test_every_labelled_text_counts_for_languages(spark):
+    # Made-up texts: one letter for most of them, and a rare one in the last.
+    rows = [(k, "aaaa", "xx") for k in range(6000)] + [(6000 + k, "qqqq", "xx") for k in range(3)]
+    model = languages.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    bucket = languages.ngram_buckets(languages._points(["a", "q"]), languages.np.array([1, 2]), 1)
+    often, rarely = model.weights[bucket, 0]
+    assert abs(often - rarely - languages.np.log(24000.5 / 12.5)) < 1e-3
