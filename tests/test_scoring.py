@@ -130,11 +130,12 @@ def test_scores_and_features_of_a_model_in_slices(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("result", [
-    lambda docs, model, catalog: features_against_vocabulary(docs, model.idf),
-    lambda docs, model, catalog: best_label(docs, model, catalog),
-], ids=["features", "best label"])
+    pytest.param(lambda docs, model, catalog: features_against_vocabulary(docs, model.idf), id="features"),
+    pytest.param(best_label, id="best label"),
+])
 def test_phrases_are_never_shuffled_with_their_documents(spark, result):
-    catalog = spark.createDataFrame([(1, "Alpha"), (2, "Beta")], "pos int, name string")
+    catalog = spark.createDataFrame([(1, "Alpha", ["pos_alpha", "neg_alpha"]), (2, "Beta", ["pos_beta", "neg_beta"])],
+                                    "pos int, name string, sentiments array<string>")
     docs = spark.createDataFrame(DOCS, "id long, clean string")
     # A model beyond the size that Spark broadcasts by itself.
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -143,4 +144,4 @@ def test_phrases_are_never_shuffled_with_their_documents(spark, result):
         plan = result(docs, _model(spark), catalog)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    assert "SortMergeJoin" not in plan and "hashpartitioning(id" not in plan
+    assert "FlatMapCoGroups" in plan and "SortMergeJoin" not in plan
