@@ -133,6 +133,7 @@ def test_scores_and_features_of_a_model_in_slices(spark, monkeypatch):
     pytest.param(lambda docs, model, catalog: features_against_vocabulary(docs, model.idf), id="features"),
     pytest.param(best_label, id="best label"),
     pytest.param(lambda docs, model, catalog: decision_scores(docs, model), id="all scores"),
+    pytest.param(top_prediction_rank, id="ranks"),
 ])
 def test_phrases_are_never_shuffled_with_their_documents(spark, result):
     catalog = spark.createDataFrame([(1, "Alpha", ["pos_alpha", "neg_alpha"]), (2, "Beta", ["pos_beta", "neg_beta"])],
