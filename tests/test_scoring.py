@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from opinio.operators.backlog import label_to_sentiment
+from opinio.operators.backlog import label_to_sentiment, predict_best
 from opinio.operators.features import features_against_vocabulary
 from opinio.operators.model import LinearModel
 from opinio.operators.scoring import best_label, decision_scores, own_prediction, top_prediction_rank
@@ -136,6 +136,7 @@ def test_scores_and_features_of_a_model_in_slices(spark, monkeypatch):
     pytest.param(lambda docs, model, catalog: decision_scores(docs, model), id="all scores"),
     pytest.param(top_prediction_rank, id="ranks"),
     pytest.param(lambda docs, model, catalog: label_to_sentiment(best_label(docs, model, catalog), catalog)[0], id="sentiments"),
+    pytest.param(lambda docs, model, catalog: predict_best(docs.withColumnRenamed("clean", "content"), model, catalog), id="backlog"),
 ])
 def test_phrases_are_never_shuffled_with_their_documents(spark, result):
     catalog = spark.createDataFrame([(1, "Alpha", ["pos_alpha", "neg_alpha"]), (2, "Beta", ["pos_beta", "neg_beta"])],
