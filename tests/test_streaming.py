@@ -129,3 +129,15 @@ def test_stream_timeseries_equals_batch_in_any_order(spark, data_dir):
     got = ST.current_series(spark, out)
     want = Q.sentiment_timeseries(spark, sf)
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
+
+
+def test_small_files_share_a_batch_and_keys_share_an_entry(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("opinio.streaming.state.GROUPS", 3)
+    row = lambda seq, url: (seq, url, "x", dt.datetime(2024, 5, 1), 1)
+    for seq in range(6, 0, -1):
+        _append(spark, str(tmp_path / "scraped_item.parquet"), [row(seq, "a"), row(seq + 10, f"b{seq}")], ST.DEDUPE_SCHEMA)
+    out = str(tmp_path / "out")
+    query = ST.stream_dedupe_items(Q._t(spark, str(tmp_path)).stream("scraped_item"), out, str(tmp_path / "checkpoint"))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+    assert [n for n in os.listdir(out) if n.startswith("batch_id=")] == ["batch_id=0"]
+    assert sorted(r.seq for r in ST.deduped(spark, out).collect()) == [1, *range(11, 17)]
