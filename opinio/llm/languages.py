@@ -18,7 +18,9 @@ UNKNOWN = "und"
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 15
 #: Positions times languages that are scored at once.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
+#: Texts that a task holds as strings at once; a batch of Arrow rows can be many times larger.
+HELD = 500
 #: Languages whose n-grams a task counts at once.
 COUNTED = 64
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -113,8 +115,8 @@ def fit(docs: DataFrame) -> LanguageModel:
                     [pa.array(np.full(len(at), label, np.int32)), pa.array(at.astype(np.int32)), pa.array(total[at])], ["label", "bucket", "n"])
             totals.clear()
 
-        for batch in batches:
-            for label, texts in batch.to_pandas().groupby("label")["text"]:
+        for part in (batch.slice(at, HELD) for batch in batches for at in range(0, len(batch), HELD)):
+            for label, texts in part.to_pandas().groupby("label")["text"]:
                 if label not in totals and len(totals) == COUNTED:
                     yield from counted()
                 total = totals.setdefault(label, np.zeros(BUCKETS + 1, np.int64))
@@ -158,6 +160,23 @@ def language_of(text: Column, model: LanguageModel, spark) -> Column:
     return identify(text)
 
 
+def _fits_of_part(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
+    whole = [NO_LETTERS.sub(" ", (t or "").lower()).strip() for t in texts]
+    n = np.array([sum(max(0, len(t) - order + 1) for order in ORDERS) for t in whole], np.int64)
+    lang, fit = np.full(len(whole), UNKNOWN, object), np.zeros(len(whole))
+    rows, size = np.nonzero(n)[0] if model.labels else [], max(1, BLOCK // max(1, len(model.labels)))
+    for part in (rows[at:at + size] for at in range(0, len(rows), size)):
+        found = log_likelihoods([whole[k] for k in part], model)
+        lang[part] = np.array(model.labels, object)[found.argmax(axis=1)]
+        fit[part] = found.max(axis=1) / n[part]
+    return pd.DataFrame({"lang": lang, "fit": fit, "n": n})
+
+
+def fits(texts: pd.Series, model: LanguageModel) -> pd.DataFrame:
+    """``lang, fit, n`` of each text (see :func:`likelihood_of`), a few texts at a time."""
+    return pd.concat([_fits_of_part(texts[at:at + HELD], model) for at in range(0, len(texts) or 1, HELD)], ignore_index=True)
+
+
 def likelihood_of(text: Column, model: LanguageModel, spark) -> Column:
     """Struct ``lang, fit, n`` of a text column: the likeliest language, the mean log-likelihood of its n-grams, their number.
 
@@ -168,16 +187,7 @@ def likelihood_of(text: Column, model: LanguageModel, spark) -> Column:
 
     @F.pandas_udf("lang string, fit double, n long")
     def measure(texts: pd.Series) -> pd.DataFrame:
-        model = LanguageModel(*shared.value)
-        whole = [NO_LETTERS.sub(" ", (t or "").lower()).strip() for t in texts]
-        n = np.array([sum(max(0, len(t) - order + 1) for order in ORDERS) for t in whole], np.int64)
-        lang, fit = np.full(len(whole), UNKNOWN, object), np.zeros(len(whole))
-        rows, size = np.nonzero(n)[0] if model.labels else [], max(1, BLOCK // max(1, len(model.labels)))
-        for part in (rows[at:at + size] for at in range(0, len(rows), size)):
-            found = log_likelihoods([whole[k] for k in part], model)
-            lang[part] = np.array(model.labels, object)[found.argmax(axis=1)]
-            fit[part] = found.max(axis=1) / n[part]
-        return pd.DataFrame({"lang": lang, "fit": fit, "n": n})
+        return fits(texts, LanguageModel(*shared.value))
 
     return measure(text)
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +65,18 @@ def test_piece_counts_of_odd_texts(spark, vocabulary):
     assert [r[0] for r in docs.orderBy("doc_id").select(counts.piece_count(F.col("text"), vocabulary, spark)).collect()] == [0, 0, 3]
 
 
+def test_memory_for_languages_does_not_grow_with_a_batch():
+    weights = np.random.default_rng(3).normal(size=(languages.BUCKETS + 1, 4)).astype(np.float32)
+    model = languages.LanguageModel(list("abcd"), np.zeros(4), weights)
+    # Made-up texts of 2,000 letters.
+    texts = pd.Series([f"{chr(97 + k % 26)}bc de" * 333 for k in range(24000)])
+    tracemalloc.start()
+    found = languages.fits(texts, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(texts) and peak < texts.str.len().sum() / 2
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     syllables = {"xx": ["ba", "lo", "ki", "mu"], "yy": ["stra", "gen", "ich", "tz"], "zz": ["éa", "ñi", "ó", "lla"]}
