@@ -9,7 +9,7 @@ import pytest
 
 from opinio.operators.backlog import label_to_sentiment, predict_best
 from opinio.operators.features import features_against_vocabulary
-from opinio.operators.model import LinearModel
+from opinio.operators.model import LinearModel, _phrase_values
 from opinio.operators.scoring import best_label, decision_scores, own_prediction, top_prediction_rank
 
 IDF = [("alpha", "good", 1.5), ("alpha", "good product", 2.0), ("alpha", "bad", 1.2),
@@ -150,3 +150,9 @@ def test_phrases_are_never_shuffled_with_their_documents(spark, result):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "FlatMapCoGroups" in plan and "SortMergeJoin" not in plan
+
+
+def test_numbers_of_a_phrase_are_plain_lists(spark):
+    rows = spark.createDataFrame([("good", 0, 1.5), ("good", 2, 0.5), ("bad", 1, 1.0)], "term string, place int, value double")
+    got = {r["term"]: dict(zip(r["places"], r["values"])) for r in _phrase_values([rows]).collect()}
+    assert got == {"good": {0: 1.5, 2: 0.5}, "bad": {1: 1.0}}
