confusion_normalised: fit centroids on the stored vocabulary

Symptom: The query shuffles many times the size of the labelled posts, most of it while fitting the centroid model.
Evidence: In Spark's event log on sf0.1, two stages of 3.34 MB each, of 13.48 MB in all, count the posts of every phrase: once for the idf table, and again for the list of phrases.
Fix: The list of phrases comes from the idf table, which is stored already and has the same rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 837 -> 666 s, shuffle 2.17 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.40 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 415 -> 415 MB; at 6 GB of input CPU 4144 -> 2800 s, shuffle 17.69 -> 11.85 GB, spill 0.01 -> 0.01 GB, read 3.79 -> 2.35 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 2355 -> 2355 MB; with hot keys, at 1 GB of input CPU 820 -> 667 s, shuffle 2.17 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.40 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 415 -> 415 MB.

@@ -192,7 +192,7 @@ class FeatureModel:
         return tfidf_features(self.tf, self.idf)
 
     def centroids(self) -> DataFrame:
-        return centroid_weights(self.corpus, self.tfidf, self.df)
+        return centroid_weights(self.corpus, self.tfidf, self.idf)
 
     def labels(self) -> DataFrame:
         """``(classifier, label)`` of the training documents."""
