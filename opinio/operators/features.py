confusion_matrix: let both sums of centroid weights share a shuffle

Symptom: Fitting the centroid model shuffles the tf-idf features of all training posts twice.
Evidence: Spark's event log on sf0.1 has two equal stages of 1.75 MB, of 10.15 MB in all. One plan filters out missing post ids and the other doesn't, so Spark can't reuse the exchange.
Fix: Both sums start from the same filtered rows. Features always have a post id, so no row is lost.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 748 -> 658 s, shuffle 2.17 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.40 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 415 -> 415 MB; at 6 GB of input CPU 3569 -> 2792 s, shuffle 17.69 -> 11.85 GB, spill 0.01 -> 0.00 GB, read 3.79 -> 2.35 GB, longest task 36 -> 40 s, peak JVM execution memory of a task 2355 -> 2355 MB; with hot keys, at 1 GB of input CPU 802 -> 657 s, shuffle 2.17 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.40 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 415 -> 415 MB.

@@ -142,6 +142,8 @@ def centroid_weights(corpus: DataFrame, tfidf: DataFrame, vocab: DataFrame) -> D
     train = corpus.where(F.col("split") == "train").select("classifier", "post_id", "label")
     n_label = train.groupBy("classifier", "label").agg(F.count(F.lit(1)).alias("n_l"))
     n_all = train.groupBy("classifier").agg(F.count(F.lit(1)).alias("n_c"))
+    # No term comes without a post id. The join below filters them out, and only with the same filter do both sums share a shuffle.
+    tfidf = tfidf.where(F.col("post_id").isNotNull())
     labelled = tfidf.join(train, ["classifier", "post_id"])
     sum_label = labelled.groupBy("classifier", "label", "term").agg(F.sum("weight").alias("s_l"))
     sum_all = tfidf.groupBy("classifier", "term").agg(F.sum("weight").alias("s_c"))
