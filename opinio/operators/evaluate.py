@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opinio.session import materialize
+
 
 def confusion_matrix(pred: DataFrame) -> DataFrame:
     """``(classifier, true_label, pred_label, n)`` with zeros for unseen pairs.
 
     The label set of a classifier is the union of its true and predicted
     labels (a few rows); the square of that set is joined with the counts.
+    The counts are stored, as all of this reads them: posts are scored once.
     """
-    counts = pred.groupBy("classifier", "true_label", "pred_label").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(
+        pred.groupBy("classifier", "true_label", "pred_label").agg(F.count(F.lit(1)).alias("n")), "confusion-counts")
     labels = (
-        pred.select("classifier", F.col("true_label").alias("label"))
-        .unionByName(pred.select("classifier", F.col("pred_label").alias("label")))
+        counts.select("classifier", F.col("true_label").alias("label"))
+        .unionByName(counts.select("classifier", F.col("pred_label").alias("label")))
         .distinct()
     )
     grid = labels.withColumnRenamed("label", "true_label").join(
